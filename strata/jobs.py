@@ -6,7 +6,7 @@ DataFrame. Queries on the gold layer share one materialised warehouse per folder
 from pyspark.sql import DataFrame, SparkSession
 
 from strata import DEFAULT_AS_OF
-from strata.plans import reports
+from strata.plans import analytics, explore, reports
 from strata.plans.warehouse import warehouse
 
 
@@ -74,3 +74,193 @@ def report_product(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> D
     """One row per product: segment, recency, totals and average revenues."""
     w = warehouse(spark, data_dir, as_of)
     return reports.report_product(w.fact_sales, w.dim_products, as_of)
+
+
+# ---------------------------------------------------------------- exploration
+
+def order_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last order date and the span in months and years."""
+    return explore.order_date_range(warehouse(spark, data_dir).fact_sales)
+
+
+def birth_date_extremes(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Oldest and youngest birth dates with ages at ``as_of``."""
+    return explore.birth_date_extremes(warehouse(spark, data_dir, as_of).dim_customers, as_of)
+
+
+def youngest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers born on the latest birth date."""
+    return explore.customers_born_on_extreme(warehouse(spark, data_dir).dim_customers, latest=True)
+
+
+def oldest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers born on the earliest birth date."""
+    return explore.customers_born_on_extreme(warehouse(spark, data_dir).dim_customers, latest=False)
+
+
+def key_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven headline measures as name/value rows."""
+    w = warehouse(spark, data_dir)
+    return explore.key_measures(w.fact_sales, w.dim_products, w.dim_customers)
+
+
+def customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per country."""
+    return explore.count_by(warehouse(spark, data_dir).dim_customers, "country", "customer_id",
+                            "customers")
+
+
+def customers_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per integrated gender."""
+    return explore.count_by(warehouse(spark, data_dir).dim_customers, "gender", "customer_id",
+                            "customers")
+
+
+def products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current products per category."""
+    return explore.count_by(warehouse(spark, data_dir).dim_products, "category", "product_id",
+                            "products")
+
+
+def avg_cost_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average product cost per category (whole number)."""
+    return explore.avg_cost_by_category(warehouse(spark, data_dir).dim_products)
+
+
+def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales revenue per product category."""
+    w = warehouse(spark, data_dir)
+    return explore.revenue_by_category(w.fact_sales, w.dim_products)
+
+
+def revenue_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per customer surrogate key."""
+    w = warehouse(spark, data_dir)
+    return explore.revenue_by_customer(w.fact_sales, w.dim_customers)
+
+
+def revenue_by_customer_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per customer full name (namesakes merge)."""
+    w = warehouse(spark, data_dir)
+    return explore.revenue_by_customer_name(w.fact_sales, w.dim_customers)
+
+
+def items_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity sold per customer country."""
+    w = warehouse(spark, data_dir)
+    return explore.items_by_country(w.fact_sales, w.dim_customers)
+
+
+def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five product names with the highest revenue."""
+    w = warehouse(spark, data_dir)
+    return explore.product_revenue_ranking(w.fact_sales, w.dim_products, 5, highest=True)
+
+
+def bottom_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five product names with the lowest revenue."""
+    w = warehouse(spark, data_dir)
+    return explore.product_revenue_ranking(w.fact_sales, w.dim_products, 5, highest=False)
+
+
+def top_customers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten customers with the highest revenue."""
+    w = warehouse(spark, data_dir)
+    return explore.top_customers_by_revenue(w.fact_sales, w.dim_customers, 10)
+
+
+def fewest_order_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three customers with the fewest orders."""
+    w = warehouse(spark, data_dir)
+    return explore.fewest_order_customers(w.fact_sales, w.dim_customers, 3)
+
+
+def distinct_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct countries of the customer dimension."""
+    return explore.distinct_values(warehouse(spark, data_dir).dim_customers, "country")
+
+
+def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct categories of the product dimension."""
+    return explore.distinct_values(warehouse(spark, data_dir).dim_products, "category")
+
+
+def category_product_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (category, subcategory, product name) of current products, sorted."""
+    return explore.distinct_values(warehouse(spark, data_dir).dim_products,
+                                   "category", "subcategory", "product_name")
+
+
+# ---------------------------------------------------------------- analytics
+
+def sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly sales, distinct customers and quantity."""
+    return analytics.sales_by_year(warehouse(spark, data_dir).fact_sales)
+
+
+def sales_by_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly measures with year and month columns."""
+    return analytics.sales_by_year_month(warehouse(spark, data_dir).fact_sales)
+
+
+def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly measures keyed by the month's first day."""
+    return analytics.sales_by_month(warehouse(spark, data_dir).fact_sales)
+
+
+def sales_by_month_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly measures keyed by a 'yyyy-Mon' label, ordered as text."""
+    return analytics.sales_by_month_label(warehouse(spark, data_dir).fact_sales)
+
+
+def approx_sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly sums with an approximate distinct customer count."""
+    return analytics.approx_sales_by_year(warehouse(spark, data_dir).fact_sales)
+
+
+def monthly_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales with running total and running average price."""
+    return analytics.monthly_running_totals(warehouse(spark, data_dir).fact_sales)
+
+
+def running_total_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales with a running total restarting each year."""
+    return analytics.running_total_by_year(warehouse(spark, data_dir).fact_sales)
+
+
+def product_yearly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly product sales against the product average and previous year."""
+    w = warehouse(spark, data_dir)
+    return analytics.product_yearly_performance(w.fact_sales, w.dim_products)
+
+
+def category_share_of_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's share of all sales."""
+    w = warehouse(spark, data_dir)
+    return analytics.category_share_of_sales(w.fact_sales, w.dim_products)
+
+
+def product_price_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current products with cost class and class size (kept as an intermediate table)."""
+    return warehouse(spark, data_dir).price_classes
+
+
+def price_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products per cost class."""
+    return analytics.price_class_counts(warehouse(spark, data_dir).price_classes)
+
+
+def product_cost_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products per cost range."""
+    return analytics.product_cost_ranges(warehouse(spark, data_dir).dim_products)
+
+
+def customer_spending_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending, lifespan and segment per customer."""
+    w = warehouse(spark, data_dir)
+    return analytics.customer_spending_segments(w.fact_sales, w.dim_customers)
+
+
+def customer_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per spending segment."""
+    return analytics.customer_segment_counts(customer_spending_segments(spark, data_dir))

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from strata import DEFAULT_AS_OF
-from strata.plans import gold, silver
+from strata.plans import analytics, gold, silver
 from strata.plans.storage import materialize
 from strata.sources.raw import read_all_raw
 
@@ -51,6 +51,11 @@ class Warehouse:
         return materialize(gold.fact_sales(self.silver["crm_sales_details"], self.dim_products,
                                            self.dim_customers))
 
+    @cached_property
+    def price_classes(self) -> DataFrame:
+        """Current products classified by cost, kept for the class queries."""
+        return materialize(analytics.product_price_classes(self.dim_products))
+
 
 _CACHE: dict[tuple, Warehouse] = {}
 
