@@ -6,7 +6,10 @@ DataFrame. Queries on the gold layer share one materialised warehouse per folder
 from pyspark.sql import DataFrame, SparkSession
 
 from strata import DEFAULT_AS_OF
-from strata.plans import analytics, explore, reports
+from strata.plans import analytics, explore, loads, quality, reports
+from strata.plans.storage import new_run_id
+from strata.sources import extracts
+from strata.sources.raw import read_raw
 from strata.plans.warehouse import warehouse
 
 
@@ -264,3 +267,203 @@ def customer_spending_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per spending segment."""
     return analytics.customer_segment_counts(customer_spending_segments(spark, data_dir))
+
+
+# ---------------------------------------------------------------- data quality
+
+def dq_duplicate_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw customer ids that repeat or are NULL."""
+    return quality.duplicate_customer_ids(warehouse(spark, data_dir))
+
+
+def dq_untrimmed_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text values padded with blanks, per raw table and column."""
+    return quality.untrimmed_text(warehouse(spark, data_dir))
+
+
+def dq_domain_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct values of coded columns, raw and cleansed."""
+    return quality.domain_profile(warehouse(spark, data_dir))
+
+
+def dq_duplicate_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw product row ids that repeat or are NULL."""
+    return quality.duplicate_product_ids(warehouse(spark, data_dir))
+
+
+def dq_bad_product_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw product versions with negative or missing cost."""
+    return quality.bad_product_cost(warehouse(spark, data_dir))
+
+
+def dq_product_dates_out_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw product versions ending before they start."""
+    return quality.product_dates_out_of_order(warehouse(spark, data_dir))
+
+
+def order_lines_lookup(spark: SparkSession, data_dir: str,
+                       order_number: str = quality.DEFAULT_ORDER_NUMBER) -> DataFrame:
+    """All raw lines of one order."""
+    return quality.order_lines(warehouse(spark, data_dir), order_number)
+
+
+def multi_line_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with more than one raw line."""
+    return quality.multi_line_orders(warehouse(spark, data_dir))
+
+
+def multi_line_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of orders with more than one raw line."""
+    return quality.multi_line_order_count(warehouse(spark, data_dir))
+
+
+def dq_unknown_sales_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw order lines naming an unknown product."""
+    return quality.unknown_sales_products(warehouse(spark, data_dir))
+
+
+def dq_unknown_sales_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw order lines naming an unknown customer."""
+    return quality.unknown_sales_customers(warehouse(spark, data_dir))
+
+
+def dq_invalid_int_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid or out-of-bounds integer dates of raw order lines."""
+    return quality.invalid_int_dates(warehouse(spark, data_dir))
+
+
+def dq_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw order lines with order, ship and due dates out of order."""
+    return quality.date_order(warehouse(spark, data_dir))
+
+
+def dq_sales_price_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw order lines with inconsistent sales, quantity and price, with repaired values."""
+    return quality.sales_price_balance(warehouse(spark, data_dir))
+
+
+def dq_duplicate_location_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ERP location ids present more than once."""
+    return quality.duplicate_location_ids(warehouse(spark, data_dir))
+
+
+def dq_null_location_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ERP location rows without a customer id."""
+    return quality.null_location_ids(warehouse(spark, data_dir))
+
+
+def country_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw country values and what they are cleansed to."""
+    return quality.country_mapping(warehouse(spark, data_dir))
+
+
+def dq_unmatched_location_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ERP location rows matching no CRM customer."""
+    return quality.unmatched_location_ids(warehouse(spark, data_dir))
+
+
+def erp_gender_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw ERP gender values and what they are cleansed to."""
+    return quality.erp_gender_mapping(warehouse(spark, data_dir))
+
+
+def dq_product_line_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw product-line codes and their labels."""
+    return quality.product_line_mapping(warehouse(spark, data_dir))
+
+
+def dq_join_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers duplicated by the ERP enrichment joins."""
+    return quality.join_fan_out(warehouse(spark, data_dir))
+
+
+def gender_integration_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM gender x ERP gender -> integrated gender combinations."""
+    return quality.gender_integration_matrix(warehouse(spark, data_dir))
+
+
+def dq_orphan_fact_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows without a customer in the dimension."""
+    return quality.orphan_fact_customers(warehouse(spark, data_dir))
+
+
+def dq_orphan_fact_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows without a product in the dimension."""
+    return quality.orphan_fact_products(warehouse(spark, data_dir))
+
+
+def dq_text_too_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleansed text values longer than the declared limit, per table and column."""
+    return quality.text_too_long(warehouse(spark, data_dir))
+
+
+def dq_remaining_bad_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleansed order lines whose price is still missing, zero or negative."""
+    return quality.remaining_bad_prices(warehouse(spark, data_dir))
+
+
+def customer_version_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every CRM customer row with its recency position among the rows of its id."""
+    from strata.plans.versions import customer_version_flags as flags
+    return flags(warehouse(spark, data_dir).raw["crm_cust_info"])
+
+
+def run_quality_checks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """All quality rules in one job; violating rows and a summary per rule are stored."""
+    return quality.run_quality_checks(warehouse(spark, data_dir), loads.warehouse_root(spark, root),
+                                      new_run_id())
+
+
+# ---------------------------------------------------------------- loads and catalog
+
+def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the landed CSV extracts into the bronze tables; counts per file."""
+    return loads.load_bronze(spark, data_dir)
+
+
+def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed CSV lines the bronze load rejects."""
+    return extracts.rejected_lines(extracts.data_lines(read_raw(spark, data_dir, "extract_lines")))
+
+
+def ingest_sales_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed order lines parsed from the landed sales extracts."""
+    return extracts.sales_lines(read_raw(spark, data_dir, "extract_lines"))
+
+
+def load_silver(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Cleanse the raw tables into the silver tables; rows read and written per table."""
+    return loads.load_silver(spark, data_dir, as_of)
+
+
+def load_gold(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Store the star schema built from the silver tables; row count per table."""
+    return loads.load_gold(spark, data_dir, as_of)
+
+
+def warehouse_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Full refresh raw -> silver -> gold -> reports; row count per table written."""
+    return loads.warehouse_refresh(spark, data_dir, as_of)
+
+
+def init_warehouse(spark: SparkSession, data_dir: str, confirm: bool = False) -> DataFrame:
+    """Create the warehouse namespaces (dropping them first only when confirmed)."""
+    return loads.init_warehouse(spark, confirm)
+
+
+def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables of the warehouse namespaces after the loads."""
+    loads.ensure_loaded(spark, data_dir)
+    return loads.catalog_tables(spark)
+
+
+def catalog_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of every warehouse table after the loads."""
+    loads.ensure_loaded(spark, data_dir)
+    return loads.catalog_columns(spark)
+
+
+def table_peek(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two rows of each gold table after the loads."""
+    loads.ensure_loaded(spark, data_dir)
+    return loads.table_peek(spark)

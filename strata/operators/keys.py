@@ -24,12 +24,14 @@ def _order_struct(df: DataFrame, cols: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in cols])
 
 
-def _cut_points(df: DataFrame, cols: Sequence[str], buckets: int, total: int) -> list:
+def _cut_points(df: DataFrame, cols: Sequence[str], buckets: int, total: int,
+                descending: bool) -> list:
     if buckets <= 1 or total == 0:
         return []
     fraction = min(1.0, buckets * _SAMPLES_PER_BUCKET / total)
+    k = F.col("k").desc() if descending else F.col("k").asc()
     sample = (df.select(_order_struct(df, cols).alias("k")).sample(fraction=fraction, seed=17)
-              .orderBy("k").collect())
+              .orderBy(k).collect())
     keys = [r["k"] for r in sample]
     cuts = []
     for i in range(1, buckets):
@@ -43,17 +45,19 @@ def _struct_literal(df: DataFrame, cols: Sequence[str], row) -> Column:
     return F.struct(*[F.lit(row[i]).cast(df.schema[c].dataType).alias(c) for i, c in enumerate(cols)])
 
 
-def _with_bucket(df: DataFrame, cols: Sequence[str], cuts: list) -> DataFrame:
+def _with_bucket(df: DataFrame, cols: Sequence[str], cuts: list, descending: bool) -> DataFrame:
     if not cuts:
         return df.withColumn("_bucket", F.lit(0))
     key = _order_struct(df, cols)
     lits = F.array(*[_struct_literal(df, cols, c) for c in cuts])
-    return df.withColumn("_bucket", F.size(F.filter(lits, lambda c: c <= key)))
+    before = (lambda c: c >= key) if descending else (lambda c: c <= key)
+    return df.withColumn("_bucket", F.size(F.filter(lits, before)))
 
 
 def dense_key(df: DataFrame, order_cols: Sequence[str], name: str,
-              buckets: int | None = None) -> DataFrame:
-    """Add ``name`` = 1..N in the order of ``order_cols`` (ascending, NULLs first).
+              buckets: int | None = None, descending: bool = False) -> DataFrame:
+    """Add ``name`` = 1..N in the order of ``order_cols`` (ascending with NULLs first, or with
+    ``descending`` the exact reverse: descending with NULLs last).
 
     The caller makes the order total (for example by listing every column) so the numbering is
     deterministic and a recomputation after a lost executor yields the same keys. The input is read
@@ -61,27 +65,28 @@ def dense_key(df: DataFrame, order_cols: Sequence[str], name: str,
     """
     n = _bucket_count(df, buckets)
     total = df.count()
-    cuts = _cut_points(df, order_cols, n, total)
-    bucketed = _with_bucket(df, order_cols, cuts)
+    cuts = _cut_points(df, order_cols, n, total, descending)
+    bucketed = _with_bucket(df, order_cols, cuts, descending)
     counts = {r["_bucket"]: r["count"] for r in bucketed.groupBy("_bucket").count().collect()}
     offsets, running = [], 0
     for b in range(len(cuts) + 1):
         offsets.append(running)
         running += counts.get(b, 0)
     offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_bucket") + 1)
-    w = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    sort = [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first() for c in order_cols]
+    w = Window.partitionBy("_bucket").orderBy(*sort)
     numbered = bucketed.withColumn(name, (F.row_number().over(w) + offset).cast("bigint"))
     return numbered.drop("_bucket")
 
 
 def position_within(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], name: str,
-                    buckets: int | None = None) -> DataFrame:
-    """Add ``name`` = 1, 2, ... within each group of non-NULL ``keys``, ascending by ``order_cols``
-    (derive columns first for descending or NULLs-last orders). Rows are numbered globally with :func:`dense_key`, so a group holding a large
+                    buckets: int | None = None, descending: bool = False) -> DataFrame:
+    """Add ``name`` = 1, 2, ... within each group of non-NULL ``keys``, ordered by ``order_cols``
+    (ascending, NULLs first; or with ``descending`` descending, NULLs last). Rows are numbered globally with :func:`dense_key`, so a group holding a large
     share of the rows is spread over many buckets; the group's first number comes from a grouped
     min (combined map-side) and is joined back.
     """
-    numbered = dense_key(df, [*keys, *order_cols], "_global", buckets)
+    numbered = dense_key(df, [*keys, *order_cols], "_global", buckets, descending)
     first = numbered.groupBy(*keys).agg(F.min("_global").alias("_first"))
     joined = numbered.join(first, on=list(keys), how="inner")
     return joined.withColumn(name, (F.col("_global") - F.col("_first") + 1).cast("int")) \

@@ -20,6 +20,14 @@ class Warehouse:
         self.data_dir = data_dir
         self.as_of = as_of
 
+    @classmethod
+    def from_silver(cls, spark: SparkSession, silver_frames: dict[str, DataFrame],
+                    as_of=DEFAULT_AS_OF) -> "Warehouse":
+        """A warehouse whose silver layer is given (for example read back from stored tables)."""
+        w = cls(spark, None, as_of)
+        w.__dict__["silver"] = silver_frames
+        return w
+
     @cached_property
     def raw(self) -> dict[str, DataFrame]:
         return read_all_raw(self.spark, self.data_dir)
