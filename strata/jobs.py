@@ -467,3 +467,13 @@ def table_peek(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two rows of each gold table after the loads."""
     loads.ensure_loaded(spark, data_dir)
     return loads.table_peek(spark)
+
+
+# ---------------------------------------------------------------- streaming
+
+def sales_stream_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the raw order lines into the silver order-line folder (resumable, exactly-once)."""
+    from strata.streaming.sales_stream import ingest_sales
+    # A glob, so the source may be one Parquet file or a folder of them.
+    source = f"{data_dir.rstrip('/')}/crm_sales_details.parquet*"
+    return ingest_sales(spark, source, loads.warehouse_root(spark, root))

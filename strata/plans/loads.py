@@ -11,12 +11,12 @@ import time
 from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata import DEFAULT_AS_OF
 from strata.plans import reports, silver
-from strata.plans.storage import new_run_id
+from strata.plans.storage import materialize, new_run_id
 from strata.plans.warehouse import Warehouse
 from strata.sources import extracts
 from strata.sources.raw import read_all_raw, read_raw
@@ -49,22 +49,35 @@ def init_warehouse(spark: SparkSession, confirm: bool = False) -> DataFrame:
     return spark.createDataFrame(rows, "namespace string")
 
 
+def _ddl(df: DataFrame, partition_by: str | None) -> str:
+    cols = [f for f in df.schema.fields if f.name != partition_by]
+    if partition_by:
+        cols.append(df.schema[partition_by])
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cols)
+
+
 def replace_table(df: DataFrame, name: str, root: str, run_id: str,
                   partition_by: str | None = None) -> int:
-    """Write ``df`` to a new folder, then point table ``name`` at it; returns its row count."""
+    """Write ``df`` to a new folder, then point table ``name`` at it; returns the rows written
+    (observed during the write itself, no second pass)."""
     spark = df.sparkSession
     ns, table = name.split(".")
     path = f"{root}/{ns}/{table}/run={run_id}"
-    writer = df.write.mode("errorifexists")
+    seen = Observation(f"rows_{ns}_{table}_{run_id}")
+    observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+    if partition_by:
+        cols = [c for c in df.columns if c != partition_by] + [partition_by]
+        observed = observed.select(*cols)
+    writer = observed.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    parts = f"PARTITIONED BY ({partition_by}) " if partition_by else ""
-    spark.sql(f"CREATE TABLE {name} USING parquet {parts}LOCATION '{path}'")
+    parts = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+    spark.sql(f"CREATE TABLE {name} ({_ddl(df, partition_by)}) USING parquet{parts} LOCATION '{path}'")
     if partition_by:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    return spark.table(name).count()
+    return int(seen.get["rows"])
 
 
 def append_rows(df: DataFrame, name: str, root: str) -> None:
@@ -114,8 +127,8 @@ def load_bronze(spark: SparkSession, data_dir: str, root: str | None = None) ->
     root, run_id = warehouse_root(spark, root), new_run_id()
     create_namespaces(spark)
     audit = Audit(spark, root, run_id)
-    parsed = extracts.data_lines(read_raw(spark, data_dir, "extract_lines"))
-    with audit.step("bronze", None):
+    parsed = materialize(extracts.data_lines(read_raw(spark, data_dir, "extract_lines")))
+    with audit.step("bronze", "(layer)"):
         for table in RAW_TABLES:
             with audit.step("bronze", table) as rec:
                 rec["rows"] = replace_table(extracts.typed_rows(parsed, table), f"bronze.{table}", root, run_id)
@@ -132,7 +145,7 @@ def write_silver(spark: SparkSession, raw: dict[str, DataFrame], as_of, root: st
     load_time = datetime.now()
     frames = silver.build_silver(raw, as_of, load_time)
     counts = []
-    with audit.step("silver", None):
+    with audit.step("silver", "(layer)"):
         for table in RAW_TABLES:
             with audit.step("silver", table) as rec:
                 written = replace_table(conform(frames[table], SILVER[table]), f"silver.{table}", root, run_id)
@@ -166,7 +179,7 @@ def write_gold(spark: SparkSession, w: Warehouse, root: str, run_id: str, audit:
     """Materialise the star schema (and optionally the reports). Keys are assigned once here and
     stored; the fact is partitioned by order year so time-bounded queries prune files."""
     counts = []
-    with audit.step("gold", None):
+    with audit.step("gold", "(layer)"):
         for table in GOLD_TABLES:
             with audit.step("gold", table) as rec:
                 df = conform(getattr(w, table), GOLD[table])

@@ -13,8 +13,7 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the session names, if any."""
-    d = spark.sparkContext.getCheckpointDir()
-    return d or spark.conf.get("spark.checkpoint.dir", None)
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
