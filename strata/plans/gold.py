@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.keys import dense_key
-from strata.plans.storage import BROADCAST_MAX_ROWS, lookup_join, materialize
+from strata.plans.storage import BROADCAST_MAX_ROWS, cache_for_reuse, lookup_join, materialize
 from strata.sources.schemas import GOLD, conform
 
 
@@ -43,10 +43,12 @@ def enriched_customers(customers: DataFrame, erp_customers: DataFrame,
 
 def dim_customers(customers: DataFrame, erp_customers: DataFrame, locations: DataFrame) -> DataFrame:
     """Customer dimension with ``customer_key`` 1..N in customer_id order (materialised)."""
-    rows = materialize(enriched_customers(customers, erp_customers, locations))
+    rows = cache_for_reuse(enriched_customers(customers, erp_customers, locations))
     order = ["customer_id", "customer_number", "first_name", "last_name", "country",
              "marital_status", "gender", "birth_date", "create_date"]
-    return materialize(conform(dense_key(rows, order, "customer_key"), GOLD["dim_customers"]))
+    dim = materialize(conform(dense_key(rows, order, "customer_key"), GOLD["dim_customers"]))
+    rows.unpersist()
+    return dim
 
 
 def current_products(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -72,10 +74,12 @@ def current_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Product dimension with ``product_key`` 1..N in (start_date, product_number) order."""
-    rows = materialize(current_products(products, categories))
+    rows = cache_for_reuse(current_products(products, categories))
     order = ["start_date", "product_number", "product_id", "product_name", "category_id",
              "category", "subcategory", "maintenance", "cost", "product_line"]
-    return materialize(conform(dense_key(rows, order, "product_key"), GOLD["dim_products"]))
+    dim = materialize(conform(dense_key(rows, order, "product_key"), GOLD["dim_products"]))
+    rows.unpersist()
+    return dim
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ Each step appends an audit row (start, end, seconds, rows, status, error) to ``m
 """
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 
@@ -140,18 +141,30 @@ def load_bronze(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 # ---------------------------------------------------------------- silver
 
+def _in_parallel(tasks: dict, fn) -> dict:
+    """Run independent table writes concurrently: Spark schedules jobs of several threads at once,
+    so small tables do not wait for each other and the cluster stays busy."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(fn, name, arg) for name, arg in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def write_silver(spark: SparkSession, raw: dict[str, DataFrame], as_of, root: str, run_id: str,
                  audit: Audit) -> list[tuple[str, int, int]]:
+    """Write the six silver tables; rows read are observed on the raw side during the same write."""
     load_time = datetime.now()
-    frames = silver.build_silver(raw, as_of, load_time)
-    counts = []
+    seen = {t: Observation(f"read_{t}_{run_id}") for t in RAW_TABLES}
+    observed = {t: raw[t].observe(seen[t], F.count(F.lit(1)).alias("rows")) for t in RAW_TABLES}
+    frames = silver.build_silver(observed, as_of, load_time)
+
+    def write(table, frame):
+        with audit.step("silver", table) as rec:
+            rec["rows"] = replace_table(conform(frame, SILVER[table]), f"silver.{table}", root, run_id)
+        return rec["rows"]
+
     with audit.step("silver", "(layer)"):
-        for table in RAW_TABLES:
-            with audit.step("silver", table) as rec:
-                written = replace_table(conform(frames[table], SILVER[table]), f"silver.{table}", root, run_id)
-                rec["rows"] = written
-            counts.append((table, raw[table].count(), written))
-    return counts
+        written = _in_parallel({t: frames[t] for t in RAW_TABLES}, write)
+    return [(t, int(seen[t].get["rows"]), written[t]) for t in RAW_TABLES]
 
 
 def load_silver(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
@@ -178,25 +191,28 @@ def write_gold(spark: SparkSession, w: Warehouse, root: str, run_id: str, audit:
                with_reports: bool = False) -> list[tuple[str, int]]:
     """Materialise the star schema (and optionally the reports). Keys are assigned once here and
     stored; the fact is partitioned by order year so time-bounded queries prune files."""
-    counts = []
+
+    def write(table, df):
+        part = None
+        if table == "fact_sales":
+            df, part = df.withColumn("order_year", F.year("order_date")), "order_year"
+        with audit.step("gold", table) as rec:
+            rec["rows"] = replace_table(conform(df, GOLD[table]) if part is None else df,
+                                        f"gold.{table}", root, run_id, part)
+        return rec["rows"]
+
+    counts = {}
     with audit.step("gold", "(layer)"):
-        for table in GOLD_TABLES:
-            with audit.step("gold", table) as rec:
-                df = conform(getattr(w, table), GOLD[table])
-                part = None
-                if table == "fact_sales":
-                    df, part = df.withColumn("order_year", F.year("order_date")), "order_year"
-                rec["rows"] = replace_table(df, f"gold.{table}", root, run_id, part)
-            counts.append((table, rec["rows"]))
+        dims = _in_parallel({"dim_customers": None, "dim_products": None}, lambda t, _: getattr(w, t))
+        counts.update(_in_parallel(dims, write))
+        counts["fact_sales"] = write("fact_sales", conform(w.fact_sales, GOLD["fact_sales"]))
         if with_reports:
             fact = spark.table("gold.fact_sales").drop("order_year")
             built = {"report_customers": reports.report_customers(fact, spark.table("gold.dim_customers"), w.as_of),
                      "report_product": reports.report_product(fact, spark.table("gold.dim_products"), w.as_of)}
-            for table in REPORT_TABLES:
-                with audit.step("gold", table) as rec:
-                    rec["rows"] = replace_table(built[table], f"gold.{table}", root, run_id)
-                counts.append((table, rec["rows"]))
-    return counts
+            counts.update(_in_parallel(built, write))
+    order = [*GOLD_TABLES, *(REPORT_TABLES if with_reports else ())]
+    return [(t, counts[t]) for t in order]
 
 
 def load_gold(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:

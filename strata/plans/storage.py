@@ -20,15 +20,23 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
     Uses a reliable checkpoint in the session's shared checkpoint folder, so a lost executor does not
-    force a recomputation from the raw tables. Without a checkpoint folder the frame is persisted
-    (memory, spilling to disk); lost blocks are then recomputed, which is safe because every plan
-    here is deterministic.
+    force a recomputation from the raw tables. The frame is persisted while it is checkpointed, so the
+    plan runs once (a bare checkpoint would run it twice). Without a checkpoint folder the frame stays
+    persisted (memory, spilling to disk); lost blocks are then recomputed, which is safe because every
+    plan here is deterministic.
     """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
-    persisted.count()
-    return persisted
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
+    cached.count()
+    return cached
+
+
+def cache_for_reuse(df: DataFrame) -> DataFrame:
+    """Persist an intermediate that the next steps read several times (released by the caller)."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def lookup_join(fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.keys import position_within
-from strata.plans.storage import materialize
+from strata.plans.storage import cache_for_reuse
 
 
 def customer_version_flags(raw: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def customer_version_flags(raw: DataFrame) -> DataFrame:
     Positions come from a global range-bucketed numbering: an id holding a large share of the rows
     is still spread over many tasks."""
     cols = raw.columns
-    rows = materialize(raw.where(F.col("cst_id").isNotNull()))
+    rows = cache_for_reuse(raw.where(F.col("cst_id").isNotNull()))
     order = ["cst_create_date", *[c for c in cols if c not in ("cst_id", "cst_create_date")]]
     ranked = position_within(rows, ["cst_id"], order, "flag_last", descending=True)
     return ranked.select(*cols, "flag_last")

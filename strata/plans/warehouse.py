@@ -36,14 +36,13 @@ class Warehouse:
     def silver(self) -> dict[str, DataFrame]:
         return silver.build_silver(self.raw, self.as_of)
 
-    @cached_property
+    @property
     def silver_customers(self) -> DataFrame:
-        """Cleansed customers, materialised: both dimensions and several checks join to it."""
-        return materialize(self.silver["crm_cust_info"])
+        return self.silver["crm_cust_info"]
 
-    @cached_property
+    @property
     def silver_products(self) -> DataFrame:
-        return materialize(self.silver["crm_prd_info"])
+        return self.silver["crm_prd_info"]
 
     @cached_property
     def dim_customers(self) -> DataFrame:

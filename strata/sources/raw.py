@@ -8,7 +8,7 @@ from strata.sources.schemas import EXTRACT_LINES, RAW, conform
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one raw table with its declared schema (no inference) from ``data_dir/<table>.parquet``."""
     schema = EXTRACT_LINES if table == "extract_lines" else RAW[table]
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
+    df = spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
     return conform(df, schema)
 
 
