@@ -17,11 +17,14 @@ from strata.sources.schemas import RAW
 
 
 def stream_folders(spark: SparkSession, source: str, root: str) -> tuple[str, str]:
-    """Sink and checkpoint folders for a source; keyed by the source so streams never mix."""
+    """Sink and checkpoint folders for a source. The sink is keyed by the source so streams never mix,
+    and the checkpoint by source and sink together: progress is only meaningful for the output it
+    was recorded against, so a new sink never inherits another sink's progress."""
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
     sink = f"{root}/silver/crm_sales_details_stream/source={tag}"
+    pair = hashlib.sha1(f"{source}|{sink}".encode()).hexdigest()[:16]
     base = checkpoint_dir(spark) or f"{root}/_checkpoints"
-    return sink, f"{base.rstrip('/')}/sales_stream/source={tag}"
+    return sink, f"{base.rstrip('/')}/sales_stream/{pair}"
 
 
 def start_sales_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
