@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.keys import dense_key
-from strata.plans.storage import BROADCAST_MAX_ROWS, cache_for_reuse, lookup_join, materialize
+from strata.plans.storage import BROADCAST_MAX_ROWS, cache_for_reuse, lookup_join, stage_table
 from strata.sources.schemas import GOLD, conform
 
 
@@ -46,7 +46,7 @@ def dim_customers(customers: DataFrame, erp_customers: DataFrame, locations: Dat
     rows = cache_for_reuse(enriched_customers(customers, erp_customers, locations))
     order = ["customer_id", "customer_number", "first_name", "last_name", "country",
              "marital_status", "gender", "birth_date", "create_date"]
-    dim = materialize(conform(dense_key(rows, order, "customer_key"), GOLD["dim_customers"]))
+    dim = stage_table(conform(dense_key(rows, order, "customer_key"), GOLD["dim_customers"]), "dim_customers")
     rows.unpersist()
     return dim
 
@@ -77,7 +77,7 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     rows = cache_for_reuse(current_products(products, categories))
     order = ["start_date", "product_number", "product_id", "product_name", "category_id",
              "category", "subcategory", "maintenance", "cost", "product_line"]
-    dim = materialize(conform(dense_key(rows, order, "product_key"), GOLD["dim_products"]))
+    dim = stage_table(conform(dense_key(rows, order, "product_key"), GOLD["dim_products"]), "dim_products")
     rows.unpersist()
     return dim
 

@@ -34,6 +34,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return cached
 
 
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the session's shared checkpoint folder and read it back.
+
+    Unlike an RDD checkpoint, the staged table is columnar: later queries read only the columns
+    they use and push their filters into the scan. Each call stages into a new folder, so
+    concurrent builds never share one. Without a checkpoint folder the frame is materialised in
+    memory instead.
+    """
+    spark = df.sparkSession
+    base = checkpoint_dir(spark)
+    if not base:
+        return materialize(df)
+    path = f"{base.rstrip('/')}/staged/{uuid.uuid4().hex}/{name}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def cache_for_reuse(df: DataFrame) -> DataFrame:
     """Persist an intermediate that the next steps read several times (released by the caller)."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata import DEFAULT_AS_OF
 from strata.plans import analytics, gold, silver
-from strata.plans.storage import materialize
+from strata.plans.storage import stage_table
 from strata.sources.raw import read_all_raw
 
 
@@ -55,13 +55,13 @@ class Warehouse:
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return materialize(gold.fact_sales(self.silver["crm_sales_details"], self.dim_products,
-                                           self.dim_customers))
+        return stage_table(gold.fact_sales(self.silver["crm_sales_details"], self.dim_products,
+                                           self.dim_customers), "fact_sales")
 
     @cached_property
     def price_classes(self) -> DataFrame:
         """Current products classified by cost, kept for the class queries."""
-        return materialize(analytics.product_price_classes(self.dim_products))
+        return stage_table(analytics.product_price_classes(self.dim_products), "price_classes")
 
 
 _CACHE: dict[tuple, Warehouse] = {}
