@@ -421,6 +421,11 @@ def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_bronze(spark, data_dir)
 
 
+def load_bronze_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Load the bronze tables from landed CSV files under a folder; counts per file."""
+    return loads.load_bronze_files(spark, landing_dir)
+
+
 def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed CSV lines the bronze load rejects."""
     return extracts.rejected_lines(extracts.data_lines(read_raw(spark, data_dir, "extract_lines")))

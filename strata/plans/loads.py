@@ -139,6 +139,23 @@ def load_bronze(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return extracts.file_counts(parsed)
 
 
+def load_bronze_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load the six bronze tables from landed CSV files under ``folder`` (any sub-folders); the
+    same parsing, typing and quarantine rules as :func:`load_bronze`. Returns counts per file."""
+    root, run_id = warehouse_root(spark, root), new_run_id()
+    create_namespaces(spark)
+    audit = Audit(spark, root, run_id)
+    parsed = materialize(extracts.data_lines(extracts.landed_file_lines(spark, folder)))
+    with audit.step("bronze", "(layer)"):
+        for table in RAW_TABLES:
+            with audit.step("bronze", table) as rec:
+                rec["rows"] = replace_table(extracts.typed_rows(parsed, table), f"bronze.{table}", root, run_id)
+        with audit.step("bronze", "quarantine") as rec:
+            rec["rows"] = replace_table(extracts.rejected_file_lines(parsed), "bronze.quarantine", root, run_id)
+    audit.flush()
+    return extracts.file_counts(parsed)
+
+
 # ---------------------------------------------------------------- silver
 
 def _in_parallel(tasks: dict, fn) -> dict:

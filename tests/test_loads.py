@@ -115,3 +115,26 @@ def test_catalog_lists_every_layer(spark, small):
     peek = jobs.table_peek(spark, small).collect()
     assert {r["table_name"] for r in peek} == {"dim_customers", "dim_products", "fact_sales",
                                                 "report_customers", "report_product"}
+
+
+def test_landed_csv_files_load_like_landed_lines(spark, small, tmp_path):
+    """Round trip: the landed lines written out as CSV files load to the same bronze rows."""
+    from strata.sources import extracts
+    lines = spark.read.parquet(f"{small}/extract_lines.parquet").orderBy("file_name", "line_no").collect()
+    by_file = {}
+    for r in lines:
+        by_file.setdefault(r["file_name"], []).append(r["line"])
+    for name, texts in by_file.items():
+        target = tmp_path / "landing" / name
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_text("\n".join(texts), encoding="utf-8")
+    from_files = extracts.data_lines(extracts.landed_file_lines(spark, str(tmp_path / "landing")))
+    from_lines = extracts.data_lines(spark.read.parquet(f"{small}/extract_lines.parquet"))
+    for table in extracts.FILE_TABLES.values():
+        a = extracts.typed_rows(from_files, table)
+        b = extracts.typed_rows(from_lines, table)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert extracts.rejected_file_lines(from_files).count() == extracts.rejected_lines(from_lines).count()
+    counts = {r["file_name"].rsplit("/", 1)[-1]: r["rows_loaded"]
+              for r in loads.load_bronze_files(spark, str(tmp_path / "landing")).collect()}
+    assert counts["sales_details.csv"] == spark.table("bronze.crm_sales_details").count()
