@@ -6,10 +6,11 @@ DataFrame. Queries on the gold layer share one materialised warehouse per folder
 from pyspark.sql import DataFrame, SparkSession
 
 from strata import DEFAULT_AS_OF
-from strata.plans import analytics, explore, loads, quality, reports
+from strata.plans import analytics, explore, loads, quality, reports, versions
 from strata.plans.storage import new_run_id
 from strata.sources import extracts
 from strata.sources.raw import read_raw
+from strata.streaming.sales_stream import ingest_sales
 from strata.plans.warehouse import warehouse
 
 
@@ -404,8 +405,7 @@ def dq_remaining_bad_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_version_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CRM customer row with its recency position among the rows of its id."""
-    from strata.plans.versions import customer_version_flags as flags
-    return flags(warehouse(spark, data_dir).raw["crm_cust_info"])
+    return versions.customer_version_flags(warehouse(spark, data_dir).raw["crm_cust_info"])
 
 
 def run_quality_checks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -478,7 +478,6 @@ def table_peek(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_stream_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the raw order lines into the silver order-line folder (resumable, exactly-once)."""
-    from strata.streaming.sales_stream import ingest_sales
     # A glob, so the source may be one Parquet file or a folder of them.
     source = f"{data_dir.rstrip('/')}/crm_sales_details.parquet*"
     return ingest_sales(spark, source, loads.warehouse_root(spark, root))

@@ -28,16 +28,20 @@ def trim_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.withColumns({c: F.trim(F.col(c)) for c in cols})
 
 
-def decode_column(df: DataFrame, col: str, mapping: Mapping[str, str], default: str = "n/a",
-                  out: str | None = None) -> DataFrame:
-    """Replace a code by its label; codes are compared trimmed and upper-cased, unknown -> default."""
+def decoded(col: str, mapping: Mapping[str, str], default: str = "n/a"):
+    """Label of a code; codes are compared trimmed and upper-cased, anything unknown -> default."""
     key = norm_code(col)
     expr = None
     for code, label in mapping.items():
         expr = (F.when(key == code.upper(), label) if expr is None
                 else expr.when(key == code.upper(), label))
-    expr = F.lit(default) if expr is None else expr.otherwise(default)
-    return df.withColumn(out or col, expr)
+    return F.lit(default) if expr is None else expr.otherwise(default)
+
+
+def decode_column(df: DataFrame, col: str, mapping: Mapping[str, str], default: str = "n/a",
+                  out: str | None = None) -> DataFrame:
+    """Replace a code by its label (see :func:`decoded`)."""
+    return df.withColumn(out or col, decoded(col, mapping, default))
 
 
 def split_key(df: DataFrame, col: str, prefix_len: int, prefix_col: str,

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators import checks
+from strata.operators.cleanse import decoded, repaired_price, repaired_sales
 from strata.plans import gold
-from strata.plans.silver import PRODUCT_LINE, ERP_GENDER
+from strata.plans.loads import META, append_rows, create_namespaces
+from strata.plans.silver import ERP_GENDER, PRODUCT_LINE, country_label
 from strata.plans.warehouse import Warehouse
-from strata.operators.cleanse import repaired_price, repaired_sales
-from strata.functions.compat import norm_code
 
 # Business bounds of the integer order, ship and due dates.
 DATE_LOW, DATE_HIGH = 19000101, 20510101
@@ -128,7 +128,6 @@ def null_location_ids(w: Warehouse) -> DataFrame:
 
 
 def country_mapping(w: Warehouse) -> DataFrame:
-    from strata.plans.silver import country_label
     raw = w.raw["erp_loc_a101"].select(F.col("cntry").alias("old_cntry")).distinct()
     return raw.select("old_cntry", country_label("old_cntry").alias("cntry")) \
         .orderBy(F.col("old_cntry").asc_nulls_first())
@@ -140,23 +139,15 @@ def unmatched_location_ids(w: Warehouse) -> DataFrame:
     return checks.missing_reference(loc, "_id", w.raw["crm_cust_info"], "cst_key").select("cid", "cntry")
 
 
-def _decoded(col: str, mapping: dict) -> DataFrame:
-    key = norm_code(col)
-    expr = None
-    for code, label in mapping.items():
-        expr = F.when(key == code, label) if expr is None else expr.when(key == code, label)
-    return expr.otherwise("n/a")
-
-
 def erp_gender_mapping(w: Warehouse) -> DataFrame:
     raw = w.raw["erp_cust_az12"].select(F.col("gen").alias("old_gen")).distinct()
-    return raw.select("old_gen", _decoded("old_gen", ERP_GENDER).alias("gen")) \
+    return raw.select("old_gen", decoded("old_gen", ERP_GENDER).alias("gen")) \
         .orderBy(F.col("old_gen").asc_nulls_first())
 
 
 def product_line_mapping(w: Warehouse) -> DataFrame:
     raw = w.raw["crm_prd_info"].select(F.col("prd_line").alias("old_prd_line")).distinct()
-    return raw.select("old_prd_line", _decoded("old_prd_line", PRODUCT_LINE).alias("prd_line")) \
+    return raw.select("old_prd_line", decoded("old_prd_line", PRODUCT_LINE).alias("prd_line")) \
         .orderBy(F.col("old_prd_line").asc_nulls_first())
 
 
@@ -223,8 +214,6 @@ def run_quality_checks(w: Warehouse, root: str, run_id: str) -> DataFrame:
     """Evaluate every rule in one write job: the violating rows of all rules (as JSON text, tagged
     with rule and run) are appended to ``meta.dq_violations``; counts are read back from what was
     written and appended to ``meta.dq_summary``. Returns rule, violations and passed."""
-    from strata.plans.loads import META, append_rows, create_namespaces
-
     spark = w.spark
     create_namespaces(spark)
     tagged = [fn(w).select(F.lit(rule).alias("rule"), F.to_json(F.struct("*")).alias("row"))

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.plans.silver import clean_sales
 from strata.plans.storage import checkpoint_dir
-from strata.sources.schemas import RAW
+from strata.sources.schemas import RAW, SILVER
 
 
 def stream_folders(spark: SparkSession, source: str, root: str) -> tuple[str, str]:
@@ -48,9 +48,4 @@ def ingest_sales(spark: SparkSession, source: str, root: str) -> DataFrame:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.schema(clean_sales_schema()).parquet(sink)
-
-
-def clean_sales_schema():
-    from strata.sources.schemas import SILVER
-    return SILVER["crm_sales_details"]
+    return spark.read.schema(SILVER["crm_sales_details"]).parquet(sink)
