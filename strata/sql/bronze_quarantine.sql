@@ -3,7 +3,7 @@ WITH lines AS (
   FROM extract_lines),
 parsed AS (
   SELECT *, string_split(line, ',') AS p FROM lines WHERE line_no > 1 AND line != ''),
-judged AS (
+checked AS (
   SELECT *, coalesce(CASE base
     WHEN 'cust_info.csv' THEN len(p) = 7
          AND (p[1] = '' OR (regexp_full_match(p[1], '-?[0-9]+') AND TRY_CAST(p[1] AS BIGINT) IS NOT NULL))
@@ -26,4 +26,4 @@ judged AS (
     WHEN 'LOC_A101.csv' THEN len(p) = 2
     WHEN 'PX_CAT_G1V2.csv' THEN len(p) = 4
     ELSE FALSE END, FALSE) AS valid FROM parsed)
-SELECT file_name, line_no, line FROM judged WHERE NOT valid ORDER BY file_name, line_no
+SELECT file_name, line_no, line FROM checked WHERE NOT valid ORDER BY file_name, line_no

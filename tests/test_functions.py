@@ -13,8 +13,11 @@ def one(spark, col):
     return spark.range(1).select(col.alias("v")).first()["v"]
 
 
+def d(text):
+    return F.lit(text).cast("date")
+
+
 def test_month_and_year_boundaries(spark):
-    d = lambda s: F.lit(s).cast("date")
     assert one(spark, month_diff(d("2020-01-31"), d("2020-02-01"))) == 1
     assert one(spark, month_diff(d("2020-02-01"), d("2020-01-31"))) == -1
     assert one(spark, year_diff(d("2019-12-31"), d("2020-01-01"))) == 1
