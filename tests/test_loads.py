@@ -138,3 +138,31 @@ def test_landed_csv_files_load_like_landed_lines(spark, small, tmp_path):
     counts = {r["file_name"].rsplit("/", 1)[-1]: r["rows_loaded"]
               for r in loads.load_bronze_files(spark, str(tmp_path / "landing")).collect()}
     assert counts["sales_details.csv"] == spark.table("bronze.crm_sales_details").count()
+
+
+def test_init_warehouse_drops_only_when_confirmed(spark, small):
+    jobs.load_silver(spark, small).collect()
+    jobs.init_warehouse(spark, small, confirm=False).collect()
+    assert spark.catalog.tableExists("silver.crm_cust_info")
+    jobs.init_warehouse(spark, small, confirm=True).collect()
+    assert not spark.catalog.tableExists("silver.crm_cust_info")
+    assert {d.name for d in spark.catalog.listDatabases()} >= {"bronze", "silver", "gold"}
+
+
+def test_failed_refresh_is_audited_and_stops_later_layers(spark, small, tmp_path):
+    import shutil
+    broken = tmp_path / "raw"
+    broken.mkdir()
+    for t in ["crm_cust_info", "crm_prd_info", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2"]:
+        shutil.copy(f"{small}/{t}.parquet", broken / f"{t}.parquet")
+    # made-up order lines whose date column holds text, so reading it with the declared type fails
+    spark.createDataFrame([("SO1", "P", 1, "not-a-date", 1, 1, 1, 1, 1)],
+                          "sls_ord_num string, sls_prd_key string, sls_cust_id long, sls_order_dt string, "
+                          "sls_ship_dt int, sls_due_dt int, sls_sales int, sls_quantity int, sls_price int") \
+        .write.parquet(str(broken / "crm_sales_details.parquet"))
+    jobs.init_warehouse(spark, small, confirm=True).collect()
+    with pytest.raises(Exception):
+        loads.warehouse_refresh(spark, str(broken))
+    failed = spark.table("meta.load_audit").where("status = 'failed'").collect()
+    assert any(r["table_name"] == "crm_sales_details" and r["error"] for r in failed)
+    assert not spark.catalog.tableExists("gold.fact_sales")
