@@ -7,7 +7,7 @@ from strata.sql import available, reference_sql
 from tests.compare import duck, duck_rows, normalise, spark_rows
 from tests.conftest import data_root
 
-DATASETS = ["sf0.001", "odd"]
+DATASETS = ["sf0.001", "sf0.01", "odd"]
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
