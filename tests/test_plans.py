@@ -47,3 +47,18 @@ def test_gold_queries_prune_columns_and_push_filters(spark):
     assert "PushedFilters: [IsNotNull(order_date)]" in text
     lookup = jobs.order_lines_lookup(spark, data, "SO40001")
     assert "EqualTo(sls_ord_num,SO40001)" in lookup._jdf.queryExecution().executedPlan().toString()
+
+
+def test_missing_reference_shuffle_path_keeps_null_keys(spark, monkeypatch):
+    from strata.operators import checks
+    df = spark.createDataFrame([(None, 1)] * 50 + [(1, 2), (2, 3), (5, 4)], "k long, v long")
+    ref = spark.createDataFrame([(1,), (2,), (2,), (None,)], "k long")
+    small = checks.missing_reference(df, "k", ref, "k")
+    monkeypatch.setattr(checks, "BROADCAST_MAX_ROWS", 0)
+    large = checks.missing_reference(df, "k", ref, "k")
+    assert sorted_rows_kv(small) == sorted_rows_kv(large)
+    assert large.count() == 51
+
+
+def sorted_rows_kv(df):
+    return sorted((tuple(r) for r in df.select("k", "v").collect()), key=repr)
