@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.compat import int_div, norm_code, yyyymmdd_to_date
+from strata.operators.keys import next_within
 
 
 def keep_latest(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
@@ -58,13 +59,17 @@ def fill_null(df: DataFrame, col: str, value) -> DataFrame:
     return df.withColumn(col, F.coalesce(F.col(col), F.lit(value).cast(df.schema[col].dataType)))
 
 
-def rebuild_interval(df: DataFrame, keys: Sequence[str], start_col: str, end_col: str) -> DataFrame:
+def rebuild_interval(df: DataFrame, keys: Sequence[str], start_col: str, end_col: str,
+                     tie_cols: Sequence[str] = ()) -> DataFrame:
     """End of each version = next version's start minus one day within ``keys``; NULL for the last.
 
-    A product key holds only its own versions, so the window partitions stay small.
+    Versions with the same start are ordered by ``tie_cols`` so a recomputation gives the same
+    result. The next start comes from :func:`strata.operators.keys.next_within`, which spreads a key
+    holding a large share of the rows over many tasks.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(start_col))
-    return df.withColumn(end_col, F.date_sub(F.lead(F.col(start_col)).over(w), 1))
+    order = [start_col, *tie_cols]
+    nxt = next_within(df, keys, order, start_col, "_next_start")
+    return nxt.withColumn(end_col, F.date_sub(F.col("_next_start"), 1)).drop("_next_start")
 
 
 def int_to_date(df: DataFrame, cols: Sequence[str]) -> DataFrame:

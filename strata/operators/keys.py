@@ -91,3 +91,43 @@ def position_within(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str
     joined = numbered.join(first, on=list(keys), how="inner")
     return joined.withColumn(name, (F.col("_global") - F.col("_first") + 1).cast("int")) \
         .drop("_global", "_first")
+
+
+# Below this many rows a plain window is used: no task can then hold more than this many rows.
+_SMALL_ROWS = 1_000_000
+
+
+def next_within(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], value: str, name: str,
+                buckets: int | None = None, small_rows: int | None = None) -> DataFrame:
+    """Add ``name`` = ``value`` of the next row within the group of ``keys`` in the order of
+    ``order_cols`` (ascending, NULLs first), NULL for a group's last row: ``lead(value) OVER
+    (PARTITION BY keys ORDER BY order_cols)``, NULL keys forming one group as in a window.
+
+    A plain window holds a whole group in one task. Beyond ``small_rows`` rows (default
+    ``_SMALL_ROWS``) the order (``keys``, ``order_cols``) is range-bucketed as in :func:`dense_key`,
+    so a group holding a large share of the rows spans many buckets. Each bucket computes the lead on its own; the last row of
+    a group in bucket ``b`` takes the value of the first row of bucket ``b + 1`` when that row is in
+    the same group (bucket ``b + 1`` always holds its cut point, so it is never empty). The head rows
+    (one per bucket, bounded by the bucket count) are broadcast back. Rows equal in all of
+    (``keys``, ``order_cols``) share a bucket; callers make the order total for a deterministic result.
+    """
+    sort = [F.col(c).asc_nulls_first() for c in order_cols]
+    total = df.count()
+    n = _bucket_count(df, buckets)
+    if total <= (_SMALL_ROWS if small_rows is None else small_rows) or n <= 1:
+        return df.withColumn(name, F.lead(value).over(Window.partitionBy(*keys).orderBy(*sort)))
+    cols = [*keys, *order_cols]
+    bucketed = _with_bucket(df, cols, _cut_points(df, cols, n, total, False), False)
+    w = Window.partitionBy("_bucket", *keys).orderBy(*sort)
+    local = bucketed.withColumns({name: F.lead(value).over(w),
+                                  "_is_last": F.lead(F.lit(True)).over(w).isNull()})
+    head = F.min(F.struct(*[F.col(c) for c in cols], F.col(value).alias("_value"))).alias("_head")
+    heads = bucketed.groupBy("_bucket").agg(head).select(
+        (F.col("_bucket") - 1).alias("_prev"),
+        *[F.col("_head")[c].alias(f"_head_{i}") for i, c in enumerate(keys)],
+        F.col("_head._value").alias("_head_value"), F.lit(True).alias("_hit"))
+    cond = [local["_bucket"] == heads["_prev"],
+            *[local[c].eqNullSafe(heads[f"_head_{i}"]) for i, c in enumerate(keys)]]
+    joined = local.join(F.broadcast(heads), on=cond, how="left")
+    fixed = F.when(F.col("_is_last") & F.col("_hit"), F.col("_head_value")).otherwise(F.col(name))
+    return joined.withColumn(name, fixed).select(*df.columns, name)

@@ -36,7 +36,8 @@ def clean_customers(raw: DataFrame, load_time=None) -> DataFrame:
 def clean_products(raw: DataFrame, load_time=None) -> DataFrame:
     """Category id split off the compound key, cost defaulted to 0, product line decoded and the
     validity intervals rebuilt from the start dates of the versions of each full key."""
-    df = cleanse.rebuild_interval(raw, ["prd_key"], "prd_start_dt", "prd_end_dt")
+    df = cleanse.rebuild_interval(raw, ["prd_key"], "prd_start_dt", "prd_end_dt",
+                                  tie_cols=["prd_id"])
     df = cleanse.split_key(df, "prd_key", 5, "cat_id", 7)
     df = cleanse.fill_null(df, "prd_cost", 0)
     df = cleanse.decode_column(df, "prd_line", PRODUCT_LINE)

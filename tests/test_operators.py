@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from strata.operators import cleanse
-from strata.operators.keys import dense_key, position_within
+from strata.operators.keys import dense_key, next_within, position_within
 from strata.plans import silver
 
 D = datetime.date
@@ -101,3 +101,41 @@ def test_position_within_matches_partitioned_row_number(spark):
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
     expected = df.withColumn("pos", F.row_number().over(w))
     assert rows_of(got) == rows_of(expected)
+
+
+def expected_next(rows):
+    """Brute force: for each (g, v, payload), the payload of the next row of its group by v."""
+    groups = {}
+    for r in rows:
+        groups.setdefault(r[0], []).append(r)
+    out = []
+    for members in groups.values():
+        members.sort(key=lambda r: (r[1] is not None, r[1] if r[1] is not None else 0))
+        for i, r in enumerate(members):
+            out.append((*r, members[i + 1][2] if i + 1 < len(members) else None))
+    return sorted(out, key=repr)
+
+
+def test_next_within_bucketed_matches_brute_force(spark):
+    # a third of the rows in one group, a NULL group, NULL order values and single-row groups
+    data = [(5, i, f"hot{i}") for i in range(400)] + [(k, k, f"s{k}") for k in range(1, 700) if k != 5]
+    data += [(None, i, f"n{i}") for i in range(30)] + [(9, None, "null-v"), (None, None, "null-both")]
+    df = spark.createDataFrame(data, "g int, v int, p string").repartition(7)
+    for buckets in (2, 6, 13):
+        got = next_within(df, ["g"], ["v"], "p", "nxt", buckets=buckets, small_rows=0)
+        assert rows_of(got) == expected_next(data)
+    plain = next_within(df, ["g"], ["v"], "p", "nxt")
+    assert rows_of(plain) == expected_next(data)
+
+
+def test_rebuild_interval_same_on_bucketed_and_window_paths(spark, monkeypatch):
+    data = [("K", i, D(2020, 1, 1) + datetime.timedelta(days=3 * i)) for i in range(300)]
+    data += [(f"P{i}", 1000 + i, D(2021, 1, 1)) for i in range(200)] + [(None, 5000, D(2022, 1, 1))]
+    df = spark.createDataFrame(data, "prd_key string, prd_id int, prd_start_dt date")
+    window = cleanse.rebuild_interval(df, ["prd_key"], "prd_start_dt", "prd_end_dt", ["prd_id"])
+    from strata.operators import keys
+    monkeypatch.setattr(keys, "_SMALL_ROWS", 0)
+    bucketed = cleanse.rebuild_interval(df, ["prd_key"], "prd_start_dt", "prd_end_dt", ["prd_id"])
+    assert rows_of(window) == rows_of(bucketed)
+    ends = {r["prd_id"]: r["prd_end_dt"] for r in bucketed.collect()}
+    assert ends[0] == D(2020, 1, 3) and ends[299] is None and ends[1000] is None
