@@ -244,6 +244,12 @@ def category_share_of_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.category_share_of_sales(w.fact_sales, w.dim_products)
 
 
+def sales_by_category_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly sales per product category and its share of the year."""
+    w = warehouse(spark, data_dir)
+    return analytics.sales_by_category_year(w.fact_sales, w.dim_products)
+
+
 def product_price_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current products with cost class and class size (kept as an intermediate table)."""
     return warehouse(spark, data_dir).price_classes

@@ -126,6 +126,24 @@ def category_share_of_sales(fact: DataFrame, products: DataFrame) -> DataFrame:
             .orderBy(F.col("category_total_sales").desc_nulls_last(), F.col("category").asc_nulls_first()))
 
 
+def sales_by_category_year(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category and order year: sales, distinct customers, quantity and the category's share
+    of that year's sales. Order lines are first reduced to one row per product, year and customer
+    (combined map-side), so the join to the products carries far fewer rows than the fact."""
+    year = F.year("order_date").alias("order_year")
+    per_key = (_dated(fact).groupBy("product_key", year, "customer_key")
+               .agg(F.sum("sales_amount").alias("_s"), F.sum("quantity").alias("_q")))
+    cats = (per_key.join(products.select("product_key", "category"), "product_key", "left")
+            .groupBy("category", "order_year")
+            .agg(F.sum("_s").alias("total_sales"), F.countDistinct("customer_key").alias("total_customers"),
+                 F.sum("_q").alias("total_quantity")))
+    df = cats.withColumn("year_total_sales", F.sum("total_sales").over(Window.partitionBy("order_year")))
+    return (df.select("category", "order_year", "total_sales", "total_customers", "total_quantity",
+                      "year_total_sales",
+                      percent_text("total_sales", "year_total_sales").alias("percentage_of_year"))
+            .orderBy("order_year", F.col("total_sales").desc_nulls_last(), F.col("category").asc_nulls_first()))
+
+
 def cost_class(cost: Column) -> Column:
     return (F.when(cost.between(0, 800), "Low Price").when((cost > 800) & (cost <= 1400), "Medium Price")
             .otherwise("High Price"))
