@@ -4,6 +4,8 @@
 key space is cut into buckets at sampled cut points (a range partitioning), each bucket is numbered
 on its own, and each bucket's offset is the running count of the buckets before it. Only the cut
 points (bounded by the bucket count) and the per-bucket counts (one row per bucket) reach the driver.
+Inputs whose counted size is at most ``_SMALL_ROWS`` skip the buckets and use one plain window, which
+bounds what a single task holds while saving the sampling and counting jobs.
 """
 
 from collections.abc import Sequence
@@ -13,6 +15,9 @@ from pyspark.sql import functions as F
 
 _SAMPLES_PER_BUCKET = 64
 
+# Below this many rows a plain window is used: no task can then hold more than this many rows.
+_SMALL_ROWS = 1_000_000
+
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     if buckets:
@@ -55,16 +60,22 @@ def _with_bucket(df: DataFrame, cols: Sequence[str], cuts: list, descending: boo
 
 
 def dense_key(df: DataFrame, order_cols: Sequence[str], name: str,
-              buckets: int | None = None, descending: bool = False) -> DataFrame:
+              buckets: int | None = None, descending: bool = False,
+              small_rows: int | None = None) -> DataFrame:
     """Add ``name`` = 1..N in the order of ``order_cols`` (ascending with NULLs first, or with
     ``descending`` the exact reverse: descending with NULLs last).
 
     The caller makes the order total (for example by listing every column) so the numbering is
-    deterministic and a recomputation after a lost executor yields the same keys. The input is read
-    three times (sample, per-bucket counts, numbering); callers pass a materialised frame.
+    deterministic and a recomputation after a lost executor yields the same keys. Up to
+    ``small_rows`` rows (default ``_SMALL_ROWS``) one window numbers the counted input in one task;
+    beyond that the input is read three times (sample, per-bucket counts, numbering), so callers
+    pass a materialised frame.
     """
     n = _bucket_count(df, buckets)
     total = df.count()
+    sort = [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first() for c in order_cols]
+    if total <= (_SMALL_ROWS if small_rows is None else small_rows) or n <= 1:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*sort)).cast("bigint"))
     cuts = _cut_points(df, order_cols, n, total, descending)
     bucketed = _with_bucket(df, order_cols, cuts, descending)
     counts = {r["_bucket"]: r["count"] for r in bucketed.groupBy("_bucket").count().collect()}
@@ -73,30 +84,36 @@ def dense_key(df: DataFrame, order_cols: Sequence[str], name: str,
         offsets.append(running)
         running += counts.get(b, 0)
     offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_bucket") + 1)
-    sort = [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first() for c in order_cols]
     w = Window.partitionBy("_bucket").orderBy(*sort)
     numbered = bucketed.withColumn(name, (F.row_number().over(w) + offset).cast("bigint"))
     return numbered.drop("_bucket")
 
 
 def position_within(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], name: str,
-                    buckets: int | None = None, descending: bool = False) -> DataFrame:
+                    buckets: int | None = None, descending: bool = False,
+                    small_rows: int | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, ... within each group of non-NULL ``keys``, ordered by ``order_cols``
-    (ascending, NULLs first; or with ``descending`` descending, NULLs last). Rows are numbered globally with :func:`dense_key`, so a group holding a large
+    (ascending, NULLs first; or with ``descending`` descending, NULLs last); rows with a NULL key
+    are dropped.
+
+    Up to ``small_rows`` rows (default ``_SMALL_ROWS``) a window partitioned by the keys numbers
+    them. Beyond that rows are numbered globally with :func:`dense_key`, so a group holding a large
     share of the rows is spread over many buckets; the group's first number comes from a grouped
     min (combined map-side) and is joined back.
     """
-    numbered = dense_key(df, [*keys, *order_cols], "_global", buckets, descending)
+    keyed = df.dropna(subset=list(keys))
+    if keyed.count() <= (_SMALL_ROWS if small_rows is None else small_rows):
+        sort = [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first()
+                for c in order_cols]
+        w = Window.partitionBy(*keys).orderBy(*sort)
+        return keyed.withColumn(name, F.row_number().over(w))
+    numbered = dense_key(keyed, [*keys, *order_cols], "_global", buckets, descending, small_rows)
     first = numbered.groupBy(*keys).agg(F.min("_global").alias("_first"))
     joined = numbered.join(first, on=list(keys), how="inner")
     return joined.withColumn(name, (F.col("_global") - F.col("_first") + 1).cast("int")) \
         .drop("_global", "_first")
 
 
-# Below this many rows a plain window is used: no task can then hold more than this many rows.
-_SMALL_ROWS = 1_000_000
-
-
 def next_within(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], value: str, name: str,
                 buckets: int | None = None, small_rows: int | None = None) -> DataFrame:
     """Add ``name`` = ``value`` of the next row within the group of ``keys`` in the order of

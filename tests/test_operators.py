@@ -84,23 +84,30 @@ def test_dense_key_equals_row_number_with_skew_and_nulls(spark):
     # a third of the rows share one leading value; NULLs sort first
     data = [(7, i) for i in range(300)] + [(i, i) for i in range(600)] + [(None, i) for i in range(50)]
     df = spark.createDataFrame(data, "a int, b int").repartition(5)
-    got = dense_key(df, ["a", "b"], "k", buckets=6)
     expected = df.withColumn("k", F.row_number().over(Window.orderBy(
         F.col("a").asc_nulls_first(), F.col("b").asc_nulls_first())).cast("bigint"))
-    assert rows_of(got) == rows_of(expected)
-    desc = dense_key(df, ["a", "b"], "k", buckets=6, descending=True)
     expected_desc = df.withColumn("k", F.row_number().over(Window.orderBy(
         F.col("a").desc_nulls_last(), F.col("b").desc_nulls_last())).cast("bigint"))
-    assert rows_of(desc) == rows_of(expected_desc)
+    for small_rows in (0, None):
+        got = dense_key(df, ["a", "b"], "k", buckets=6, small_rows=small_rows)
+        assert rows_of(got) == rows_of(expected)
+        desc = dense_key(df, ["a", "b"], "k", buckets=6, descending=True, small_rows=small_rows)
+        assert rows_of(desc) == rows_of(expected_desc)
 
 
 def test_position_within_matches_partitioned_row_number(spark):
     data = [(1, i) for i in range(200)] + [(k, k * 3) for k in range(2, 60)] + [(2, 1), (3, None)]
     df = spark.createDataFrame(data, "g int, v int")
-    got = position_within(df, ["g"], ["v"], "pos", buckets=4, descending=True)
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
     expected = df.withColumn("pos", F.row_number().over(w))
-    assert rows_of(got) == rows_of(expected)
+    for small_rows in (0, None):
+        got = position_within(df, ["g"], ["v"], "pos", buckets=4, descending=True, small_rows=small_rows)
+        assert rows_of(got) == rows_of(expected)
+    # rows with a NULL key are dropped on both paths
+    with_null = df.unionByName(spark.createDataFrame([(None, 1), (None, 2)], "g int, v int"))
+    for small_rows in (0, None):
+        got = position_within(with_null, ["g"], ["v"], "pos", buckets=4, small_rows=small_rows)
+        assert got.count() == df.count() and got.where("g IS NULL").count() == 0
 
 
 def expected_next(rows):

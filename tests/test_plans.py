@@ -32,7 +32,7 @@ def test_lookup_join_shuffle_path_equals_broadcast_path(spark):
 
 def test_dense_key_never_uses_a_single_partition(spark):
     df = spark.range(5000).select((F.col("id") % 97).alias("a"), F.col("id").alias("b"))
-    keyed = dense_key(df, ["a", "b"], "k", buckets=8)
+    keyed = dense_key(df, ["a", "b"], "k", buckets=8, small_rows=0)
     text = keyed._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in text
     assert keyed.agg(F.min("k"), F.max("k"), F.countDistinct("k")).first() == (1, 5000, 5000)
