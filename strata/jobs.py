@@ -462,6 +462,12 @@ def init_warehouse(spark: SparkSession, data_dir: str, confirm: bool = False) ->
     return loads.init_warehouse(spark, confirm)
 
 
+def load_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load run and layer: start, end, layer seconds, tables, rows written, failures, status."""
+    loads.ensure_loaded(spark, data_dir)
+    return loads.load_audit_summary(spark.table(f"{loads.META}.load_audit"))
+
+
 def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tables of the warehouse namespaces after the loads."""
     loads.ensure_loaded(spark, data_dir)

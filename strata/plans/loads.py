@@ -263,6 +263,40 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 
 
+def load_audit_summary(audit: DataFrame) -> DataFrame:
+    """One row per load run and layer: when it started and ended, the layer's duration in seconds,
+    tables loaded, rows written, failed steps and the layer's status.
+
+    The layer duration is that of the layer's own ``(layer)`` step, which spans all of its tables
+    (tables of a layer are written concurrently, so their seconds do not add up). The audit holds a
+    handful of rows per run, so both grouped sides stay small.
+    """
+    is_layer = F.col("table_name") == F.lit("(layer)")
+    steps = audit.where(~is_layer | F.col("table_name").isNull()).groupBy("run_id", "layer").agg(
+        F.min("start_time").alias("started_at"),
+        F.max("end_time").alias("ended_at"),
+        F.count(F.when(F.col("status") == "succeeded", 1)).alias("tables_loaded"),
+        F.sum("rows").alias("rows_written"),
+        F.count(F.when(F.col("status") == "failed", 1)).alias("failed_steps"))
+    layers = audit.where(is_layer).groupBy("run_id", "layer").agg(
+        F.max("seconds").alias("layer_seconds"),
+        F.min("start_time").alias("_layer_start"),
+        F.max("end_time").alias("_layer_end"),
+        F.max(F.when(F.col("status") == "failed", 1).otherwise(0)).alias("_layer_failed"))
+    joined = layers.join(steps, ["run_id", "layer"], "full")
+    failed = (F.coalesce(F.col("_layer_failed"), F.lit(0)) == 1) | (F.coalesce(F.col("failed_steps"), F.lit(0)) > 0)
+    return joined.select(
+        "run_id", "layer",
+        F.least("_layer_start", "started_at").alias("started_at"),
+        F.greatest("_layer_end", "ended_at").alias("ended_at"),
+        "layer_seconds",
+        F.coalesce("tables_loaded", F.lit(0)).cast("bigint").alias("tables_loaded"),
+        F.col("rows_written").cast("bigint").alias("rows_written"),
+        F.coalesce("failed_steps", F.lit(0)).cast("bigint").alias("failed_steps"),
+        F.when(failed, "failed").otherwise("succeeded").alias("status"),
+    ).orderBy("started_at", "run_id", "layer")
+
+
 # ---------------------------------------------------------------- catalog
 
 _LOADED: set = set()

@@ -166,3 +166,36 @@ def test_failed_refresh_is_audited_and_stops_later_layers(spark, small, tmp_path
     failed = spark.table("meta.load_audit").where("status = 'failed'").collect()
     assert any(r["table_name"] == "crm_sales_details" and r["error"] for r in failed)
     assert not spark.catalog.tableExists("gold.fact_sales")
+
+
+def test_load_audit_summary_per_run_and_layer(spark):
+    from datetime import datetime as DT
+
+    from strata.sources.schemas import AUDIT
+
+    def t(minute, second):
+        return DT(2025, 1, 1, 10, minute, second)
+
+    # made-up audit rows: run r1 loads two silver tables; run r2 fails on its second gold table
+    rows = [
+        ("r1", "silver", "a", t(0, 1), t(0, 3), 2.0, 10, "succeeded", None),
+        ("r1", "silver", "b", t(0, 1), t(0, 5), 4.0, 5, "succeeded", None),
+        ("r1", "silver", "(layer)", t(0, 0), t(0, 6), 6.0, None, "succeeded", None),
+        ("r2", "gold", "x", t(1, 0), t(1, 2), 2.0, 7, "succeeded", None),
+        ("r2", "gold", "y", t(1, 0), t(1, 4), 4.0, None, "failed", "boom"),
+        ("r2", "gold", "(layer)", t(1, 0), t(1, 4), 4.0, None, "failed", "boom"),
+        ("r3", "bronze", "z", t(2, 0), t(2, 1), 1.0, 3, "succeeded", None),
+    ]
+    got = [tuple(r) for r in loads.load_audit_summary(spark.createDataFrame(rows, AUDIT)).collect()]
+    assert got == [
+        ("r1", "silver", t(0, 0), t(0, 6), 6.0, 2, 15, 0, "succeeded"),
+        ("r2", "gold", t(1, 0), t(1, 4), 4.0, 1, 7, 1, "failed"),
+        ("r3", "bronze", t(2, 0), t(2, 1), None, 1, 3, 0, "succeeded"),
+    ]
+
+
+def test_load_audit_report_covers_every_layer_of_a_refresh(spark, small):
+    report = jobs.load_audit_report(spark, small)
+    layers = {r["layer"] for r in report.where("status = 'succeeded'").collect()}
+    assert {"bronze", "silver", "gold"} <= layers
+    assert report.where("layer_seconds < 0 or ended_at < started_at").count() == 0
