@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import mixing, sharding
+from strata.llm import mixing, quality, sharding
 
 SHARDS = 24
 
@@ -27,3 +27,10 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = mixing.plan_mix(documents(spark, data_dir).select("doc_id", "text", "source"))
     return plan.select("doc_id", F.col("words").alias("size"), F.col("source_words").alias("source_size"),
                        "target", (F.col("words") * F.size("draws")).alias("taken"), "draws")
+
+
+def check_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document's text, and whether it is kept."""
+    return quality.clean_lines(documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        "kept", F.array_distinct("rules").alias("failed_rules"))
