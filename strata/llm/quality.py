@@ -1,15 +1,19 @@
 """Line-first cleaning: drop lines that fail a rule, then reject documents that lose too much."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.columns import BLANK_CHARS, WORD, bind, words_of
+from strata.llm.columns import BLANK_CHARS, bind, words_of
 
 SYMBOLS = r"[#*$%&|<>]"
-# Phrases of page furniture and legal notices that carry no text of their own.
+# Phrases of page furniture and legal notices that carry no text of their own, in lower case.
 BOILERPLATE = (
-    r"(?i)accept (all )?cookies|cookie policy|privacy policy|terms of (use|service)|sign up for|"
-    r"subscribe to our|click here|enable javascript|share (this )?on (facebook|twitter)|skip to content")
+    "accept cookies", "accept all cookies", "cookie policy", "privacy policy", "terms of use",
+    "terms of service", "sign up for", "subscribe to our", "click here", "enable javascript",
+    "share on facebook", "share on twitter", "skip to content")
 WINDOW = 3  # words in a window that counts as repeated
 PLACE_BITS = 28  # of a packed window: its place; the rest is taken from its hash
 
@@ -24,8 +28,8 @@ def repeated_words(words: Column) -> Column:
         return [F.get(words, i + k).alias(f"w{k}") for k in range(WINDOW)]
 
     def twins(items: Column, key) -> Column:
-        return F.filter(items, lambda x, i: F.coalesce(key(F.get(items, i - 1)) == key(x), F.lit(False))
-                        | F.coalesce(key(F.get(items, i + 1)) == key(x), F.lit(False)))
+        return F.filter(items, lambda x, i: key(x).eqNullSafe(key(F.get(items, i + 1)))
+                        | key(x).eqNullSafe(key(F.get(items, i - 1))))
 
     places = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW)).otherwise(
         F.array().cast("array<int>"))
@@ -41,15 +45,15 @@ def repeated_words(words: Column) -> Column:
         (a.n + at + WINDOW - F.greatest(a.end, at)).alias("n"), (at + WINDOW).alias("end")), lambda a: a.n)
 
 
-def failed_rule(line: Column, n_words: Column) -> Column:
-    """The first rule that a line with words fails, or null."""
-    marks = F.regexp_count(line, F.lit(SYMBOLS))
-    letters = F.regexp_count(line, F.lit(r"\p{L}"))
-    return (F.when(F.regexp_count(line, F.lit(r"[|•›»]")) * 4 > n_words, "navigation")
-            .when(marks * 2 > n_words, "symbols")
-            .when((letters > 20) & (F.regexp_count(line, F.lit(r"\p{Lu}")) * 2 > letters), "shouting")
-            .when(line.rlike(BOILERPLATE), "boilerplate")
-            .when((n_words > 40) & ~line.rlike(r"[.!?:;。！？…]"), "punctuation"))
+def failed_rule(line: Column) -> Column:
+    """The first rule that a line fails, or null."""
+    size = F.length(line)
+    furniture = bind(F.lower(line), lambda low: reduce(or_, [low.contains(x) for x in BOILERPLATE]))
+    return (F.when(F.regexp_count(line, F.lit(r"[|•›»]")) * 24 > size, "navigation")
+            .when(F.regexp_count(line, F.lit(SYMBOLS)) * 12 > size, "symbols")
+            .when((size > 20) & (F.upper(line) == line) & (F.lower(line) != line), "shouting")
+            .when(furniture, "boilerplate")
+            .when((size > 240) & ~line.rlike(r"[.!?:;。！？…]"), "punctuation"))
 
 
 def clean_lines(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5,
@@ -58,7 +62,7 @@ def clean_lines(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5,
 
     Lines that fail a rule for punctuation, navigation or boilerplate are removed. A document is kept
     if it has ``min_words`` words, if repeated windows cover at most ``max_repeated`` of them, and if
-    the lines that remain hold at least ``min_left`` of them.
+    the lines that remain hold at least ``min_left`` of its characters.
 
     Returns the columns of ``docs`` with ``clean_text``, ``rules`` (of the lines removed), ``n_words``,
     ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` and ``kept``. A
@@ -66,24 +70,22 @@ def clean_lines(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5,
     columns of these names are replaced.
     """
     text = F.coalesce("text", F.lit(""))
-    lines = F.transform(F.split(text, "\n"), lambda line: bind(
-        F.regexp_count(line, F.lit(WORD)), lambda n: F.struct(
-            line.alias("line"), n.alias("n"), F.when(n > 0, failed_rule(line, n)).alias("rule"))))
-    full = F.transform(F.filter("lines", lambda x: x.n > 0), lambda x: x.line)
-    kept_lines = F.filter("lines", lambda x: x.rule.isNull())
-    left = F.aggregate(kept_lines, F.lit(0), lambda a, x: a + x.n)
-    checked = docs.withColumn("lines", lines).withColumns({
-        "n_words": F.aggregate("lines", F.lit(0), lambda a, x: a + x.n).cast("long"),
-        "word_chars": F.length(F.translate(text, BLANK_CHARS, "")).cast("long"),
+    lines = F.transform(F.split(text, "\n"), lambda x: F.struct(x.alias("line"), failed_rule(x).alias("rule")))
+    full = F.filter(F.split(text, "\n"), lambda x: F.trim(F.translate(x, BLANK_CHARS, " ")) != "")
+    left = F.array_join(F.transform(F.filter("lines", lambda x: x.rule.isNull()), lambda x: x.line), "\n")
+    in_words = bind(words_of(F.col("text")), lambda words: F.struct(
+        F.size(words).alias("n"), F.length(F.array_join(words, "")).alias("chars"),
+        repeated_words(words).alias("repeated")))
+    checked = docs.withColumns({"lines": lines, "in_words": in_words}).withColumns({
+        "n_words": F.col("in_words.n").cast("long"),
+        "word_chars": F.col("in_words.chars").cast("long"),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
         "n_dup_lines": bind(full, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-        "n_repeat_words": bind(words_of(F.col("text")), repeated_words).cast("long"),
-        "words_left": left,
+        "n_repeat_words": F.col("in_words.repeated").cast("long"),
         "rules": F.array_compact(F.transform("lines", lambda x: x.rule)),
-        "clean_text": F.when(F.exists("lines", lambda x: x.rule.isNotNull()),
-                             F.array_join(F.transform(kept_lines, lambda x: x.line), "\n")).otherwise(F.col("text")),
+        "clean_text": F.when(F.exists("lines", lambda x: x.rule.isNotNull()), left).otherwise(F.col("text")),
     })
     base_failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     return checked.withColumn("base_failed", base_failed).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("words_left") >= min_left * F.col("n_words"))) \
-        .drop("lines", "words_left")
+        "kept", ~F.col("base_failed") & (F.length("clean_text") >= min_left * F.length("text"))) \
+        .drop("lines", "in_words")
