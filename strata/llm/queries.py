@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import mixing, quality, sharding
+from strata.llm import decontamination, mixing, quality, sharding
 
 SHARDS = 24
 
@@ -34,3 +34,9 @@ def check_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.clean_lines(documents(spark, data_dir).select("doc_id", "text")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         "kept", F.array_distinct("rules").alias("failed_rules"))
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and the benchmark items that they quote."""
+    return decontamination.find_leaks(documents(spark, data_dir).select("doc_id", "text"),
+                                      spark.read.parquet(f"{data_dir}/benchmark.parquet"))
