@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from strata.llm.columns import WORD
+from strata.llm.text import split_words
 from strata.plans.storage import stage_table
 
 WINDOW = 8  # words hashed together
@@ -77,7 +77,7 @@ def windows(batches: Iterator[pd.DataFrame], wanted: np.ndarray | None = None) -
     for batch in batches:
         out = []
         for key, text in zip(batch.id, batch.text):
-            words = re.findall(WORD, text or "")
+            words = split_words(text)
             hashes, slots = template(words, known)
             filled = np.concatenate([[0], np.cumsum(slots)])
             use = filled[WINDOW:] - filled[:-WINDOW] <= WINDOW - LITERAL if len(hashes) else np.empty(0, bool)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, mixing, quality, sharding
+from strata.llm import decontamination, mixing, pii, quality, secrets, sharding, similarity
 
 SHARDS = 24
 
@@ -40,3 +40,18 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents and the benchmark items that they quote."""
     return decontamination.find_leaks(documents(spark, data_dir).select("doc_id", "text"),
                                       spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and spans of secrets in every document."""
+    return secrets.find_secrets(documents(spark, data_dir))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and spans of personal data in every document."""
+    return pii.find_personal_data(documents(spark, data_dir))
+
+
+def find_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class and number of links of every document among near duplicates."""
+    return similarity.similar_texts(documents(spark, data_dir))
