@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, mixing, pii, quality, secrets, sharding, similarity
+from strata.llm import (
+    decontamination,
+    licences,
+    mixing,
+    passages,
+    pii,
+    quality,
+    secrets,
+    sharding,
+    similarity,
+)
 
 SHARDS = 24
 
@@ -55,3 +65,14 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class and number of links of every document among near duplicates."""
     return similarity.similar_texts(documents(spark, data_dir))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one holds."""
+    return passages.remove_repeated_passages(documents(spark, data_dir).select("doc_id", "text")) \
+        .select("doc_id", "removed_lines", "clean_text")
+
+
+def find_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in all documents."""
+    return licences.find_licences(documents(spark, data_dir))
