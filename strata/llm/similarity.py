@@ -69,8 +69,10 @@ def chosen_paths(tokens: np.ndarray, threshold: float, runs: int) -> np.ndarray:
     below = np.uint64(min(2.0 ** 64 - 2 ** 11, 2.0 ** 64 / (threshold * len(tokens))))
     paths = mix(np.arange(1, runs + 1, dtype=np.uint64))
     for _ in range(DEPTH):
-        grown = [mix(path ^ tokens) for path in paths]
-        paths = np.concatenate([mix(g[g <= below] ^ path) for g, path in zip(grown, paths)] or [paths])
+        drawn = np.bitwise_xor.outer(paths, tokens).ravel()
+        drawn *= ODD[0]
+        chosen = np.flatnonzero(drawn <= below)
+        paths = mix(drawn[chosen] ^ paths[chosen // len(tokens)])
     return np.unique(paths).view(np.int64)
 
 
