@@ -13,7 +13,7 @@ from strata.llm.text import split_words
 from strata.plans.storage import stage_table
 
 DEPTH = 3  # shared tokens on a path
-TILE = 2000  # texts that one task compares at once
+TILE = 2000  # texts that are compared at once; a task gets buckets with about so many rows at a time
 ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9))
 
 
@@ -76,48 +76,63 @@ def chosen_paths(tokens: np.ndarray, threshold: float, runs: int) -> np.ndarray:
     return np.unique(paths).view(np.int64)
 
 
-def compare(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Links of each text inside one bucket: (text, linked_texts, linked_docs, root).
-
-    A link is counted in the first bucket that both texts share. ``root`` is the least text that links lead to.
+def shared(lists: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of the lists have in common."""
+    n = len(lists)
+    owner = np.repeat(np.arange(n), [len(x) for x in lists])
+    _, value, uses = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
+    column = np.cumsum(uses > 1) - 1
+    often = uses[value] > 1
+    owner, value = owner[often], column[value[often]]
+    order = np.argsort(value, kind="stable")
+    owner, value = owner[order], value[order]
+    both = np.zeros((n, n), np.float32)
+    width = 4096  # values in one product; bounds the memory
+    for start in range(0, int(value[-1]) + 1 if len(value) else 0, width):
+        a, b = np.searchsorted(value, [start, start + width])
+        block = np.zeros((n, int(value[b - 1]) + 1 - start), np.float32)
+        block[owner[a:b], value[a:b] - start] = 1
+        both += block @ block.T
+    return both
+
+
+def compare(path: int, tokens: list, paths: list, tile: np.ndarray, across: bool,
+            threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links between the texts of one bucket, and the place of the first text that links lead each to.
+
+    A link is left to the first bucket that both texts share. ``across`` asks only for links between two tiles.
     """
-    group = group.sort_values("text", ignore_index=True)
-    n, path = len(group), group.path.iloc[0]
-    sizes = group.tokens.str.len().to_numpy()
-
-    def shared(lists: list[np.ndarray]) -> np.ndarray:
-        """How many values each two lists have in common."""
-        owner = np.repeat(np.arange(n), [len(x) for x in lists])
-        _, value, uses = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
-        column = np.cumsum(uses > 1) - 1
-        owner, value = owner[uses[value] > 1], column[value[uses[value] > 1]]
-        both = np.zeros((n, n), np.float32)
-        order = np.argsort(value, kind="stable")
-        owner, value = owner[order], value[order]
-        for start in range(0, column[-1] + 1 if len(column) else 0, 4096):  # bounds the memory
-            a, b = np.searchsorted(value, [start, start + 4096])
-            block = np.zeros((n, 4096), np.float32)
-            block[owner[a:b], value[a:b] - start] = 1
-            both += block @ block.T
-        return both
-
-    common = shared([*group.tokens])
+    n, sizes = len(tokens), np.array([len(x) for x in tokens])
+    common = shared(tokens)
     linked = common >= threshold * (sizes[:, None] + sizes - common) - 1e-3
     np.fill_diagonal(linked, False)
-    if group.low.iloc[0] != group.high.iloc[0]:  # two tiles of one large bucket: only pairs across them
-        linked &= group.tile.to_numpy()[:, None] != group.tile.to_numpy()
+    if across:
+        linked &= tile[:, None] != tile
     root = np.arange(n)
-    while True:
-        near = np.where(linked, root, n).min(1, initial=n)
-        after = np.minimum(root, near)
-        after = after[after]
-        if (after == root).all():
-            break
-        root = after
-    linked &= shared([x[x < path] for x in group.paths]) == 0
-    copies = group.copies.to_numpy()
-    return pd.DataFrame({"text": group.text, "linked_texts": linked.sum(1), "linked_docs": linked @ copies,
-                         "root": group.text.to_numpy()[root]})
+    if linked.any():
+        while True:
+            after = np.minimum(root, np.where(linked, root, n).min(1))
+            after = after[after]
+            if (after == root).all():
+                break
+            root = after
+        linked &= shared([x[x < path] for x in paths]) == 0
+    return linked, root
+
+
+def compare_buckets(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Links of each text in each of many buckets: (text, linked_texts, linked_docs, root)."""
+    rows = rows.sort_values(["path", "low", "high", "text"], ignore_index=True)
+    key = rows[["path", "low", "high"]].to_numpy()
+    starts = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]).any(1)])
+    text, copies, tile = (rows[c].to_numpy() for c in ("text", "copies", "tile"))
+    tokens, paths = [*rows.tokens], [*rows.paths]
+    texts, docs, roots = (np.zeros(len(rows), np.int64) for _ in range(3))
+    for a, b in zip(starts, np.r_[starts[1:], len(rows)]):
+        path, low, high = key[a]
+        linked, root = compare(path, tokens[a:b], paths[a:b], tile[a:b], low != high, threshold)
+        texts[a:b], docs[a:b], roots[a:b] = linked.sum(1), linked @ copies[a:b], text[a:b][root]
+    return pd.DataFrame({"text": text, "linked_texts": texts, "linked_docs": docs, "root": roots})
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -192,8 +207,9 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, size: int = 5, recall
         "other", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1))).select(
         "path", "text", "tile", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
     rows = placed.join(own.join(sets, "text").join(texts.select("text", "copies"), "text"), "text")
-    found = stage_table(rows.groupBy("path", "low", "high").applyInPandas(
-        lambda group: compare(group, threshold), "text long, linked_texts long, linked_docs long, root long"), "links")
+    chunks = F.lit(max(1, members.count() // TILE))
+    found = stage_table(rows.groupBy(F.pmod(F.xxhash64("path", "low", "high"), chunks)).applyInPandas(
+        lambda group: compare_buckets(group, threshold), "text long, linked_texts long, linked_docs long, root long"), "links")
 
     links = found.groupBy("text").agg(F.sum("linked_texts").alias("linked_texts"), F.sum("linked_docs").alias("linked_docs"))
     roots = components(found.selectExpr("text a", "root b"))
