@@ -199,7 +199,8 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, size: int = 5, recall
     buckets = stage_table(buckets.groupBy("n", "who").agg(F.min("path").alias("path")).drop("who"), "buckets")
     members = stage_table(members.join(buckets, "path"), "members")
     own = members.groupBy("text").agg(F.sort_array(F.collect_list("path")).alias("paths"))
-    sets = stage_table(filled.join(own.select(F.col("text").alias("doc_id")), "doc_id", "left_semi")
+    wanted = stage_table(own.select(F.col("text").alias("doc_id")), "wanted")
+    sets = stage_table(filled.join(wanted.hint("merge"), "doc_id", "left_semi")
                        .dropDuplicates(["doc_id"]).mapInPandas(tokens, "text long, tokens array<long>"), "sets")
 
     tiles = F.ceil(F.col("n") / TILE)
