@@ -59,7 +59,7 @@ def percent_text(part, whole) -> Column:
     """100 * part / whole rounded half away from zero to 2 decimals, as text without trailing
     zeros, followed by '%' ('27.5%', '3.07%', '100%'). Computed in exact integer arithmetic
     (hundredths of a percent), so no floating-point rounding can move a value across a boundary."""
-    a, b = _col(part).cast("bigint"), _col(whole).cast("bigint")
+    a, b = _col(part).cast("decimal(30,0)"), _col(whole).cast("decimal(30,0)")
     negative = (a < 0) != (b < 0)
     hundredths = F.call_function(
         "div", F.abs(a) * 20000 + F.abs(b), F.nullif(F.abs(b) * 2, F.lit(0)))

@@ -64,9 +64,9 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def report_customers(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """One row per customer: age group, segment, recency, totals and averages."""
+    """One row per customer: age group, segment, recency, totals and averages; stored as a gold table."""
     w = warehouse(spark, data_dir, as_of)
-    return reports.report_customers(w.fact_sales, w.dim_customers, as_of)
+    return loads.store_report(reports.report_customers(w.fact_sales, w.dim_customers, as_of), "report_customers")
 
 
 def age_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +75,9 @@ def age_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_product(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """One row per product: segment, recency, totals and average revenues."""
+    """One row per product: segment, recency, totals and average revenues; stored as a gold table."""
     w = warehouse(spark, data_dir, as_of)
-    return reports.report_product(w.fact_sales, w.dim_products, as_of)
+    return loads.store_report(reports.report_product(w.fact_sales, w.dim_products, as_of), "report_product")
 
 
 # ---------------------------------------------------------------- exploration

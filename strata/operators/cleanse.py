@@ -77,10 +77,11 @@ def int_to_date(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def repaired_sales(sales, qty, price):
-    """Sales amount recomputed as quantity * |price| when missing, non-positive or inconsistent."""
+    """Sales amount recomputed as quantity * |price| when missing, non-positive or inconsistent; NULL if
+    the recomputed amount is out of the int range."""
     s, q, p = F.col(sales), F.col(qty), F.col(price)
-    expected = q * F.abs(p)
-    return F.when(s.isNull() | (s <= 0) | (s != expected), expected).otherwise(s).cast("int")
+    expected = q.cast("bigint") * F.abs(p.cast("bigint"))
+    return F.when(s.isNull() | (s <= 0) | (s != expected), expected).otherwise(s).try_cast("int")
 
 
 def repaired_price(sales, qty, price):

@@ -8,9 +8,11 @@ Each step appends an audit row (start, end, seconds, rows, status, error) to ``m
 """
 
 import time
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +23,11 @@ from strata.plans.storage import materialize, new_run_id
 from strata.plans.warehouse import Warehouse
 from strata.sources import extracts
 from strata.sources.raw import read_all_raw, read_raw
-from strata.sources.schemas import AUDIT, GOLD, RAW_TABLES, SILVER, conform
+from strata.sources.schemas import AUDIT, GOLD, RAW, RAW_TABLES, SILVER, conform
 
 NAMESPACES = ("bronze", "silver", "gold")
 META = "meta"
+ORIGIN = "strata.origin"  # table property: where the rows came from
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 REPORT_TABLES = ("report_customers", "report_product")
 
@@ -96,7 +99,7 @@ class Audit:
 
     def __init__(self, spark: SparkSession, root: str, run_id: str):
         self.spark, self.root, self.run_id = spark, root, run_id
-        self.rows = []
+        self.rows, self.lock = [], Lock()
 
     @contextmanager
     def step(self, layer: str, table: str | None):
@@ -105,19 +108,22 @@ class Audit:
         try:
             yield record
         except Exception as exc:
-            self._add(layer, table, start, t0, record["rows"], "failed", f"{type(exc).__name__}: {exc}"[:2000])
+            self._add(layer, table, start, t0, record["rows"], "failed", f"{type(exc).__name__}: {exc}")
             self.flush()
             raise
         self._add(layer, table, start, t0, record["rows"], "succeeded", None)
 
     def _add(self, layer, table, start, t0, rows, status, error):
-        self.rows.append((self.run_id, layer, table, start, datetime.now(),
-                          round(time.monotonic() - t0, 3), rows, status, error))
+        with self.lock:
+            self.rows.append((self.run_id, layer, table, start, datetime.now(),
+                              round(time.monotonic() - t0, 3), rows, status, error))
 
     def flush(self) -> None:
-        if self.rows:
-            append_rows(self.spark.createDataFrame(self.rows, AUDIT), f"{META}.load_audit", self.root)
-            self.rows = []
+        """Store the rows so far. They are taken out first, as other steps may add more meanwhile."""
+        with self.lock:
+            rows, self.rows = self.rows, []
+            if rows:
+                append_rows(self.spark.createDataFrame(rows, AUDIT), f"{META}.load_audit", self.root)
 
 
 # ---------------------------------------------------------------- bronze
@@ -128,8 +134,8 @@ def load_bronze(spark: SparkSession, data_dir: str, root: str | None = None) ->
     root, run_id = warehouse_root(spark, root), new_run_id()
     create_namespaces(spark)
     audit = Audit(spark, root, run_id)
-    parsed = materialize(extracts.data_lines(read_raw(spark, data_dir, "extract_lines")))
     with audit.step("bronze", "(layer)"):
+        parsed = materialize(extracts.data_lines(read_raw(spark, data_dir, "extract_lines")))
         for table in RAW_TABLES:
             with audit.step("bronze", table) as rec:
                 rec["rows"] = replace_table(extracts.typed_rows(parsed, table), f"bronze.{table}", root, run_id)
@@ -145,8 +151,8 @@ def load_bronze_files(spark: SparkSession, folder: str, root: str | None = None)
     root, run_id = warehouse_root(spark, root), new_run_id()
     create_namespaces(spark)
     audit = Audit(spark, root, run_id)
-    parsed = materialize(extracts.data_lines(extracts.landed_file_lines(spark, folder)))
     with audit.step("bronze", "(layer)"):
+        parsed = materialize(extracts.data_lines(extracts.landed_file_lines(spark, folder)))
         for table in RAW_TABLES:
             with audit.step("bronze", table) as rec:
                 rec["rows"] = replace_table(extracts.typed_rows(parsed, table), f"bronze.{table}", root, run_id)
@@ -166,30 +172,41 @@ def _in_parallel(tasks: dict, fn) -> dict:
         return {name: f.result() for name, f in futures.items()}
 
 
-def write_silver(spark: SparkSession, raw: dict[str, DataFrame], as_of, root: str, run_id: str,
+def raw_or_bronze(spark: SparkSession, data_dir: str | None) -> dict[str, DataFrame]:
+    """The raw tables of a folder, or without one the stored bronze tables."""
+    if data_dir:
+        return read_all_raw(spark, data_dir)
+    return {t: conform(spark.table(f"bronze.{t}"), RAW[t]) for t in RAW_TABLES}
+
+
+def write_silver(spark: SparkSession, data_dir: str | None, as_of, root: str, run_id: str,
                  audit: Audit) -> list[tuple[str, int, int]]:
-    """Write the six silver tables; rows read are observed on the raw side during the same write."""
+    """Write the six silver tables; rows read are observed on the raw side during the same write. The
+    tables note where their rows came from."""
     load_time = datetime.now()
     seen = {t: Observation(f"read_{t}_{run_id}") for t in RAW_TABLES}
-    observed = {t: raw[t].observe(seen[t], F.count(F.lit(1)).alias("rows")) for t in RAW_TABLES}
-    frames = silver.build_silver(observed, as_of, load_time)
 
     def write(table, frame):
         with audit.step("silver", table) as rec:
             rec["rows"] = replace_table(conform(frame, SILVER[table]), f"silver.{table}", root, run_id)
+            spark.sql(f"ALTER TABLE silver.{table} SET TBLPROPERTIES ('{ORIGIN}' = '{_origin(data_dir, as_of)}')")
         return rec["rows"]
 
     with audit.step("silver", "(layer)"):
+        raw = raw_or_bronze(spark, data_dir)
+        observed = {t: raw[t].observe(seen[t], F.count(F.lit(1)).alias("rows")) for t in RAW_TABLES}
+        frames = silver.build_silver(observed, as_of, load_time)
         written = _in_parallel({t: frames[t] for t in RAW_TABLES}, write)
     return [(t, int(seen[t].get["rows"]), written[t]) for t in RAW_TABLES]
 
 
-def load_silver(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
-    """Cleanse the six raw tables into the silver tables; returns rows read and written per table."""
+def load_silver(spark: SparkSession, data_dir: str | None, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Cleanse the six raw tables into the silver tables; returns rows read and written per table.
+    Without ``data_dir`` the stored bronze tables are cleansed."""
     root, run_id = warehouse_root(spark, root), new_run_id()
     create_namespaces(spark)
     audit = Audit(spark, root, run_id)
-    counts = write_silver(spark, read_all_raw(spark, data_dir), as_of, root, run_id, audit)
+    counts = write_silver(spark, data_dir, as_of, root, run_id, audit)
     audit.flush()
     return spark.createDataFrame(counts, "table_name string, rows_read bigint, rows_written bigint")
 
@@ -198,8 +215,17 @@ def _stored_silver(spark: SparkSession) -> dict[str, DataFrame]:
     return {t: conform(spark.table(f"silver.{t}"), SILVER[t]) for t in RAW_TABLES}
 
 
-def _silver_present(spark: SparkSession) -> bool:
-    return all(spark.catalog.tableExists(f"silver.{t}") for t in RAW_TABLES)
+def _origin(data_dir: str | None, as_of) -> str:
+    return f"{(data_dir or 'bronze').rstrip('/')} as of {as_of}".replace("'", "")
+
+
+def _silver_present(spark: SparkSession, data_dir: str | None, as_of) -> bool:
+    """Whether all silver tables are stored and hold the rows of ``data_dir``."""
+    def origin(table: str) -> str:
+        return spark.sql(f"SHOW TBLPROPERTIES silver.{table} ('{ORIGIN}')").first().value
+
+    return all(spark.catalog.tableExists(f"silver.{t}") and origin(t) == _origin(data_dir, as_of)
+               for t in RAW_TABLES)
 
 
 # ---------------------------------------------------------------- gold
@@ -234,12 +260,12 @@ def write_gold(spark: SparkSession, w: Warehouse, root: str, run_id: str, audit:
 
 def load_gold(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
     """Build and store dim_customers, dim_products and fact_sales from the stored silver tables
-    (loading silver first when it is not in the catalog); returns the row count of each."""
+    (loading silver first when it is missing or holds another folder's rows); returns the row count of each."""
     root, run_id = warehouse_root(spark, root), new_run_id()
     create_namespaces(spark)
     audit = Audit(spark, root, run_id)
-    if not _silver_present(spark):
-        write_silver(spark, read_all_raw(spark, data_dir), as_of, root, run_id, audit)
+    if not _silver_present(spark, data_dir, as_of):
+        write_silver(spark, data_dir, as_of, root, run_id, audit)
     w = Warehouse.from_silver(spark, _stored_silver(spark), as_of)
     counts = write_gold(spark, w, root, run_id, audit)
     audit.flush()
@@ -254,7 +280,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     create_namespaces(spark)
     audit = Audit(spark, root, run_id)
     try:
-        silver_counts = write_silver(spark, read_all_raw(spark, data_dir), as_of, root, run_id, audit)
+        silver_counts = write_silver(spark, data_dir, as_of, root, run_id, audit)
         w = Warehouse.from_silver(spark, _stored_silver(spark), as_of)
         gold_counts = write_gold(spark, w, root, run_id, audit, with_reports=True)
     finally:
@@ -263,6 +289,14 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 
 
+def store_report(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Store a report as the gold table ``name`` and return the table."""
+    spark = df.sparkSession
+    create_namespaces(spark)
+    replace_table(conform(df, GOLD[name]), f"gold.{name}", warehouse_root(spark, root), new_run_id())
+    return spark.table(f"gold.{name}")
+
+
 def load_audit_summary(audit: DataFrame) -> DataFrame:
     """One row per load run and layer: when it started and ended, the layer's duration in seconds,
     tables loaded, rows written, failed steps and the layer's status.
@@ -299,19 +333,20 @@ def load_audit_summary(audit: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- catalog
 
-_LOADED: set = set()
+_LOADED: dict[str, str] = {}  # by session: the folder loaded last
 
 
 def ensure_loaded(spark: SparkSession, data_dir: str, root: str | None = None) -> None:
-    """Run the bronze load and the full refresh once per session and folder."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    """Run the bronze load and the full refresh unless the stored tables already hold this folder's rows."""
+    session = spark.sparkContext.applicationId
     tables = [f"bronze.{t}" for t in RAW_TABLES] + [f"silver.{t}" for t in RAW_TABLES] + \
         [f"gold.{t}" for t in (*GOLD_TABLES, *REPORT_TABLES)]
-    if key in _LOADED and all(spark.catalog.tableExists(t) for t in tables):
+    if _LOADED.get(session) == data_dir and all(spark.catalog.tableExists(t) for t in tables) \
+            and _silver_present(spark, data_dir, DEFAULT_AS_OF):
         return
     load_bronze(spark, data_dir, root).collect()
     warehouse_refresh(spark, data_dir, root=root).collect()
-    _LOADED.add(key)
+    _LOADED[session] = data_dir
 
 
 def catalog_tables(spark: SparkSession) -> DataFrame:
@@ -322,7 +357,8 @@ def catalog_tables(spark: SparkSession) -> DataFrame:
 
 
 def catalog_columns(spark: SparkSession) -> DataFrame:
-    """Every column of every warehouse table with its Spark type and 1-based position."""
+    """Every column of every warehouse table with its Spark type and 1-based position; columns that only
+    name the folders of a partitioned table are left out."""
     rows = []
     for ns in NAMESPACES:
         if not spark.catalog.databaseExists(ns):
@@ -330,7 +366,9 @@ def catalog_columns(spark: SparkSession) -> DataFrame:
         for t in spark.catalog.listTables(ns):
             if t.isTemporary:
                 continue
-            for i, f in enumerate(spark.table(f"{ns}.{t.name}").schema.fields, start=1):
+            folders = {c.name for c in spark.catalog.listColumns(f"{ns}.{t.name}") if c.isPartition}
+            fields = [f for f in spark.table(f"{ns}.{t.name}").schema if f.name not in folders]
+            for i, f in enumerate(fields, start=1):
                 rows.append((ns, t.name, f.name, f.dataType.simpleString(), i))
     return spark.createDataFrame(
         rows, "namespace string, table_name string, column_name string, data_type string, position int"

@@ -34,7 +34,7 @@ def materialize(df: DataFrame) -> DataFrame:
     return cached
 
 
-def stage_table(df: DataFrame, name: str) -> DataFrame:
+def stage_table(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the session's shared checkpoint folder and read it back.
 
     Unlike an RDD checkpoint, the staged table is columnar: later queries read only the columns
@@ -47,7 +47,8 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     if not base:
         return materialize(df)
     path = f"{base.rstrip('/')}/staged/{uuid.uuid4().hex}/{name}"
-    df.write.parquet(path)
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

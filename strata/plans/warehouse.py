@@ -7,6 +7,7 @@ of a load see the same surrogate keys and none of them repeats the joins of the
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata import DEFAULT_AS_OF
 from strata.plans import analytics, gold, silver
@@ -55,8 +56,9 @@ class Warehouse:
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return stage_table(gold.fact_sales(self.silver["crm_sales_details"], self.dim_products,
-                                           self.dim_customers), "fact_sales")
+        fact = gold.fact_sales(self.silver["crm_sales_details"], self.dim_products, self.dim_customers)
+        return stage_table(fact.withColumn("order_year", F.year("order_date")), "fact_sales",
+                           partition_by="order_year").drop("order_year")
 
     @cached_property
     def price_classes(self) -> DataFrame:

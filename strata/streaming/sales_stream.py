@@ -1,4 +1,4 @@
-"""Cleanse raw order lines arriving as files into the silver order-line folder, incrementally.
+"""Cleanse raw order lines arriving as files into the silver order-line table, incrementally.
 
 The cleansing of an order line depends on that line only (dates, sales and price repair), so the
 stream is stateless: no watermark or state store is needed and late or out-of-order rows are handled
@@ -12,29 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.plans.silver import clean_sales
-from strata.plans.storage import checkpoint_dir
 from strata.sources.schemas import RAW, SILVER
 
 
-def stream_folders(spark: SparkSession, source: str, root: str) -> tuple[str, str]:
-    """Sink and checkpoint folders for a source. The sink is keyed by the source so streams never mix,
-    and the checkpoint by source and sink together: progress is only meaningful for the output it
-    was recorded against, so a new sink never inherits another sink's progress."""
+def stream_folders(source: str, root: str) -> tuple[str, str]:
+    """Sink and checkpoint folders for a source. The sink is keyed by the source so streams never mix. The
+    checkpoint lies beside its sink, whatever checkpoint folder a session names: progress and output only
+    make sense together, and the next session must find both."""
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    sink = f"{root}/silver/crm_sales_details_stream/source={tag}"
-    pair = hashlib.sha1(f"{source}|{sink}".encode()).hexdigest()[:16]
-    base = checkpoint_dir(spark) or f"{root}/_checkpoints"
-    return sink, f"{base.rstrip('/')}/sales_stream/{pair}"
+    folder = f"{root}/silver/crm_sales_details"
+    return f"{folder}/stream={tag}", f"{folder}/_progress/{tag}"
 
 
 def start_sales_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                       files_per_batch: int = 16, available_now: bool = True) -> StreamingQuery:
+                       bytes_per_batch: int = 64 << 30, available_now: bool = True) -> StreamingQuery:
     """Start the stream from the Parquet files under ``source`` (a folder or glob).
 
     ``available_now`` processes everything present in bounded batches and stops (a scheduled
     incremental job); otherwise the query keeps running and picks up new files as they land."""
     raw = (spark.readStream.schema(RAW["crm_sales_details"])
-           .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+           .option("maxBytesPerTrigger", bytes_per_batch).parquet(source))
     writer = (clean_sales(raw).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", sink))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -42,10 +39,15 @@ def start_sales_stream(spark: SparkSession, source: str, sink: str, checkpoint:
 
 
 def ingest_sales(spark: SparkSession, source: str, root: str) -> DataFrame:
-    """Run the stream over everything that has arrived and return the silver rows written so far."""
-    sink, checkpoint = stream_folders(spark, source, root)
+    """Run the stream over everything that has arrived, and return the table ``silver.crm_sales_details``,
+    which then holds every row of the source once."""
+    sink, checkpoint = stream_folders(source, root)
     query = start_sales_stream(spark, source, sink, checkpoint)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.schema(SILVER["crm_sales_details"]).parquet(sink)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SILVER["crm_sales_details"])
+    spark.sql("CREATE DATABASE IF NOT EXISTS silver")
+    spark.sql("DROP TABLE IF EXISTS silver.crm_sales_details")
+    spark.sql(f"CREATE TABLE silver.crm_sales_details ({columns}) USING parquet LOCATION '{sink}'")
+    return spark.table("silver.crm_sales_details")

@@ -4,7 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata import jobs
+from strata.functions import percent_text
 from strata.plans import loads
+from strata.plans.silver import clean_sales
+from strata.streaming.sales_stream import ingest_sales
 from tests.conftest import data_root
 
 
@@ -199,3 +202,39 @@ def test_load_audit_report_covers_every_layer_of_a_refresh(spark, small):
     layers = {r["layer"] for r in report.where("status = 'succeeded'").collect()}
     assert {"bronze", "silver", "gold"} <= layers
     assert report.where("layer_seconds < 0 or ended_at < started_at").count() == 0
+
+
+def test_second_session_continues_the_stream_beside_its_sink(spark, tmp_path):
+    """The checkpoint does not depend on the session's checkpoint folder, so nothing is lost or doubled."""
+    raw = spark.read.parquet(f"{data_root()}/sf0.001/crm_sales_details.parquet")
+    first, second = raw.randomSplit([0.5, 0.5], seed=5)
+    landing, root = f"{tmp_path}/landing", f"{tmp_path}/warehouse"
+    first.write.parquet(f"{landing}/a")
+    ingest_sales(spark, f"{landing}/*", root)
+    second.write.parquet(f"{landing}/b")
+    before = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(f"{tmp_path}/other")
+    ingest_sales(spark.newSession(), f"{landing}/*", root)
+    spark.sparkContext.setCheckpointDir(before)
+    got = spark.table("silver.crm_sales_details").drop("dwh_create_date")
+    want = clean_sales(raw).drop("dwh_create_date")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_gold_follows_the_folder_it_is_asked_for(spark, tmp_path):
+    small, odd = f"{data_root()}/sf0.001", f"{data_root()}/odd"
+    loads.load_silver(spark, small, root=str(tmp_path))
+    counts = {r.table_name: r.row_count for r in loads.load_gold(spark, odd, root=str(tmp_path)).collect()}
+    assert counts["fact_sales"] == jobs.fact_sales(spark, odd).count()
+
+
+def test_missing_source_is_audited(spark, tmp_path):
+    with pytest.raises(Exception):
+        loads.load_silver(spark, f"{tmp_path}/nothing", root=str(tmp_path))
+    failed = spark.read.parquet(f"{tmp_path}/meta/load_audit").where("status = 'failed'").collect()
+    assert [r.layer for r in failed] == ["silver"] and "nothing" in failed[0].error
+
+
+def test_percentages_of_huge_totals(spark):
+    row = spark.range(1).select(percent_text(F.lit(275 * 10**15), F.lit(10**18)).alias("p")).first()
+    assert row.p == "27.5%"

@@ -39,14 +39,14 @@ def test_stream_resumes_without_loss_or_duplicates(spark):
     parts = ordered.randomSplit([0.4, 0.3, 0.3], seed=3)
     parts[0].write.parquet(f"{landing}/a")
     sink, ckpt = f"{work}/sink", f"{work}/checkpoint"
-    q = start_sales_stream(spark, f"{landing}/*", sink, ckpt, files_per_batch=1)
+    q = start_sales_stream(spark, f"{landing}/*", sink, ckpt, bytes_per_batch=1)
     q.awaitTermination()
     parts[1].write.parquet(f"{landing}/b")
     parts[2].write.parquet(f"{landing}/c")
     # a restart from the same checkpoint picks up only what is new
-    q = start_sales_stream(spark, f"{landing}/*", sink, ckpt, files_per_batch=1)
+    q = start_sales_stream(spark, f"{landing}/*", sink, ckpt, bytes_per_batch=1)
     q.awaitTermination()
-    q = start_sales_stream(spark, f"{landing}/*", sink, ckpt, files_per_batch=1)
+    q = start_sales_stream(spark, f"{landing}/*", sink, ckpt, bytes_per_batch=1)
     q.awaitTermination()
     got = spark.read.parquet(sink).drop("dwh_create_date")
     expected = jobs.silver_sales(spark, data).drop("dwh_create_date")
