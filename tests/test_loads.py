@@ -216,6 +216,7 @@ def test_second_session_continues_the_stream_beside_its_sink(spark, tmp_path):
     spark.sparkContext.setCheckpointDir(f"{tmp_path}/other")
     ingest_sales(spark.newSession(), f"{landing}/*", root)
     spark.sparkContext.setCheckpointDir(before)
+    spark.catalog.refreshTable("silver.crm_sales_details")  # written by the other session
     got = spark.table("silver.crm_sales_details").drop("dwh_create_date")
     want = clean_sales(raw).drop("dwh_create_date")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
