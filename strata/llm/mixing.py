@@ -1,5 +1,6 @@
 """Mix sources to target weights by drawing blocks of documents in exact numbers."""
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,7 +38,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float,
 def draw_blocks(blocks: pd.DataFrame) -> pd.DataFrame:
     """Blocks of one source (:data:`BLOCKS` rows at most) in the order in which the mix takes them.
 
-    Whole passes come first; a last pass takes each block that still fits below the target.
+    Whole passes come first; a last pass takes each block that still fits below the target. One block of
+    that pass then gives way to a larger one if this comes nearer.
     """
     blocks = blocks.sort_values(["key", "block"])
     total, target = int(blocks.source_words.iloc[0]), float(blocks.target.iloc[0])
@@ -47,6 +49,13 @@ def draw_blocks(blocks: pd.DataFrame) -> pd.DataFrame:
         if 0 < words <= left:
             last.append(block)
             left -= words
+    size = blocks.set_index("block").words
+    rest = blocks.block[~blocks.block.isin(last)]
+    gain = size[rest].to_numpy()[:, None] - size[last].to_numpy()
+    gain[gain > left] = 0
+    if gain.any():
+        new, old = np.unravel_index(gain.argmax(), gain.shape)
+        last[old] = rest.iloc[new]
     taken = [*blocks.block] * passes + last
     return pd.DataFrame({"nth": blocks.nth.iloc[0], "block": taken, "at": range(len(taken))})
 
