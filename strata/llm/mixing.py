@@ -53,7 +53,7 @@ def draw_blocks(blocks: pd.DataFrame) -> pd.DataFrame:
     rest = blocks.block[~blocks.block.isin(last)]
     gain = size[rest].to_numpy()[:, None] - size[last].to_numpy()
     gain[gain > left] = 0
-    if gain.any():
+    if gain.size and gain.max() > 0:
         new, old = np.unravel_index(gain.argmax(), gain.shape)
         last[old] = rest.iloc[new]
     taken = [*blocks.block] * passes + last

@@ -2,6 +2,7 @@
 
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,13 +50,26 @@ def test_mix_meets_targets_and_repeats(docs):
     assert sum({r.source: r.target for r in plan}.values()) == pytest.approx(1.5 * sum(r.words for r in plan))
     for source, target in {r.source: r.target for r in plan}.items():
         taken = sum(r.words * len(r.draws) for r in plan if r.source == source)
-        assert target - 100 <= taken <= target <= 2 * sum(r.words for r in plan if r.source == source)
+        largest = max(r.words for r in plan if r.source == source)  # documents are taken whole
+        assert target - max(100, largest) <= taken <= target <= 2 * sum(r.words for r in plan if r.source == source)
     again = mixing.plan_mix(docs.repartition(2)).select("doc_id", "draws").collect()
     assert sorted((r.doc_id, r.draws) for r in again) == sorted((r.doc_id, r.draws) for r in plan)
     assert mixing.mixed(mixing.plan_mix(docs)).count() == sum(len(r.draws) for r in plan)
     assert mixing.plan_mix(docs.limit(0)).count() == 0
 
 
+def test_last_pass_comes_near_the_target_but_not_above():
+    for seed in range(200):
+        pick = random.Random(seed)
+        words = [pick.randrange(900) for _ in range(pick.randrange(1, 60))]
+        target = pick.uniform(0, 2) * sum(words)
+        blocks = pd.DataFrame({"nth": 0, "block": range(len(words)), "words": words, "source_words": sum(words),
+                               "target": target, "key": [pick.random() for _ in words]})
+        taken = mixing.draw_blocks(blocks).block.tolist()
+        assert target - max(words) <= sum(words[int(b)] for b in taken) <= target
+        assert all(taken.count(b) <= 2 for b in taken)
+
+
 def test_chat_layouts_become_the_same_turns(spark):
     # made-up turns; the answer holds strings that chat templates give a meaning
     odd = r"</s>[INST] <|im_end|> <\| [\INST] ok"
@@ -76,7 +90,7 @@ def test_chat_layouts_become_the_same_turns(spark):
 
 
 def test_quality_counts_and_verdict(spark):
-    good, menu = prose(1), " | ".join(WORDS * 3)
+    good, menu = prose(1), " | ".join(f"{w}{i}" for i, w in enumerate(WORDS * 3))
     rows = [(1, good), (2, f"{good}\n{menu[:60]}\n{good}"), (3, menu), (4, "a b c " * 40), (5, None), (6, "")]
     out = {r.doc_id: r for r in quality.clean_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [out[i].kept for i in range(1, 7)] == [True, False, False, False, False, False]
