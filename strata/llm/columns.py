@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 # Words are runs of anything but blanks and the ASCII line, tab and page controls.
 WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = r"[\x20\x09-\x0D]+"
-BLANK_CHARS = " \t\n\x0b\x0c\r"
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -18,7 +17,7 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def words_of(text: Column) -> Column:
     """The words of a text, in order; none for null."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), BLANKS), lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANKS), "")
 
 
 def uniform(*key: Column) -> Column:

@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.columns import BLANK_CHARS, bind, words_of
+from strata.llm.columns import WORD, bind, words_of
 
 SYMBOLS = r"[#*$%&|<>]"
 # Phrases of page furniture and legal notices that carry no text of their own, in lower case.
@@ -27,19 +27,22 @@ def repeated_words(words: Column) -> Column:
     def window(i: Column) -> list[Column]:
         return [F.get(words, i + k).alias(f"w{k}") for k in range(WINDOW)]
 
-    def twins(items: Column, key) -> Column:
-        return F.filter(items, lambda x, i: key(x).eqNullSafe(key(F.get(items, i + 1)))
-                        | key(x).eqNullSafe(key(F.get(items, i - 1))))
+    def twins(packed: Column) -> Column:
+        """Packed windows whose hash another one has; neighbours differ in their low bits only."""
+        pairs = F.filter(F.transform(packed, lambda x, i: F.when(F.shiftrightunsigned(
+            x.bitwiseXOR(F.get(packed, i + 1)), PLACE_BITS) == 0, i)), F.isnotnull)
+        return F.array_distinct(F.flatten(F.transform(pairs, lambda i: F.slice(packed, i + 1, 2))))
 
     places = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW)).otherwise(
         F.array().cast("array<int>"))
     packed = F.sort_array(F.transform(places, lambda i: F.shiftleft(
         F.xxhash64(*window(i)), PLACE_BITS).bitwiseOR(i.cast("long"))))
-    maybe = bind(packed, lambda p: twins(p, lambda x: F.shiftright(x, PLACE_BITS)))
+    maybe = bind(packed, twins)
     spelled = F.sort_array(F.transform(maybe, lambda x: bind(
         x.bitwiseAND((1 << PLACE_BITS) - 1).cast("int"),
         lambda i: F.struct(F.struct(*window(i)).alias("words"), i.alias("at")))))
-    found = bind(spelled, lambda s: twins(s, lambda x: x.words))
+    found = bind(spelled, lambda s: F.filter(s, lambda x, i: x.words.eqNullSafe(F.get(s, i + 1).words)
+                                             | x.words.eqNullSafe(F.get(s, i - 1).words)))
     start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("end"))
     return F.aggregate(F.sort_array(F.transform(found, lambda x: x.at)), start, lambda a, at: F.struct(
         (a.n + at + WINDOW - F.greatest(a.end, at)).alias("n"), (at + WINDOW).alias("end")), lambda a: a.n)
@@ -49,9 +52,10 @@ def failed_rule(line: Column) -> Column:
     """The first rule that a line fails, or null."""
     size = F.length(line)
     furniture = bind(F.lower(line), lambda low: reduce(or_, [low.contains(x) for x in BOILERPLATE]))
-    return (F.when(F.regexp_count(line, F.lit(r"[|•›»]")) * 24 > size, "navigation")
+    barred = reduce(or_, [line.contains(x) for x in "|•›»"])
+    return (F.when(barred & (F.regexp_count(line, F.lit(r"[|•›»]")) * 24 > size), "navigation")
             .when(F.regexp_count(line, F.lit(SYMBOLS)) * 12 > size, "symbols")
-            .when((size > 20) & (F.upper(line) == line) & (F.lower(line) != line), "shouting")
+            .when((size > 20) & ~line.rlike(r"\p{Ll}") & line.rlike(r"\p{Lu}"), "shouting")
             .when(furniture, "boilerplate")
             .when((size > 240) & ~line.rlike(r"[.!?:;。！？…]"), "punctuation"))
 
@@ -71,7 +75,7 @@ def clean_lines(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5,
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.transform(F.split(text, "\n"), lambda x: F.struct(x.alias("line"), failed_rule(x).alias("rule")))
-    full = F.filter(F.split(text, "\n"), lambda x: F.trim(F.translate(x, BLANK_CHARS, " ")) != "")
+    full = F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))
     left = F.array_join(F.transform(F.filter("lines", lambda x: x.rule.isNull()), lambda x: x.line), "\n")
     in_words = bind(words_of(F.col("text")), lambda words: F.struct(
         F.size(words).alias("n"), F.length(F.array_join(words, "")).alias("chars"),
