@@ -118,7 +118,11 @@ def _stretches(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
 
 
 def mixed(plan: DataFrame, seed: int = 0) -> DataFrame:
-    """The mix itself: each document once per draw, with its ``shard``, shuffled inside each shard."""
+    """The mix itself: each document once per draw, with its ``shard``.
+
+    Every partition holds a random part of every shard in random order, so no task gets a whole shard.
+    """
     drop = ("words", "source_words", "target", "draws")
-    return plan.withColumn("shard", F.explode("draws")).drop(*drop).repartition("shard") \
-        .sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "shard", "doc_id", "text"))
+    key = F.xxhash64(F.lit(seed), "shard", "doc_id", "text")
+    return plan.withColumn("shard", F.explode("draws")).drop(*drop).repartition(key) \
+        .sortWithinPartitions("shard", key)
