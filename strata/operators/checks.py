@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.plans.storage import BROADCAST_MAX_ROWS
+from strata.plans.storage import join_on_key
 
 
 def duplicate_keys(df: DataFrame, key: str, out: str = "row_count", null_group: bool = True) -> DataFrame:
@@ -57,16 +57,9 @@ def domain_profile(layer: str, table: str, df: DataFrame, cols: Sequence[str]) -
 def missing_reference(df: DataFrame, col: str, ref: DataFrame, ref_col: str) -> DataFrame:
     """Rows of ``df`` whose ``col`` equals no ``ref_col`` of ``ref`` (NULL matches nothing).
 
-    The reference key set is de-duplicated first and broadcast when its counted size is bounded.
-    Otherwise it is a shuffle anti join, and rows with a NULL key, which can never match, bypass
-    the shuffle instead of all landing in one task."""
+    The reference keys are de-duplicated first; see :func:`strata.plans.storage.join_on_key`."""
     keys = ref.select(F.col(ref_col).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
-    n = keys.count()
-    if n <= BROADCAST_MAX_ROWS:
-        return df.join(F.broadcast(keys), df[col] == keys["_ref"], "left_anti")
-    keyed = df.where(F.col(col).isNotNull())
-    unmatched = keyed.join(keys, keyed[col] == keys["_ref"], "left_anti")
-    return unmatched.unionByName(df.where(F.col(col).isNull()))
+    return join_on_key(df, keys, col, "_ref", "left_anti")
 
 
 def invalid_int_dates(df: DataFrame, id_cols: Sequence[str], date_cols: Sequence[str],

@@ -1,150 +1,78 @@
-"""Dense surrogate keys and within-group positions without funnelling a table through one task.
-
-``row_number()`` over an un-partitioned window moves every row into a single task. Here the sort
-key space is cut into buckets at sampled cut points (a range partitioning), each bucket is numbered
-on its own, and each bucket's offset is the running count of the buckets before it. Only the cut
-points (bounded by the bucket count) and the per-bucket counts (one row per bucket) reach the driver.
-Inputs whose counted size is at most ``_SMALL_ROWS`` skip the buckets and use one plain window, which
-bounds what a single task holds while saving the sampling and counting jobs.
+"""Dense surrogate keys, positions and next values within groups, at any size and with hot groups.
+
+``row_number()`` over a whole table moves every row into a single task, and over a group the whole
+group. Here the table is sorted by ranges of the sort key and stored once, so a hot group spans many
+partitions. A row's place in its partition is then known, and only one row per partition, or per group
+and partition, is needed to carry numbers and values from one partition to the next.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_SAMPLES_PER_BUCKET = 64
-
-# Below this many rows a plain window is used: no task can then hold more than this many rows.
-_SMALL_ROWS = 1_000_000
-
-
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return buckets
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def _order_struct(df: DataFrame, cols: Sequence[str]) -> Column:
-    return F.struct(*[F.col(c) for c in cols])
-
-
-def _cut_points(df: DataFrame, cols: Sequence[str], buckets: int, total: int,
-                descending: bool) -> list:
-    if buckets <= 1 or total == 0:
-        return []
-    fraction = min(1.0, buckets * _SAMPLES_PER_BUCKET / total)
-    k = F.col("k").desc() if descending else F.col("k").asc()
-    sample = (df.select(_order_struct(df, cols).alias("k")).sample(fraction=fraction, seed=17)
-              .orderBy(k).collect())
-    keys = [r["k"] for r in sample]
-    cuts = []
-    for i in range(1, buckets):
-        k = keys[len(keys) * i // buckets] if keys else None
-        if k is not None and (not cuts or k != cuts[-1]):
-            cuts.append(k)
-    return cuts
-
+from strata.plans.storage import stage_table
 
-def _struct_literal(df: DataFrame, cols: Sequence[str], row) -> Column:
-    return F.struct(*[F.lit(row[i]).cast(df.schema[c].dataType).alias(c) for i, c in enumerate(cols)])
+_PLACE_BITS = 33  # monotonically_increasing_id keeps the row's place in its partition below them
 
 
-def _with_bucket(df: DataFrame, cols: Sequence[str], cuts: list, descending: bool) -> DataFrame:
-    if not cuts:
-        return df.withColumn("_bucket", F.lit(0))
-    key = _order_struct(df, cols)
-    lits = F.array(*[_struct_literal(df, cols, c) for c in cuts])
-    before = (lambda c: c >= key) if descending else (lambda c: c <= key)
-    return df.withColumn("_bucket", F.size(F.filter(lits, before)))
+def _in_ranges(df: DataFrame, cols: Sequence[str], buckets: int | None, descending: bool = False) -> DataFrame:
+    """``df`` sorted by ``cols`` over all partitions and stored, with ``_id``, which ascends in that
+    order, and ``_part``, the partition of the row."""
+    sort = [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first() for c in cols]
+    ranged = df.repartitionByRange(buckets, *sort) if buckets else df.repartitionByRange(*sort)
+    rows = ranged.sortWithinPartitions(*sort).withColumn("_id", F.monotonically_increasing_id())
+    return stage_table(rows, "in_ranges").withColumn("_part", F.shiftright("_id", _PLACE_BITS))
 
 
 def dense_key(df: DataFrame, order_cols: Sequence[str], name: str,
-              buckets: int | None = None, descending: bool = False,
-              small_rows: int | None = None) -> DataFrame:
+              buckets: int | None = None, descending: bool = False) -> DataFrame:
     """Add ``name`` = 1..N in the order of ``order_cols`` (ascending with NULLs first, or with
     ``descending`` the exact reverse: descending with NULLs last).
 
     The caller makes the order total (for example by listing every column) so the numbering is
-    deterministic and a recomputation after a lost executor yields the same keys. Up to
-    ``small_rows`` rows (default ``_SMALL_ROWS``) one window numbers the counted input in one task;
-    beyond that the input is read three times (sample, per-bucket counts, numbering), so callers
-    pass a materialised frame.
+    deterministic. ``buckets`` sets the number of ranges; by default Spark chooses it. The input is
+    read twice (to sample its ranges, then to sort it), so callers cache an expensive one.
     """
-    n = _bucket_count(df, buckets)
-    total = df.count()
-    sort = [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first() for c in order_cols]
-    if total <= (_SMALL_ROWS if small_rows is None else small_rows) or n <= 1:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*sort)).cast("bigint"))
-    cuts = _cut_points(df, order_cols, n, total, descending)
-    bucketed = _with_bucket(df, order_cols, cuts, descending)
-    counts = {r["_bucket"]: r["count"] for r in bucketed.groupBy("_bucket").count().collect()}
-    offsets, running = [], 0
-    for b in range(len(cuts) + 1):
-        offsets.append(running)
-        running += counts.get(b, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_bucket") + 1)
-    w = Window.partitionBy("_bucket").orderBy(*sort)
-    numbered = bucketed.withColumn(name, (F.row_number().over(w) + offset).cast("bigint"))
-    return numbered.drop("_bucket")
+    rows = _in_ranges(df, order_cols, buckets, descending)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stage_table(rows.groupBy("_part").agg(F.count("*").alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")), "starts")
+    place = F.col("_id").bitwiseAND((1 << _PLACE_BITS) - 1)
+    return rows.join(F.broadcast(starts), "_part").withColumn(name, F.col("_start") + place + 1) \
+        .select(*df.columns, name)
 
 
 def position_within(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], name: str,
-                    buckets: int | None = None, descending: bool = False,
-                    small_rows: int | None = None) -> DataFrame:
+                    buckets: int | None = None, descending: bool = False) -> DataFrame:
     """Add ``name`` = 1, 2, ... within each group of non-NULL ``keys``, ordered by ``order_cols``
     (ascending, NULLs first; or with ``descending`` descending, NULLs last); rows with a NULL key
     are dropped.
 
-    Up to ``small_rows`` rows (default ``_SMALL_ROWS``) a window partitioned by the keys numbers
-    them. Beyond that rows are numbered globally with :func:`dense_key`, so a group holding a large
-    share of the rows is spread over many buckets; the group's first number comes from a grouped
-    min (combined map-side) and is joined back.
+    A row's position is its distance from the group's first row in the same partition, plus the
+    group's rows in earlier partitions.
     """
-    keyed = df.dropna(subset=list(keys))
-    if keyed.count() <= (_SMALL_ROWS if small_rows is None else small_rows):
-        sort = [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first()
-                for c in order_cols]
-        w = Window.partitionBy(*keys).orderBy(*sort)
-        return keyed.withColumn(name, F.row_number().over(w))
-    numbered = dense_key(keyed, [*keys, *order_cols], "_global", buckets, descending, small_rows)
-    first = numbered.groupBy(*keys).agg(F.min("_global").alias("_first"))
-    joined = numbered.join(first, on=list(keys), how="inner")
-    return joined.withColumn(name, (F.col("_global") - F.col("_first") + 1).cast("int")) \
-        .drop("_global", "_first")
+    rows = _in_ranges(df.dropna(subset=list(keys)), [*keys, *order_cols], buckets, descending)
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = rows.groupBy("_part", *keys).agg(F.min("_id").alias("_first"), F.count("*").alias("_n")) \
+        .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    position = F.col("_id") - F.col("_first") + F.col("_before") + 1
+    return rows.join(runs, ["_part", *keys]).withColumn(name, position.cast("int")).select(*df.columns, name)
 
 
 def next_within(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], value: str, name: str,
-                buckets: int | None = None, small_rows: int | None = None) -> DataFrame:
+                buckets: int | None = None) -> DataFrame:
     """Add ``name`` = ``value`` of the next row within the group of ``keys`` in the order of
     ``order_cols`` (ascending, NULLs first), NULL for a group's last row: ``lead(value) OVER
     (PARTITION BY keys ORDER BY order_cols)``, NULL keys forming one group as in a window.
 
-    A plain window holds a whole group in one task. Beyond ``small_rows`` rows (default
-    ``_SMALL_ROWS``) the order (``keys``, ``order_cols``) is range-bucketed as in :func:`dense_key`,
-    so a group holding a large share of the rows spans many buckets. Each bucket computes the lead on its own; the last row of
-    a group in bucket ``b`` takes the value of the first row of bucket ``b + 1`` when that row is in
-    the same group (bucket ``b + 1`` always holds its cut point, so it is never empty). The head rows
-    (one per bucket, bounded by the bucket count) are broadcast back. Rows equal in all of
-    (``keys``, ``order_cols``) share a bucket; callers make the order total for a deterministic result.
+    Each partition looks ahead on its own; a group's last row there takes the group's first value in
+    the next partition that holds it. Callers make the order total for a deterministic result.
     """
-    sort = [F.col(c).asc_nulls_first() for c in order_cols]
-    total = df.count()
-    n = _bucket_count(df, buckets)
-    if total <= (_SMALL_ROWS if small_rows is None else small_rows) or n <= 1:
-        return df.withColumn(name, F.lead(value).over(Window.partitionBy(*keys).orderBy(*sort)))
-    cols = [*keys, *order_cols]
-    bucketed = _with_bucket(df, cols, _cut_points(df, cols, n, total, False), False)
-    w = Window.partitionBy("_bucket", *keys).orderBy(*sort)
-    local = bucketed.withColumns({name: F.lead(value).over(w),
-                                  "_is_last": F.lead(F.lit(True)).over(w).isNull()})
-    head = F.min(F.struct(*[F.col(c) for c in cols], F.col(value).alias("_value"))).alias("_head")
-    heads = bucketed.groupBy("_bucket").agg(head).select(
-        (F.col("_bucket") - 1).alias("_prev"),
-        *[F.col("_head")[c].alias(f"_head_{i}") for i, c in enumerate(keys)],
-        F.col("_head._value").alias("_head_value"), F.lit(True).alias("_hit"))
-    cond = [local["_bucket"] == heads["_prev"],
-            *[local[c].eqNullSafe(heads[f"_head_{i}"]) for i, c in enumerate(keys)]]
-    joined = local.join(F.broadcast(heads), on=cond, how="left")
-    fixed = F.when(F.col("_is_last") & F.col("_hit"), F.col("_head_value")).otherwise(F.col(name))
-    return joined.withColumn(name, fixed).select(*df.columns, name)
+    rows = _in_ranges(df, [*keys, *order_cols], buckets)
+    runs = rows.groupBy("_part", *keys).agg(F.max("_id").alias("_last"), F.min_by(value, "_id").alias("_head"))
+    after = runs.select("_last", F.lead("_head").over(Window.partitionBy(*keys).orderBy("_part")).alias("_after"))
+    ahead = F.lead(value).over(Window.partitionBy("_part", *keys).orderBy("_id"))
+    return rows.withColumn(name, ahead).join(after, F.col("_id") == F.col("_last"), "left") \
+        .withColumn(name, F.when(F.col("_last").isNull(), F.col(name)).otherwise(F.col("_after"))) \
+        .select(*df.columns, name)

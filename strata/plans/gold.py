@@ -1,14 +1,14 @@
 """Gold layer: the star schema (customer and product dimensions, sales fact).
 
-Dimension keys are dense 1..N surrogate keys computed with a range-bucketed numbering (no
-single-task window) over a total order, so they are deterministic and stable within a load.
+Dimension keys are dense 1..N surrogate keys numbered in sorted ranges (no single-task
+window) over a total order, so they are deterministic and stable within a load.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.keys import dense_key
-from strata.plans.storage import BROADCAST_MAX_ROWS, cache_for_reuse, lookup_join, stage_table
+from strata.plans.storage import cache_for_reuse, lookup_join, stage_table
 from strata.sources.schemas import GOLD, conform
 
 
@@ -54,8 +54,6 @@ def dim_customers(customers: DataFrame, erp_customers: DataFrame, locations: Dat
 def current_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions (rebuilt end date NULL) with their category, before keys."""
     cats = categories.select("id", "cat", "subcat", "maintenance")
-    n_cats = cats.count()
-    cats = F.broadcast(cats) if n_cats <= BROADCAST_MAX_ROWS else cats
     p = products.where(F.col("prd_end_dt").isNull())
     joined = p.join(cats, p["cat_id"] == cats["id"], "left")
     return joined.select(
@@ -86,8 +84,8 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     """Cleansed order lines with product and customer surrogate keys looked up by natural key."""
     prod = products.select(F.col("product_number").alias("_pn"), "product_key")
     cust = customers.select(F.col("customer_id").alias("_cid"), "customer_key")
-    df = lookup_join(sales, prod, "sls_prd_key", "_pn", products.count())
-    df = lookup_join(df, cust, "sls_cust_id", "_cid", customers.count())
+    df = lookup_join(sales, prod, "sls_prd_key", "_pn")
+    df = lookup_join(df, cust, "sls_cust_id", "_cid")
     return df.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

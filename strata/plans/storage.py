@@ -6,10 +6,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest lookup side (rows) that is broadcast to every task. Lookups are projected to a natural key
-# and a surrogate key (< ~64 bytes a row), so this bounds a broadcast to roughly 128 MB.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the session names, if any."""
@@ -57,23 +53,23 @@ def cache_for_reuse(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def lookup_join(fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str,
-                lookup_rows: int) -> DataFrame:
-    """Left join ``fact`` to a (key -> attributes) ``lookup`` by equality.
+def join_on_key(df: DataFrame, other: DataFrame, key: str, other_key: str, how: str) -> DataFrame:
+    """Join ``df`` to ``other`` by equality of a key that may be NULL in many rows of ``df``.
 
-    Broadcast when the lookup's counted size is within :data:`BROADCAST_MAX_ROWS`; otherwise a
-    shuffle join in which rows with a NULL fact key bypass the shuffle (they never match, and would
-    otherwise all land in one task) and adaptive execution splits hot keys.
+    Spark broadcasts ``other`` if its size in bytes allows it. Otherwise both sides are shuffled by the key
+    and its hash; rows without a key, which match nothing, take the hash of their first column instead
+    and so spread over all tasks. Adaptive execution splits hot keys.
     """
-    attrs = [c for c in lookup.columns if c != lookup_key]
-    cond = fact[fact_key] == lookup[lookup_key]
-    if lookup_rows <= BROADCAST_MAX_ROWS:
-        return fact.join(F.broadcast(lookup), cond, "left").drop(lookup[lookup_key])
-    keyed = fact.where(F.col(fact_key).isNotNull())
-    joined = keyed.join(lookup, cond, "left").drop(lookup[lookup_key])
-    unkeyed = fact.where(F.col(fact_key).isNull()).withColumns(
-        {c: F.lit(None).cast(lookup.schema[c].dataType) for c in attrs})
-    return joined.unionByName(unkeyed)
+    own = F.when(F.col(key).isNull(), F.xxhash64(df.columns[0])).otherwise(F.xxhash64(key))
+    left = df.withColumn("_own_hash", own)
+    right = other.withColumn("_other_hash", F.xxhash64(F.col(other_key).cast(df.schema[key].dataType)))
+    same = (left[key] == right[other_key]) & (F.col("_own_hash") == F.col("_other_hash"))
+    return left.join(right, same, how).drop("_own_hash", "_other_hash")
+
+
+def lookup_join(fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str) -> DataFrame:
+    """Add the attributes of ``lookup`` to the rows of ``fact`` by key; NULL where the key has none."""
+    return join_on_key(fact, lookup, fact_key, lookup_key, "left").drop(lookup_key)
 
 
 def new_run_id() -> str:

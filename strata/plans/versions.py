@@ -12,8 +12,7 @@ def customer_version_flags(raw: DataFrame) -> DataFrame:
 
     Ties on the date are broken by the remaining columns in descending order, which is exactly the
     row the silver cleanser keeps (the greatest (date, other columns) struct), so flag 1 marks it.
-    Positions come from a global range-bucketed numbering: an id holding a large share of the rows
-    is still spread over many tasks."""
+    An id holding a large share of the rows is spread over many tasks."""
     cols = raw.columns
     rows = cache_for_reuse(raw.where(F.col("cst_id").isNotNull()))
     order = ["cst_create_date", *[c for c in cols if c not in ("cst_id", "cst_create_date")]]

@@ -88,10 +88,10 @@ def test_dense_key_equals_row_number_with_skew_and_nulls(spark):
         F.col("a").asc_nulls_first(), F.col("b").asc_nulls_first())).cast("bigint"))
     expected_desc = df.withColumn("k", F.row_number().over(Window.orderBy(
         F.col("a").desc_nulls_last(), F.col("b").desc_nulls_last())).cast("bigint"))
-    for small_rows in (0, None):
-        got = dense_key(df, ["a", "b"], "k", buckets=6, small_rows=small_rows)
+    for buckets in (6, None):
+        got = dense_key(df, ["a", "b"], "k", buckets=buckets)
         assert rows_of(got) == rows_of(expected)
-        desc = dense_key(df, ["a", "b"], "k", buckets=6, descending=True, small_rows=small_rows)
+        desc = dense_key(df, ["a", "b"], "k", buckets=buckets, descending=True)
         assert rows_of(desc) == rows_of(expected_desc)
 
 
@@ -100,13 +100,13 @@ def test_position_within_matches_partitioned_row_number(spark):
     df = spark.createDataFrame(data, "g int, v int")
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
     expected = df.withColumn("pos", F.row_number().over(w))
-    for small_rows in (0, None):
-        got = position_within(df, ["g"], ["v"], "pos", buckets=4, descending=True, small_rows=small_rows)
+    for buckets in (4, None):
+        got = position_within(df, ["g"], ["v"], "pos", buckets=buckets, descending=True)
         assert rows_of(got) == rows_of(expected)
-    # rows with a NULL key are dropped on both paths
+    # rows with a NULL key are dropped
     with_null = df.unionByName(spark.createDataFrame([(None, 1), (None, 2)], "g int, v int"))
-    for small_rows in (0, None):
-        got = position_within(with_null, ["g"], ["v"], "pos", buckets=4, small_rows=small_rows)
+    for buckets in (4, None):
+        got = position_within(with_null, ["g"], ["v"], "pos", buckets=buckets)
         assert got.count() == df.count() and got.where("g IS NULL").count() == 0
 
 
@@ -129,19 +129,18 @@ def test_next_within_bucketed_matches_brute_force(spark):
     data += [(None, i, f"n{i}") for i in range(30)] + [(9, None, "null-v"), (None, None, "null-both")]
     df = spark.createDataFrame(data, "g int, v int, p string").repartition(7)
     for buckets in (2, 6, 13):
-        got = next_within(df, ["g"], ["v"], "p", "nxt", buckets=buckets, small_rows=0)
+        got = next_within(df, ["g"], ["v"], "p", "nxt", buckets=buckets)
         assert rows_of(got) == expected_next(data)
     plain = next_within(df, ["g"], ["v"], "p", "nxt")
     assert rows_of(plain) == expected_next(data)
 
 
-def test_rebuild_interval_same_on_bucketed_and_window_paths(spark, monkeypatch):
+def test_rebuild_interval_equals_a_window_per_key(spark):
     data = [("K", i, D(2020, 1, 1) + datetime.timedelta(days=3 * i)) for i in range(300)]
     data += [(f"P{i}", 1000 + i, D(2021, 1, 1)) for i in range(200)] + [(None, 5000, D(2022, 1, 1))]
     df = spark.createDataFrame(data, "prd_key string, prd_id int, prd_start_dt date")
-    window = cleanse.rebuild_interval(df, ["prd_key"], "prd_start_dt", "prd_end_dt", ["prd_id"])
-    from strata.operators import keys
-    monkeypatch.setattr(keys, "_SMALL_ROWS", 0)
+    following = F.lead("prd_start_dt").over(Window.partitionBy("prd_key").orderBy("prd_start_dt", "prd_id"))
+    window = df.withColumn("prd_end_dt", F.date_sub(following, 1))
     bucketed = cleanse.rebuild_interval(df, ["prd_key"], "prd_start_dt", "prd_end_dt", ["prd_id"])
     assert rows_of(window) == rows_of(bucketed)
     ends = {r["prd_id"]: r["prd_end_dt"] for r in bucketed.collect()}

@@ -1,10 +1,13 @@
 """Plan shapes that matter at scale, and the shuffle-join path used for lookups too big to broadcast."""
 
+from contextlib import contextmanager
+
 from pyspark.sql import functions as F
 
 from strata import jobs
+from strata.operators import checks
 from strata.operators.keys import dense_key
-from strata.plans.storage import BROADCAST_MAX_ROWS, lookup_join
+from strata.plans.storage import lookup_join
 from tests.conftest import data_root
 
 
@@ -12,6 +15,15 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def no_broadcast(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
 def sorted_rows(df):
     return sorted((tuple(r) for r in df.select("k", "v", "sk").collect()), key=repr)
 
@@ -21,10 +33,14 @@ def test_lookup_join_shuffle_path_equals_broadcast_path(spark):
     fact = spark.createDataFrame([(1, i) for i in range(300)] + [(None, i) for i in range(100)]
                                  + [(k % 50, k) for k in range(500)] + [(999, 1)], "k long, v long")
     lookup = spark.createDataFrame([(k, k * 10) for k in range(50)] + [(7, 71)], "key long, sk long")
-    small = lookup_join(fact, lookup, "k", "key", lookup_rows=51)
-    large = lookup_join(fact, lookup, "k", "key", lookup_rows=BROADCAST_MAX_ROWS + 1)
-    assert "BroadcastHashJoin" in plan_text(small) or "Broadcast" in small._jdf.queryExecution().toString()
-    assert sorted_rows(small) == sorted_rows(large)
+    small, large = lookup_join(fact, lookup, "k", "key"), lookup_join(fact, lookup, "k", "key")
+    small.collect()
+    assert "BroadcastHashJoin" in plan_text(small)
+    expected = sorted_rows(small)
+    with no_broadcast(spark):
+        large.collect()
+        assert "BroadcastHashJoin" not in plan_text(large)
+        assert sorted_rows(large) == expected
     # key 7 has two lookup rows, so each of its fact rows appears twice
     assert large.count() == fact.count() + fact.where("k = 7").count()
     assert large.where(F.col("k").isNull() & F.col("sk").isNotNull()).count() == 0
@@ -32,7 +48,7 @@ def test_lookup_join_shuffle_path_equals_broadcast_path(spark):
 
 def test_dense_key_never_uses_a_single_partition(spark):
     df = spark.range(5000).select((F.col("id") % 97).alias("a"), F.col("id").alias("b"))
-    keyed = dense_key(df, ["a", "b"], "k", buckets=8, small_rows=0)
+    keyed = dense_key(df, ["a", "b"], "k", buckets=8)
     text = keyed._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in text
     assert keyed.agg(F.min("k"), F.max("k"), F.countDistinct("k")).first() == (1, 5000, 5000)
@@ -49,14 +65,13 @@ def test_gold_queries_prune_columns_and_push_filters(spark):
     assert "EqualTo(sls_ord_num,SO40001)" in lookup._jdf.queryExecution().executedPlan().toString()
 
 
-def test_missing_reference_shuffle_path_keeps_null_keys(spark, monkeypatch):
-    from strata.operators import checks
+def test_missing_reference_shuffle_path_keeps_null_keys(spark):
     df = spark.createDataFrame([(None, 1)] * 50 + [(1, 2), (2, 3), (5, 4)], "k long, v long")
     ref = spark.createDataFrame([(1,), (2,), (2,), (None,)], "k long")
-    small = checks.missing_reference(df, "k", ref, "k")
-    monkeypatch.setattr(checks, "BROADCAST_MAX_ROWS", 0)
-    large = checks.missing_reference(df, "k", ref, "k")
-    assert sorted_rows_kv(small) == sorted_rows_kv(large)
+    small, large = checks.missing_reference(df, "k", ref, "k"), checks.missing_reference(df, "k", ref, "k")
+    expected = sorted_rows_kv(small)
+    with no_broadcast(spark):
+        assert sorted_rows_kv(large) == expected
     assert large.count() == 51
 
 
