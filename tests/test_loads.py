@@ -130,7 +130,7 @@ def test_landed_csv_files_load_like_landed_lines(spark, small, tmp_path):
     for name, texts in by_file.items():
         target = tmp_path / "landing" / name
         target.parent.mkdir(parents=True, exist_ok=True)
-        target.write_text("\n".join(texts), encoding="utf-8")
+        target.write_text("\n".join(["any first line", *texts[1:]]), encoding="utf-8")
     from_files = extracts.data_lines(extracts.landed_file_lines(spark, str(tmp_path / "landing")))
     from_lines = extracts.data_lines(spark.read.parquet(f"{small}/extract_lines.parquet"))
     for table in extracts.FILE_TABLES.values():
