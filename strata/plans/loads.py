@@ -181,23 +181,21 @@ def raw_or_bronze(spark: SparkSession, data_dir: str | None) -> dict[str, DataFr
 
 def write_silver(spark: SparkSession, data_dir: str | None, as_of, root: str, run_id: str,
                  audit: Audit) -> list[tuple[str, int, int]]:
-    """Write the six silver tables; rows read are observed on the raw side during the same write. The
-    tables note where their rows came from."""
+    """Write the six silver tables, which note where their rows came from; returns (table, rows read,
+    rows written)."""
     load_time = datetime.now()
-    seen = {t: Observation(f"read_{t}_{run_id}") for t in RAW_TABLES}
 
     def write(table, frame):
         with audit.step("silver", table) as rec:
             rec["rows"] = replace_table(conform(frame, SILVER[table]), f"silver.{table}", root, run_id)
             spark.sql(f"ALTER TABLE silver.{table} SET TBLPROPERTIES ('{ORIGIN}' = '{_origin(data_dir, as_of)}')")
-        return rec["rows"]
+        return table, raw[table].count(), rec["rows"]
 
     with audit.step("silver", "(layer)"):
         raw = raw_or_bronze(spark, data_dir)
-        observed = {t: raw[t].observe(seen[t], F.count(F.lit(1)).alias("rows")) for t in RAW_TABLES}
-        frames = silver.build_silver(observed, as_of, load_time)
+        frames = silver.build_silver(raw, as_of, load_time)
         written = _in_parallel({t: frames[t] for t in RAW_TABLES}, write)
-    return [(t, int(seen[t].get["rows"]), written[t]) for t in RAW_TABLES]
+    return [written[t] for t in RAW_TABLES]
 
 
 def load_silver(spark: SparkSession, data_dir: str | None, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
