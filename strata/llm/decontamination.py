@@ -1,6 +1,8 @@
 """Find documents that quote benchmark items, also with other numbers, names and units."""
 
 import re
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -69,9 +71,10 @@ def template(words: list[str], known: Vocabulary) -> tuple[np.ndarray, np.ndarra
 
 
 def windows(batches: Iterator[pd.DataFrame], wanted: np.ndarray | None = None) -> Iterator[pd.DataFrame]:
-    """(id, window, slots) for each window with enough literal words, and in ``wanted`` if given.
+    """(id, window, at, slots) for each window with enough literal words, and in ``wanted`` if given.
 
-    ``slots`` are the words that the template leaves open, without case and outer punctuation.
+    ``at`` is the place of its first word. ``slots`` are the words that the template leaves open, without case and outer
+    punctuation.
     """
     known = Vocabulary()
     for batch in batches:
@@ -85,25 +88,56 @@ def windows(batches: Iterator[pd.DataFrame], wanted: np.ndarray | None = None) -
                 near = np.minimum(np.searchsorted(wanted, hashes), max(0, len(wanted) - 1))
                 use = use & (wanted[near] == hashes) if len(wanted) else use & False
             for i in np.flatnonzero(use):
-                out.append((key, int(hashes[i].view(np.int64)),
+                out.append((key, int(hashes[i].view(np.int64)), i,
                             [EDGES.sub("", words[j]).lower() for j in range(i, i + WINDOW) if slots[j]]))
-        yield pd.DataFrame(out, columns=["id", "window", "slots"])
+        yield pd.DataFrame(out, columns=["id", "window", "at", "slots"])
+
+
+def best_occurrence(hits: list[dict]) -> tuple[int, bool]:
+    """Windows in the fullest consistent occurrence of an item in a document, and whether it changes a value.
+
+    Windows at one distance between their places in both texts belong to one occurrence. Words put in or left out shift
+    the rest of a quote, so an occurrence also takes the windows at other distances, nearest first, that agree with it.
+    """
+    found, filled = defaultdict(set), defaultdict(set)
+    for hit in hits:
+        for shift in (hit["at"] - hit["item_at"], None):  # None: the whole document
+            found[shift].add(hit["window"])
+            filled[shift].update(zip(hit["item_slots"], hit["slots"]))
+    whole, values = found.pop(None), filled.pop(None)
+    if len(dict(values)) == len(values):
+        return len(whole), any(a != b for a, b in values)
+    shifts = sorted(x for x in found if len(dict(filled[x])) == len(filled[x]))
+    reach = max(hit["item_at"] for hit in hits) + WINDOW
+    best = (0, False)
+    for start in shifts:
+        near = shifts[bisect_left(shifts, start - reach):bisect_right(shifts, start + reach)]
+        held, value = set(), {}
+        for shift in sorted(near, key=lambda x: abs(x - start)):
+            if all(value.get(a, b) == b for a, b in filled[shift]):
+                held |= found[shift]
+                value.update(filled[shift])
+        best = max(best, (len(held), any(a != b for a, b in value.items())), key=lambda x: (x[0], not x[1]))
+        if best == (len(whole), False):
+            break
+    return best
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
     """Pairs of documents and benchmark items whose template they hold.
 
     Every text becomes a template in which numbers, names and units are typed placeholders. Windows of
-    :data:`WINDOW` template words are hashed and joined. A match counts only if its slots are consistent:
-    wherever the item repeats a value, the document repeats its own value for it. An item leaks into a
-    document that holds at least ``min_share`` of the item's windows.
+    :data:`WINDOW` template words are hashed and joined. An occurrence of an item counts only if its slots are
+    consistent: wherever the item repeats a value, the document repeats its own value for it. Other occurrences in the
+    same document may have other values. An item leaks into a document if one occurrence holds at least ``min_share`` of
+    the item's windows.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``. Returns (doc_id,
     item_id, share, changed), where ``changed`` says that numbers, names or units differ from the item's. Items without a
     window of enough literal words, and null or shorter texts, match nothing. Rows with equal ids count
     as one text. Either table may be empty.
     """
-    schema = "id long, window long, slots array<string>"
+    schema = "id long, window long, at int, slots array<string>"
     items = stage_table(benchmark.select(F.col("item_id").alias("id"), "text").mapInPandas(windows, schema),
                         "benchmark_windows")
     texts = docs.select(F.col("doc_id").alias("id"), "text")
@@ -112,13 +146,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
         found = items.select("window").distinct().toPandas().window
         wanted = np.sort(found.to_numpy(np.int64).view(np.uint64))
     hits = texts.mapInPandas(lambda batches: windows(batches, wanted), schema)
-    of_item = items.select(F.col("id").alias("item_id"), "window", F.col("slots").alias("item_slots"))
+    of_item = items.select(F.col("id").alias("item_id"), "window", F.col("at").alias("item_at"),
+                           F.col("slots").alias("item_slots"))
     sizes = items.groupBy(F.col("id").alias("item_id")).agg(F.count_distinct("window").alias("n_windows"))
-    filled = hits.join(of_item, "window").groupBy(F.col("id").alias("doc_id"), "item_id").agg(
-        F.count_distinct("window").alias("n"),
-        F.array_distinct(F.flatten(F.collect_set(F.zip_with("item_slots", "slots", lambda a, b: F.struct(
-            a.alias("of_item"), b.alias("of_doc")))))).alias("filled"))
-    consistent = F.size(F.array_distinct(F.transform("filled", lambda s: s.of_item))) == F.size("filled")
-    return filled.join(sizes, "item_id").where(consistent & (F.col("n") >= min_share * F.col("n_windows"))) \
-        .select("doc_id", "item_id", (F.col("n") / F.col("n_windows")).alias("share"),
-                F.exists("filled", lambda s: s.of_item != s.of_doc).alias("changed"))
+    pairs = hits.join(of_item, "window").groupBy(F.col("id").alias("doc_id"), "item_id").agg(
+        F.collect_list(F.struct("window", "at", "item_at", "slots", "item_slots")).alias("hits"))
+    enough = F.size(F.array_distinct("hits.window")) >= min_share * F.col("n_windows")
+
+    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            best = [best_occurrence(hits) for hits in batch.hits]
+            yield batch[["doc_id", "item_id", "n_windows"]].assign(n=[n for n, _ in best], changed=[c for _, c in best])
+
+    return pairs.join(sizes, "item_id").where(enough) \
+        .mapInPandas(judge, "doc_id long, item_id long, n_windows long, n long, changed boolean") \
+        .where(F.col("n") >= min_share * F.col("n_windows")) \
+        .select("doc_id", "item_id", (F.col("n") / F.col("n_windows")).alias("share"), "changed")

@@ -109,6 +109,19 @@ def test_changed_numbers_and_names_still_leak(spark):
     assert decontamination.find_leaks(rows, items.limit(0)).count() == 0
 
 
+def test_quote_beside_a_variant_leaks(spark):
+    ask = "Anna buys 5 apples and then 5 pears at the market before noon, how much does Anna pay?"
+    long = f"{ask} {prose(8, 23)}"
+    mixed = long.replace("5 pears", "8 pears")  # no consistent values
+    words = long.split()
+    edited = " ".join([*words[:20], "really", *words[20:]])  # neither half alone is enough
+    rows = [(1, f"{long} {long.replace('5', '7').replace('Anna', 'Paul')}"), (2, f"{mixed} {prose(1)} {long}"),
+            (3, f"{mixed} {prose(1)} {edited}"), (4, mixed)]
+    got = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                     spark.createDataFrame([(1, long)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.changed) for r in got) == [(1, False), (2, False), (3, False)]
+
+
 def test_similar_texts_equal_brute_force(spark):
     pick, rows = random.Random(3), []
     for i in range(120):
