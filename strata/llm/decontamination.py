@@ -22,6 +22,7 @@ UNITS = frozenset("""mm cm m km in ft yd mi mg g kg t oz lb ml l gal s sec min h
     grams kilograms pounds liters litres gallons degrees percent dollars euros cents usd eur gbp""".split())
 NUMBER = re.compile(r"[^\w]*[+-]?\d[\d.,:/]*(st|nd|rd|th|%|\w{1,2})?[^\w]*")
 EDGES = re.compile(r"^\W+|\W+$")
+AROUND = "\"'`“”„‘’«»()[]{}<>.,;:!?…。！？।۔*_"  # marks around a word that do not change a literal quote
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -48,6 +49,26 @@ class Vocabulary(dict):
         return value
 
 
+class Literals(dict):
+    """Codes of the words seen, as they are but for case and the marks around them."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= Vocabulary.LIMIT:
+            self.clear()
+        self[word] = value = code((word.strip(AROUND) or word).lower())
+        return value
+
+
+def hash_windows(values: np.ndarray, size: int, start: int = 0) -> np.ndarray:
+    """Hash of each run of ``size`` values; another ``start`` gives other hashes."""
+    n = max(0, len(values) - size + 1)
+    hashes = np.full(n, start, np.uint64)
+    for k in range(size):
+        hashes = (hashes ^ values[k:k + n]) * MIX
+        hashes ^= hashes >> np.uint64(29)
+    return hashes
+
+
 def template(words: list[str], known: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each window of a text's template, and which of its words are slots.
 
@@ -62,21 +83,26 @@ def template(words: list[str], known: Vocabulary) -> tuple[np.ndarray, np.ndarra
     slots = names | ((flags & np.uint64(SLOT)) > 0)
     values ^= flags
     values[names] = code("<name>")
-    n = max(0, len(words) - WINDOW + 1)
-    hashes = np.zeros(n, np.uint64)
-    for k in range(WINDOW):
-        hashes = (hashes ^ values[k:k + n]) * MIX
-        hashes ^= hashes >> np.uint64(29)
-    return hashes, slots
+    return hash_windows(values, WINDOW), slots
+
+
+def is_in(wanted: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes are in the ascending list ``wanted``; all if there is no list."""
+    if wanted is None or not len(wanted):
+        return np.full(len(hashes), wanted is None)
+    return wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes
 
 
-def windows(batches: Iterator[pd.DataFrame], wanted: np.ndarray | None = None) -> Iterator[pd.DataFrame]:
-    """(id, window, at, slots) for each window with enough literal words, and in ``wanted`` if given.
+def windows(batches: Iterator[pd.DataFrame], wanted: np.ndarray | None = None,
+            literal: list[int] | None = None) -> Iterator[pd.DataFrame]:
+    """(id, window, at, slots, literal) for each window with enough literal words, and in ``wanted`` if given.
 
     ``at`` is the place of its first word. ``slots`` are the words that the template leaves open, without case and outer
-    punctuation.
+    punctuation. ``literal`` is 0, or the words of a window without placeholders. Such windows are added in each of the
+    sizes ``literal``. Without these, only a text that has no other window gets them, as long as the text or
+    :data:`WINDOW`.
     """
-    known = Vocabulary()
+    known, spelled = Vocabulary(), Literals()
     for batch in batches:
         out = []
         for key, text in zip(batch.id, batch.text):
@@ -84,13 +110,18 @@ def windows(batches: Iterator[pd.DataFrame], wanted: np.ndarray | None = None) -
             hashes, slots = template(words, known)
             filled = np.concatenate([[0], np.cumsum(slots)])
             use = filled[WINDOW:] - filled[:-WINDOW] <= WINDOW - LITERAL if len(hashes) else np.empty(0, bool)
-            if wanted is not None:
-                near = np.minimum(np.searchsorted(wanted, hashes), max(0, len(wanted) - 1))
-                use = use & (wanted[near] == hashes) if len(wanted) else use & False
+            use = use & is_in(wanted, hashes)
             for i in np.flatnonzero(use):
                 out.append((key, int(hashes[i].view(np.int64)), i,
-                            [EDGES.sub("", words[j]).lower() for j in range(i, i + WINDOW) if slots[j]]))
-        yield pd.DataFrame(out, columns=["id", "window", "at", "slots"])
+                            [EDGES.sub("", words[j]).lower() for j in range(i, i + WINDOW) if slots[j]], 0))
+            lengths = literal
+            if lengths is None:
+                lengths = [min(len(words), WINDOW)] if words and not use.any() else []
+            values = np.array([spelled[w] for w in words], np.uint64) if lengths else None
+            for size in lengths:
+                hashes = hash_windows(values, size, size)
+                out += [(key, int(hashes[i].view(np.int64)), i, [], size) for i in np.flatnonzero(is_in(wanted, hashes))]
+        yield pd.DataFrame(out, columns=["id", "window", "at", "slots", "literal"])
 
 
 def best_occurrence(hits: list[dict]) -> tuple[int, bool]:
@@ -130,14 +161,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
     :data:`WINDOW` template words are hashed and joined. An occurrence of an item counts only if its slots are
     consistent: wherever the item repeats a value, the document repeats its own value for it. Other occurrences in the
     same document may have other values. An item leaks into a document if one occurrence holds at least ``min_share`` of
-    the item's windows.
+    the item's windows. Items without a window of enough literal words, such as short questions and sums, are looked for
+    word for word instead, in windows as long as the item or :data:`WINDOW` words.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``. Returns (doc_id,
-    item_id, share, changed), where ``changed`` says that numbers, names or units differ from the item's. Items without a
-    window of enough literal words, and null or shorter texts, match nothing. Rows with equal ids count
-    as one text. Either table may be empty.
+    item_id, share, changed), where ``changed`` says that numbers, names or units differ from the item's. Null and
+    empty texts match nothing. Rows with equal ids count as one text. Either table may be empty.
     """
-    schema = "id long, window long, at int, slots array<string>"
+    schema = "id long, window long, at int, slots array<string>, literal int"
     items = stage_table(benchmark.select(F.col("item_id").alias("id"), "text").mapInPandas(windows, schema),
                         "benchmark_windows")
     texts = docs.select(F.col("doc_id").alias("id"), "text")
@@ -145,7 +176,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
     if items.select("window").distinct().count() <= MAX_WINDOWS:
         found = items.select("window").distinct().toPandas().window
         wanted = np.sort(found.to_numpy(np.int64).view(np.uint64))
-    hits = texts.mapInPandas(lambda batches: windows(batches, wanted), schema)
+    literal = [r.literal for r in items.where("literal > 0").select("literal").distinct().collect()]
+    hits = texts.mapInPandas(lambda batches: windows(batches, wanted, literal), schema)
     of_item = items.select(F.col("id").alias("item_id"), "window", F.col("at").alias("item_at"),
                            F.col("slots").alias("item_slots"))
     sizes = items.groupBy(F.col("id").alias("item_id")).agg(F.count_distinct("window").alias("n_windows"))

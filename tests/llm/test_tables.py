@@ -122,6 +122,16 @@ def test_quote_beside_a_variant_leaks(spark):
     assert sorted((r.doc_id, r.changed) for r in got) == [(1, False), (2, False), (3, False)]
 
 
+def test_items_without_template_windows_leak_word_for_word(spark):
+    items = ["What is the capital of France?", "12 + 30 - 4 = 38 and 7 * 6 = 42", "Anna met Paul, Maria and Tom in Rome, Italy."]
+    rows = [(i, f'{prose(i)} "{x}" {prose(i + 9)}') for i, x in enumerate(items)]
+    rows += [(8, "What is the capital of Spain?"), (9, "12 + 31 - 4 = 39 and 7 * 5 = 35"), (10, None), (11, "")]
+    got = decontamination.find_leaks(
+        spark.createDataFrame(rows, "doc_id long, text string"),
+        spark.createDataFrame([*enumerate(items), (5, ""), (6, None)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.share, r.changed) for r in got) == [(i, i, 1.0, False) for i in range(3)]
+
+
 def test_similar_texts_equal_brute_force(spark):
     pick, rows = random.Random(3), []
     for i in range(120):
