@@ -1,9 +1,6 @@
-"""Delete passages that an earlier document already holds, by aligning documents line by line."""
-
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterator
+"""Delete passages that an earlier document already holds, by joining runs of neighbouring lines."""
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,92 +8,76 @@ from pyspark.sql import functions as F
 from strata.llm.columns import WORD
 from strata.plans.storage import stage_table
 
+BASES = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9)  # odd, so that they have an inverse
+
 
-def patience(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Pairs of places of equal lines in ``a`` and ``b``, ascending in both (patience diff).
+def shortest_runs(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the shortest runs of lines with ``min_words`` words from each line on, and up to each line.
 
-    Lines that occur once in either list anchor the alignment, in the longest run that keeps their order. Equal lines
-    at both ends of the stretches between anchors are matched as well, and stretches are searched in turn.
+    Together those inside a longer run cover all of its lines.
     """
-    pairs, todo = [], [(0, len(a), 0, len(b))]
-    while todo:
-        i, j, k, m = todo.pop()
-        while i < j and k < m and a[i] == b[k]:
-            pairs.append((i, k))
-            i, k = i + 1, k + 1
-        while i < j and k < m and a[j - 1] == b[m - 1]:
-            j, m = j - 1, m - 1
-            pairs.append((j, m))
-        if i == j or k == m:
-            continue
-        in_a, in_b = Counter(a[i:j]), Counter(b[k:m])
-        at = {line: y for y, line in enumerate(b[k:m], k) if in_b[line] == 1}
-        tops, piles, before = [], [], {}  # patience sorting finds the longest ascending run
-        for x in range(i, j):
-            if in_a[a[x]] == 1 and (y := at.get(a[x])) is not None:
-                n = bisect_left(tops, y)
-                tops[n:n + 1], piles[n:n + 1] = [y], [x]
-                before[x] = (y, piles[n - 1] if n else None)
-        x = piles[-1] if piles else None
-        while x is not None:
-            y, earlier = before[x]
-            pairs.append((x, y))
-            todo.append((x + 1, j, y + 1, m))
-            j, m, x = x, y, earlier
-        if piles:
-            todo.append((i, j, k, m))
-    return sorted(pairs)
-
-
-def common_blocks(later: list[int], words: list[int], earlier: list[int], min_words: int) -> list[int]:
-    """Places in ``later`` of aligned blocks, without gaps in either text, that hold ``min_words`` words."""
-    out, block, last = [], [], None
-    for pair in [*patience(later, earlier), None]:
-        if last and pair != (last[0] + 1, last[1] + 1):
-            if sum(words[x] for x in block) >= min_words:
-                out += block
-            block = []
-        if pair:
-            block.append(pair[0])
-        last = pair
-    return out
+    total = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    ends = np.searchsorted(total, total[:-1] + min_words)
+    starts = np.searchsorted(total, total[1:] - min_words, "right") - 1
+    from_each, to_each = np.flatnonzero(ends < len(total)), np.flatnonzero(starts >= 0)
+    runs = np.unique(np.concatenate([
+        np.stack([from_each, ends[from_each]], 1), np.stack([starts[to_each], to_each + 1], 1)]), axis=0)
+    return runs[:, 0], runs[:, 1]
+
+
+def hash_runs(lines: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
+    """Hashes of runs of line hashes, each from two prefix sums, so that long runs cost no more than short ones."""
+    def powers(x: int) -> np.ndarray:
+        return np.cumprod(np.r_[np.uint64(1), np.full(len(lines), x, np.uint64)], dtype=np.uint64)
+
+    total = np.r_[np.uint64(0), np.cumsum(lines * powers(base)[:-1], dtype=np.uint64)]
+    hashes = (total[ends] - total[starts]) * powers(pow(base, -1, 2 ** 64))[starts]
+    return hashes ^ hashes >> np.uint64(32)
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Remove from each document the blocks of lines that an earlier document holds in the same order.
+    """Remove from each document the runs of lines that an earlier document holds.
 
-    Every line names the earliest document (by ``doc_id``) with that line, so a line shared by many documents makes one
-    pair for each of them, not all pairs. The two documents of a pair are aligned by patience diff. Aligned blocks of
-    ``min_words`` words or more are deleted from the later one; the earliest document of a passage always keeps it.
+    A passage is a run of neighbouring lines with ``min_words`` words or more. From each line on and up to each line, the
+    shortest such run is hashed, and each hash names the earliest document (by ``doc_id``) with that run. All runs that an
+    earlier document holds are deleted, wherever and however often they stand in either text; the earliest document of a
+    passage always keeps it. Runs are joined by hash, so a passage shared by many documents makes no pairs of them.
 
     Returns the columns of ``docs`` (``doc_id`` and ``text`` are needed) with ``removed_lines`` (places from 0) and
     ``clean_text``; input columns of these names are replaced. Rows with equal id and text count as one document and get
     the same result. Null and empty texts stay as they are.
     """
+    def find_runs(lines: pd.Series, words: pd.Series) -> pd.DataFrame:
+        out = []
+        for hashes, counts in zip(lines, words):
+            starts, ends = shortest_runs(np.asarray(counts), min_words)
+            values = np.asarray(hashes, np.int64).view(np.uint64)
+            run, check = (hash_runs(values, starts, ends, base).view(np.int64) for base in BASES)
+            out.append((run, check.astype(np.int32), starts.astype(np.int32), ends.astype(np.int32)))
+        return pd.DataFrame(out, columns=["run", "check", "start", "end"])
+
+    def covered(starts: pd.Series, ends: pd.Series) -> pd.Series:
+        """Places in any of the runs."""
+        out = []
+        for a, b in zip(starts, ends):
+            steps = np.bincount(a, minlength=max(b) + 1) - np.bincount(b, minlength=max(b) + 1)
+            out.append(np.flatnonzero(np.cumsum(steps)).astype(np.int32))
+        return pd.Series(out)
+
     key = F.struct("doc_id", F.xxhash64("text").alias("same"))
     lines = F.split("text", "\n")
-    outlined = stage_table(docs.where("text is not null").select(
-        key.alias("id"), F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"),
-        F.transform(lines, lambda x: F.regexp_count(x, F.lit(WORD))).alias("words")).dropDuplicates(["id"]), "lines")
-
-    held = outlined.select("id", F.explode(F.arrays_zip("lines", "words")).alias("line")).where("line.words > 0") \
-        .select("id", F.col("line.lines").alias("line"))
-    first = held.groupBy("line").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
-    pairs = held.join(first, "line").where("first != id").select("id", "first").distinct()
-    both = pairs.join(outlined, "id").join(
-        outlined.select(F.col("id").alias("first"), F.col("lines").alias("earlier")), "first")
-
-    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch.doc_id, "same": batch.same, "places": [
-                common_blocks([*a], [*words], [*b], min_words)
-                for a, words, b in zip(batch.lines, batch.words, batch.earlier)]})
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    removed = both.select("id.doc_id", "id.same", "lines", "words", "earlier") \
-        .mapInPandas(align, f"doc_id {kind}, same long, places array<int>").where(F.size("places") > 0) \
-        .groupBy(F.struct("doc_id", "same").alias("id")) \
-        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("places")))).alias("places"))
+    runs_of = F.pandas_udf(find_runs, "run array<long>, check array<int>, start array<int>, end array<int>")
+    found = docs.where("text is not null").select(key.alias("id"), runs_of(
+        F.transform(lines, lambda x: F.xxhash64(x)),
+        F.transform(lines, lambda x: F.regexp_count(x, F.lit(WORD)))).alias("runs"))
+    runs = stage_table(found.select("id", F.explode(F.arrays_zip(
+        "runs.run", "runs.check", "runs.start", "runs.end")).alias("run")).select("id", "run.*"), "runs")
+
+    first = runs.groupBy("run", "check").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
+    places = F.pandas_udf(covered, "array<int>")
+    removed = runs.join(first, ["run", "check"]).where("first != id").groupBy("id").agg(
+        F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")) \
+        .select("id", places("starts", "ends").alias("places"))
     kept = docs.drop("removed_lines", "clean_text").withColumn("id", key).join(removed, "id", "left")
     return kept.withColumn("removed_lines", F.coalesce("places", F.array().cast("array<int>"))).withColumn(
         "clean_text", F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(

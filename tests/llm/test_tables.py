@@ -164,6 +164,18 @@ def test_later_copy_of_a_passage_goes(spark):
     assert [out[i].clean_text for i in (1, 3, 4, 5)] == [dict(rows)[i] for i in (1, 3, 4, 5)]
 
 
+def test_passages_go_wherever_an_earlier_document_holds_them(spark):
+    lines = [prose(i, 30) for i in range(1, 4)]
+    block = "\n".join(lines)
+    rows = [(1, f"{prose(4)}\n{block}\n{prose(5)}\n{block}\n{prose(6)}"), (2, f"{prose(7)}\n{block}\n{prose(8)}"),
+            # single lines of the next passage stand in earlier documents, the whole passage does not
+            (3, f"{prose(11, 40)}\n{prose(9)}"), (4, f"{prose(12, 40)}\n{prose(10)}"),
+            (5, f"{prose(13)}\n{prose(11, 40)}\n{prose(12, 40)}"), (6, f"{prose(14)}\n{prose(11, 40)}\n{prose(12, 40)}\n")]
+    out = {r.doc_id: r.removed_lines for r in passages.remove_repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == {1: [], 2: [1, 2, 3], 3: [], 4: [], 5: [], 6: [1, 2]}
+
+
 def test_licence_notices(spark):
     rows = [(1, f"{prose(1)}\nLicensed under the Apache License, Version 2.0."), (2, "All rights reserved."),
             (3, "She passed her driving licence test in version 2 of the car."), (4, None), (5, prose(9))]
