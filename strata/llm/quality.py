@@ -14,6 +14,9 @@ BOILERPLATE = (
     "accept cookies", "accept all cookies", "cookie policy", "privacy policy", "terms of use",
     "terms of service", "sign up for", "subscribe to our", "click here", "enable javascript",
     "share on facebook", "share on twitter", "skip to content")
+# Marks that end sentences or parts of them in any script: other punctuation without commas, quotes and signs.
+STOPS = r"""[\p{Po}&&[^,'"@#&%*/\\¡¿§¶·•†‡‰‱′-‸※‧、，＂＃％＆＇＊／＠＼・･،٫٬٪؉؊]]"""
+UNMARKED = r"[\p{IsThai}\p{IsLao}\p{IsTai_Le}\p{IsNew_Tai_Lue}\p{IsTai_Tham}\p{IsTai_Viet}]"  # scripts that may have no stops
 WINDOW = 3  # words in a window that counts as repeated
 PLACE_BITS = 28  # of a packed window: its place; the rest is taken from its hash
 
@@ -49,15 +52,19 @@ def repeated_words(words: Column) -> Column:
 
 
 def failed_rule(line: Column) -> Column:
-    """The first rule that a line fails, or null."""
+    """The first rule that a line fails, or null.
+
+    Boilerplate phrases must make up a quarter of a line, so that an article in one line may mention them.
+    """
     size = F.length(line)
-    furniture = bind(F.lower(line), lambda low: reduce(or_, [low.contains(x) for x in BOILERPLATE]))
+    furniture = bind(F.lower(line), lambda low: reduce(or_, [low.contains(x) for x in BOILERPLATE]) & (
+        (F.length(low) - F.length(F.regexp_replace(low, "|".join(BOILERPLATE), ""))) * 4 >= F.length(low)))
     barred = reduce(or_, [line.contains(x) for x in "|•›»"])
     return (F.when(barred & (F.regexp_count(line, F.lit(r"[|•›»]")) * 24 > size), "navigation")
             .when(F.regexp_count(line, F.lit(SYMBOLS)) * 12 > size, "symbols")
             .when((size > 20) & ~line.rlike(r"\p{Ll}") & line.rlike(r"\p{Lu}"), "shouting")
             .when(furniture, "boilerplate")
-            .when((size > 240) & ~line.rlike(r"[.!?:;。！？…]"), "punctuation"))
+            .when((size > 240) & ~line.rlike(STOPS) & (F.regexp_count(line, F.lit(UNMARKED)) * 2 < size), "punctuation"))
 
 
 def clean_lines(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5,

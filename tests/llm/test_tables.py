@@ -99,6 +99,16 @@ def test_quality_counts_and_verdict(spark):
     assert out[3].rules == ["navigation"] and not out[3].base_failed
 
 
+def test_long_lines_of_clean_text_stay(spark):
+    hindi, urdu, thai = "यह एक लंबा वाक्य है। ", "یہ ایک لمبا جملہ ہے۔ ", "นี่คือประโยคที่ยาว มาก "
+    clean = [f"{prose(1)} She wrote the privacy policy, then asked us to click here. {prose(2)}", hindi * 20, urdu * 20, thai * 20]
+    bad = ["Privacy Policy - Terms of Use", "Click here to sign up for news", "one, two " * 40, "menu ไทย " * 40]
+    rows = [*enumerate(clean), *enumerate(bad, 10)]
+    out = {r.doc_id: r.rules for r in quality.clean_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [out[i] for i in range(4)] == [[]] * 4
+    assert [out[i] for i in range(10, 14)] == [["boilerplate"], ["boilerplate"], ["punctuation"], ["punctuation"]]
+
+
 def test_changed_numbers_and_names_still_leak(spark):
     ask = "Anna buys 5 apples and then 5 pears at the market before noon, how much does Anna pay?"
     items = spark.createDataFrame([(1, ask), (2, None)], "item_id long, text string")
