@@ -17,15 +17,26 @@ def keep_clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
-    first = similarity.similar_texts(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """The document with the least ``doc_id`` of each group of near duplicates; one without an id only if none has one.
+
+    Rows are numbered and stored first, because ids may be missing or stand for several texts.
+    """
+    rows = stage_table(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    classes = similarity.similar_texts(rows.select(F.col("row").alias("doc_id"), "text")) \
+        .select(F.col("doc_id").alias("row"), "class_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "row")
+    first = rows.select("row", order.alias("order")).join(classes, "row").groupBy("class_id") \
+        .agg(F.min("order").alias("order")).select("order.row")
+    return rows.join(first, "row", "left_semi").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that quote no benchmark item."""
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents that quote no benchmark item; they are told apart by text, as ids may be missing or repeated."""
+    same = F.xxhash64("text")
+    leaks = decontamination.find_leaks(docs.select(same.alias("doc_id"), "text"),
+                                       spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return docs.withColumn("same", same).join(leaks.select(F.col("doc_id").alias("same")).distinct(), "same", "left_anti") \
+        .select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
