@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -12,8 +13,9 @@ from xxhash import xxh3_64_intdigest
 from strata.llm.text import split_words
 from strata.plans.storage import stage_table
 
-DEPTH = 3  # shared tokens on a path
+DEPTH = 3  # shared tokens on a path, and on each further part of it that splits a large bucket
 TILE = 2000  # texts that are compared at once; a task gets buckets with about so many rows at a time
+SAMPLE = 500  # texts of a large bucket that show whether it can be split
 ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9))
 
 
@@ -58,8 +60,8 @@ def runs_for(recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(lost))
 
 
-def chosen_paths(tokens: np.ndarray, threshold: float, runs: int) -> np.ndarray:
-    """The paths of sampled tokens that lead to this set, in all runs.
+def chosen_paths(tokens: np.ndarray, threshold: float, runs: int, start: int = 0) -> np.ndarray:
+    """The paths of sampled tokens that lead from ``start`` to this set, in all runs.
 
     A path grows by each token whose hash, together with the path, falls below 1 / (threshold * size). Sets
     that share most tokens make mostly the same choices.
@@ -67,7 +69,7 @@ def chosen_paths(tokens: np.ndarray, threshold: float, runs: int) -> np.ndarray:
     if not len(tokens):
         return np.empty(0, np.int64)
     below = np.uint64(min(2.0 ** 64 - 2 ** 11, 2.0 ** 64 / (threshold * len(tokens))))
-    paths = mix(np.arange(1, runs + 1, dtype=np.uint64))
+    paths = mix(np.arange(1, runs + 1, dtype=np.uint64) ^ np.uint64(start % 2 ** 64))
     for _ in range(DEPTH):
         drawn = np.bitwise_xor.outer(paths, tokens).ravel()
         drawn *= ODD[0]
@@ -160,12 +162,55 @@ def components(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("a node", "b root").union(edges.selectExpr("b node", "b root").distinct())
 
 
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """(path, text, n): the buckets of ``members`` (text, path) with ``n`` > 1 texts, one of those with the same texts."""
+    buckets = members.groupBy("path").agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64("text").cast("decimal(38,0)")).alias("who")).where("n > 1")
+    buckets = stage_table(buckets.groupBy("n", "who").agg(F.min("path").alias("path")).drop("who"), "buckets")
+    return stage_table(members.join(buckets, "path").select("path", "text", "n"), "members")
+
+
+def split_buckets(members: DataFrame, sets: DataFrame, threshold: float, runs: int) -> DataFrame:
+    """``members`` (path, text, n) with buckets of more than :data:`TILE` texts split on further shared tokens.
+
+    In a bucket, all runs are made again, so similar texts meet as surely as before. A sample of its texts tells how many
+    comparisons that leaves. A bucket that would not lose half of them stays whole: its texts are near copies, or share more
+    than about a quarter of their tokens.
+    """
+    def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = [(text, parent, path) for text, parents, tokens in zip(batch.text, batch.parents, batch.tokens)
+                   for parent in parents for path in chosen_paths(tokens.view(np.uint64), threshold, runs, int(parent))]
+            yield pd.DataFrame(out, columns=["text", "parent", "path"])
+
+    def further(texts: DataFrame) -> DataFrame:
+        return texts.groupBy("text").agg(F.collect_list("path").alias("parents")).join(sets, "text") \
+            .mapInPandas(extend, "text long, parent long, path long")
+
+    done = []
+    while not (large := members.where(F.col("n") > TILE)).isEmpty():
+        sample = large.where(F.pmod(F.xxhash64("text", "path"), "n") < SAMPLE)
+        left = further(sample).groupBy("parent", "path").count().groupBy("parent").agg(
+            F.sum(F.expr("count * (count - 1)")).alias("pairs"))
+        split = stage_table(sample.groupBy("path").count().join(left, F.col("path") == F.col("parent"), "left")
+                            .where("2 * coalesce(pairs, 0) < count * (count - 1)").select("path"), "split")
+        done.append(members.join(split, "path", "left_anti"))
+        members = shared_buckets(further(large.join(split, "path", "left_semi")).select("text", "path"))
+    return reduce(DataFrame.union, done, members)
+
+
+def task_groups(members: DataFrame) -> int:
+    """Groups of about :data:`TILE` rows each, after the texts of large buckets are copied to all pairs of tiles."""
+    rows = members.agg(F.sum(F.ceil(F.col("n") / TILE))).first()[0]
+    return max(1, (rows or 0) // TILE)
+
+
 def similar_texts(docs: DataFrame, threshold: float = 0.8, size: int = 5, recall: float = 0.999) -> DataFrame:
     """Class and number of links of every document; texts link at a Jaccard similarity of ``threshold``.
 
     Equal texts are joined first and count as one from then on. Each text follows paths of sampled tokens of its
     set of ``size``-word shingles; texts at the end of one path form a bucket. Buckets with the same texts are
-    compared once, by exact similarity, large ones in tiles. As many runs are made as a pair just at the threshold
+    compared once, by exact similarity; large ones are split on further tokens, or compared in tiles. As many runs are made as a pair just at the threshold
     needs to meet with probability ``recall``; more similar pairs meet more surely.
 
     Returns one row per row of ``docs`` (``doc_id``, ``text``): doc_id, class_id (least doc_id that links lead to),
@@ -193,22 +238,19 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, size: int = 5, recall
     texts = stage_table(signed.groupBy("same").agg(
         F.min("doc_id").alias("text"), F.count("*").alias("copies"), F.first("paths").alias("paths")), "texts")
 
-    members = texts.select("text", F.explode("paths").alias("path"))
-    buckets = members.groupBy("path").agg(
-        F.count("*").alias("n"), F.sum(F.xxhash64("text").cast("decimal(38,0)")).alias("who")).where("n > 1")
-    buckets = stage_table(buckets.groupBy("n", "who").agg(F.min("path").alias("path")).drop("who"), "buckets")
-    members = stage_table(members.join(buckets, "path"), "members")
-    own = members.groupBy("text").agg(F.sort_array(F.collect_list("path")).alias("paths"))
-    wanted = stage_table(own.select(F.col("text").alias("doc_id")), "wanted")
+    members = shared_buckets(texts.select("text", F.explode("paths").alias("path")))
+    wanted = stage_table(members.select(F.col("text").alias("doc_id")).distinct(), "wanted")
     sets = stage_table(filled.join(wanted.hint("merge"), "doc_id", "left_semi")
                        .dropDuplicates(["doc_id"]).mapInPandas(tokens, "text long, tokens array<long>"), "sets")
 
+    members = split_buckets(members, sets, threshold, runs)
+    own = members.groupBy("text").agg(F.sort_array(F.collect_list("path")).alias("paths"))
     tiles = F.ceil(F.col("n") / TILE)
     placed = members.withColumn("tile", F.pmod(F.xxhash64("text"), tiles)).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1))).select(
         "path", "text", "tile", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
     rows = placed.join(own.join(sets, "text").join(texts.select("text", "copies"), "text"), "text")
-    chunks = F.lit(max(1, members.count() // TILE))
+    chunks = F.lit(task_groups(members))
     found = stage_table(rows.groupBy(F.pmod(F.xxhash64("path", "low", "high"), chunks)).applyInPandas(
         lambda group: compare_buckets(group, threshold), "text long, linked_texts long, linked_docs long, root long"), "links")
 

@@ -164,6 +164,20 @@ def test_similar_texts_equal_brute_force(spark):
     assert all(got[i] <= links[i] for i in got)
 
 
+def test_large_buckets_are_split_without_losing_links(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "TILE", 20)
+    common = prose(0, 25)  # in all texts, which are otherwise different but for pairs of near copies
+    rows = [(i, f"{common} {prose(i // 2 + 1, 105)} {i}") for i in range(120)]
+    sets = spark.createDataFrame([(i, similarity.shingles(t, 5, similarity.Codes()).view("int64").tolist()) for i, t in rows],
+                                 "text long, tokens array<long>")
+    members = spark.createDataFrame([(7, i, 120) for i in range(120)], "path long, text long, n long")
+    assert similarity.task_groups(members) == 120 * 6 // 20
+    split = similarity.split_buckets(members, sets, 0.8, similarity.runs_for(0.999))
+    assert split.where("path = 7").isEmpty()
+    out = similarity.similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in out} == {i: (i // 2 * 2, 1) for i in range(120)}
+
+
 def test_later_copy_of_a_passage_goes(spark):
     block = f"{prose(1, 30)}\n{prose(2, 30)}"
     rows = [(1, f"{prose(3)}\n{block}\n{prose(4)}"), (2, f"{prose(5)}\n{block}"), (3, f"{prose(6)}\n{prose(1, 30)}"),
