@@ -40,6 +40,48 @@ Licensed under the 3-Clause BSD License.
 Use of this source code is governed by a BSD-style license.
 This code is distributed under the BSD 2-Clause license.
 BSD 3-Clause License""",
+    "mozilla": """Licensed under the Mozilla Public License 2.0.
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
+Released under the Mozilla Public License, version 2.0.
+If a copy of the MPL was not distributed with this file, you can obtain one at http://mozilla.org/MPL/2.0/.
+Licensed under the MPL 2.0.
+Mozilla Public License Version 2.0""",
+    "isc": """Released under the ISC License.
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.
+Licensed under the ISC license.
+Distributed under the ISC licence, see the LICENSE file.
+This project is available under the terms of the ISC license.
+ISC License""",
+    "eclipse": """Licensed under the Eclipse Public License 2.0.
+This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.
+Released under the Eclipse Public License, version 1.0.
+Distributed under the EPL 2.0.
+Available under the Eclipse Distribution License.
+Eclipse Public License - v 2.0""",
+    "public_domain": """Released into the public domain under the Unlicense.
+This is free and unencumbered software released into the public domain.
+This work is dedicated to the public domain under CC0 1.0 Universal.
+To the extent possible under law, the author has waived all copyright and related rights to this work.
+Licensed under the Unlicense.
+The author has placed this work in the public domain.""",
+    "boost": """Distributed under the Boost Software License, Version 1.0.
+Licensed under the Boost Software License 1.0.
+Boost Software License - Version 1.0 - August 17th, 2003""",
+    "zlib": """Released under the zlib License.
+This software is provided 'as-is', without any express or implied warranty.
+Licensed under the zlib/libpng license.""",
+    "open_font": """Licensed under the SIL Open Font License, Version 1.1.
+This Font Software is licensed under the SIL Open Font License.
+SIL OPEN FONT LICENSE Version 1.1""",
+    "artistic": """Released under the Artistic License 2.0.
+This is free software under the same terms as Perl itself, the Artistic License.
+Licensed under the Artistic License.""",
+    "unknown": """Licensed under the terms of its own license, see the file LICENSE.
+Use of this software is subject to the license agreement of the vendor.
+This work is licensed under a custom license.
+You may copy and distribute this document freely, provided that this notice is preserved.
+This data set is released under an open data licence.
+Permission is granted to reproduce this text for non-commercial purposes.""",
     "reserved": """All rights reserved.
 Copyright 2020 Example Corp. All rights reserved.
 No part of this publication may be reproduced without prior written permission of the publisher.
@@ -70,6 +112,9 @@ Of.
 The following people have written to us: all of them.""",
 }
 
+# A notice that no example confirms must hold one of these, in lower case.
+TERMS = r"licen[cs]|lizenz|copyright|©|public domain|permission|redistribut|rights? reserved"
+
 
 def grams(text: Column) -> Column:
     """Lower-case words and word pairs of a text, each once."""
@@ -117,19 +162,27 @@ def find_licences(docs: DataFrame, examples: dict[str, str] | None = None, min_c
     """Paragraphs (lines) of all documents that are licence notices.
 
     A trained classifier names the family of each paragraph or says that there is none. A named family is confirmed by
-    comparison with its examples: one of them must share ``min_common`` of its words and word pairs with the paragraph.
+    comparison with its examples: one of them must share ``min_common`` of its words and word pairs with the paragraph, and
+    one that no other family has. Other paragraphs that the classifier takes for notices, and that hold one of the
+    :data:`TERMS`, are of the family ``unknown``.
 
-    Returns (doc_id, paragraph, family, probability, common), one row per confirmed notice; ``paragraph`` counts lines from
-    0. Null and empty texts have none. Repeated rows give repeated results.
+    Returns (doc_id, paragraph, family, probability, common), one row per notice; ``paragraph`` counts lines from 0. Null and empty texts have none. Repeated rows give repeated results.
     """
     examples = examples or NOTICES
     spark = docs.sparkSession
     labelled = spark.createDataFrame([(text, family, i) for family, texts in examples.items()
                                       for i, text in enumerate(texts.split("\n"))], "text string, family string, nth int")
     paragraphs = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line")) \
-        .where(F.trim("line") != "").select("doc_id", "paragraph", grams(F.col("line")).alias("grams"))
-    templates = labelled.where("family != 'none'").groupBy("family").agg(F.collect_list(grams(F.col("text"))).alias("templates"))
-    named = notices(labelled, paragraphs).where("family != 'none'").join(F.broadcast(templates), "family")
-    common = F.array_max(F.transform("templates", lambda t: F.size(F.array_intersect(t, F.col("grams"))) / F.size(t)))
-    return named.withColumn("common", common).where(F.col("common") >= min_common) \
-        .select("doc_id", "paragraph", "family", "probability", "common")
+        .where(F.trim("line") != "").select("doc_id", "paragraph", grams(F.col("line")).alias("grams"),
+                                            F.lower("line").rlike(TERMS).alias("has_term"))
+    known = labelled.where("family not in ('none', 'unknown')").select("family", grams(F.col("text")).alias("grams")).collect()
+    held = {family: {x for r in known if r.family == family for x in r.grams} for family in {r.family for r in known}}
+    rows = [(family, [(r.grams, [x for x in r.grams if not any(x in held[f] for f in held if f != family)])
+                      for r in known if r.family == family]) for family in held]
+    templates = spark.createDataFrame(rows, "family string, templates array<struct<grams:array<string>, own:array<string>>>")
+    named = notices(labelled, paragraphs).where("family != 'none'").join(F.broadcast(templates), "family", "left")
+    common = F.coalesce(F.array_max(F.transform("templates", lambda t: F.when(
+        F.arrays_overlap(t.own, "grams"), F.size(F.array_intersect(t.grams, F.col("grams"))) / F.size(t.grams)))), F.lit(0.0))
+    return named.withColumn("common", common).where((F.col("common") >= min_common) | F.col("has_term")).select(
+        "doc_id", "paragraph", F.when(F.col("common") >= min_common, F.col("family")).otherwise("unknown").alias("family"),
+        "probability", "common")

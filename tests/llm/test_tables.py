@@ -207,6 +207,26 @@ def test_licence_notices(spark):
     assert sorted((r.doc_id, r.paragraph, r.family) for r in got) == [(1, 1, "apache"), (2, 0, "reserved")]
 
 
+def test_notices_unlike_the_examples_are_found(spark):
+    notices = {"Use of this file is governed by the Mozilla Public License.": "mozilla",
+               "This library is distributed under the European Union Public Licence 1.2.": "unknown",
+               "The code in this repository is covered by the Eclipse Public License v2.0.": "eclipse",
+               "You can use this module under the WTFPL.": "unknown",
+               "Made available under the Open Database License: http://opendatacommons.org/licenses/odbl/1.0/.": "unknown",
+               "This package is licensed under the Python Software Foundation License.": "unknown",
+               "Source code licensed under the CDDL 1.1.": "unknown",
+               "Permission is granted to anyone to use this software for any purpose, including commercial applications.": "zlib",
+               "The documentation is licensed under the GNU Free Documentation License.": "unknown",
+               "Copyright (c) 2019 Jane Roe. Licensed under the Microsoft Public License.": "unknown",
+               "This software is licensed under the ISC License (see LICENSE.md).": "isc",
+               "The author disclaims copyright to this source code.": "unknown"}
+    other = ["He got a licence to sell fish at the market in 1999.", "Wir fahren mit dem Zug und mit dem Bus."]
+    rows = [*enumerate([*notices, *other])]
+    got = {r.doc_id: r.family for r in licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(got) >= 0.9 * len(notices) and max(got) < len(notices), got
+    assert all(got[i] in (family, "unknown") for i, family in enumerate(notices.values()) if i in got), got
+
+
 def test_searches_return_every_row(docs):
     for find in (secrets.find_secrets, find_personal_data):
         assert find(docs).count() == docs.count() and find(docs.limit(0)).count() == 0
