@@ -8,8 +8,10 @@ from strata.llm import (
     licences,
     mixing,
     passages,
+    phrases,
     pii,
     quality,
+    repeats,
     secrets,
     sharding,
     similarity,
@@ -76,3 +78,14 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in all documents."""
     return licences.find_licences(documents(spark, data_dir))
+
+
+def find_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together most strongly."""
+    return phrases.find_collocations(documents(spark, data_dir))
+
+
+def remove_repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that each document loses to earlier ones, and the checksum of those that it keeps."""
+    return repeats.remove_repeated_windows(documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("clean_text", 256).alias("kept_sha256"))
