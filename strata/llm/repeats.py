@@ -98,8 +98,11 @@ def candidate_runs(docs: DataFrame, length: int, bits: int) -> DataFrame:
 def repeated_places(docs: DataFrame, length: int, bits: int) -> DataFrame:
     """Per document (``doc_id`` and ``same``, the hash of its text) the first and last starts of repeated windows."""
     runs = stage_table(candidate_runs(docs, length, bits), "window_runs")
-    distinct = runs.groupBy("anchor", "run").agg(F.min("doc_id").alias("first"), F.any_value("windows").alias("windows"))
-    windows = distinct.select("anchor", "run", "first", F.posexplode("windows").alias("at", "window"))
+    first = F.min("doc_id").alias("first")
+    distinct = runs.groupBy("anchor", "run").agg(first)
+    mixed = runs.groupBy("anchor").agg((F.min("run") != F.max("run")).alias("mixed")).where("mixed")  # others share no window
+    windows = runs.join(mixed, "anchor", "left_semi").groupBy("anchor", "run").agg(first, F.any_value("windows").alias("windows")) \
+        .select("anchor", "run", "first", F.posexplode("windows").alias("at", "window"))
     shared = windows.groupBy("anchor", "window").agg(F.min("first").alias("earliest"), F.count("*").alias("n")) \
         .where("n > 1").drop("n")
     parts = windows.join(shared, ["anchor", "window"]).where(later(F.col("first"), F.col("earliest"))) \
@@ -109,7 +112,7 @@ def repeated_places(docs: DataFrame, length: int, bits: int) -> DataFrame:
     places = F.when(whole, F.array(F.struct(F.col("start").alias("a"), (F.col("start") + F.col("n") - 1).alias("b")))) \
         .otherwise(F.transform("early", lambda at: F.struct((F.col("start") + at).alias("a"), (F.col("start") + at).alias("b"))))
     return runs.select("doc_id", "same", "anchor", "run", "start", F.size("windows").alias("n")) \
-        .join(distinct.select("anchor", "run", "first"), ["anchor", "run"]).join(parts, ["anchor", "run"], "left") \
+        .join(distinct, ["anchor", "run"]).join(parts, ["anchor", "run"], "left") \
         .where(whole | F.col("early").isNotNull()) \
         .groupBy("doc_id", "same").agg(F.flatten(F.collect_list(places)).alias("places"))
 
