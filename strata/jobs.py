@@ -6,7 +6,7 @@ DataFrame. Queries on the gold layer share one materialised warehouse per folder
 from pyspark.sql import DataFrame, SparkSession
 
 from strata import DEFAULT_AS_OF
-from strata.plans import analytics, explore, loads, quality, reports, versions
+from strata.plans import analytics, behaviour, deliveries, explore, loads, quality, reports, versions
 from strata.plans.storage import new_run_id
 from strata.plans.warehouse import warehouse
 from strata.sources import extracts
@@ -66,7 +66,8 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_customers(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One row per customer: age group, segment, recency, totals and averages; stored as a gold table."""
     w = warehouse(spark, data_dir, as_of)
-    return loads.store_report(reports.report_customers(w.fact_sales, w.dim_customers, as_of), "report_customers")
+    return loads.store_report(reports.report_customers(w.fact_sales, w.dim_customers, as_of), "report_customers",
+                              loads.origin_of(data_dir, as_of))
 
 
 def age_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,8 @@ def age_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_product(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One row per product: segment, recency, totals and average revenues; stored as a gold table."""
     w = warehouse(spark, data_dir, as_of)
-    return loads.store_report(reports.report_product(w.fact_sales, w.dim_products, as_of), "report_product")
+    return loads.store_report(reports.report_product(w.fact_sales, w.dim_products, as_of), "report_product",
+                              loads.origin_of(data_dir, as_of))
 
 
 # ---------------------------------------------------------------- exploration
@@ -276,6 +278,22 @@ def customer_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.customer_segment_counts(customer_spending_segments(spark, data_dir))
 
 
+def gross_profit_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly sales, cost and gross profit per product, costed with the product version in force."""
+    w = warehouse(spark, data_dir)
+    return behaviour.gross_profit_by_product(w.silver["crm_sales_details"], w.silver_products)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that share orders, how often, and their lift over chance."""
+    return behaviour.products_bought_together(warehouse(spark, data_dir).raw["crm_sales_details"])
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who order again, by month of first order and months since."""
+    return behaviour.customer_cohort_retention(warehouse(spark, data_dir).fact_sales)
+
+
 # ---------------------------------------------------------------- data quality
 
 def dq_duplicate_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -457,6 +475,18 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
     return loads.warehouse_refresh(spark, data_dir, as_of)
 
 
+def landing_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Landed extracts -> bronze -> silver -> gold -> reports, each from the stored layer below; row count per table."""
+    return loads.landing_refresh(spark, data_dir, as_of)
+
+
+def append_delivery(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Load the warehouse of a folder, then bring its landed extracts in as a later delivery; gold row counts before
+    and after. A standing warehouse takes further deliveries with :func:`strata.plans.deliveries.apply_delivery`."""
+    loads.load_gold(spark, data_dir, as_of)
+    return deliveries.apply_delivery(spark, data_dir, read_raw(spark, data_dir, "extract_lines"), as_of)
+
+
 def init_warehouse(spark: SparkSession, data_dir: str, confirm: bool = False) -> DataFrame:
     """Create the warehouse namespaces (dropping them first only when confirmed)."""
     return loads.init_warehouse(spark, confirm)
@@ -492,4 +522,4 @@ def sales_stream_ingest(spark: SparkSession, data_dir: str, root: str | None = N
     """Stream the raw order lines into the silver order-line folder (resumable, exactly-once)."""
     # A glob, so the source may be one Parquet file or a folder of them.
     source = f"{data_dir.rstrip('/')}/crm_sales_details.parquet*"
-    return ingest_sales(spark, source, loads.warehouse_root(spark, root))
+    return ingest_sales(spark, source, loads.warehouse_root(spark, root), loads.origin_of(data_dir))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from strata import DEFAULT_AS_OF
 from strata.plans import reports, silver
-from strata.plans.storage import materialize, new_run_id
+from strata.plans.storage import lookup_join, materialize, new_run_id, stage_table
 from strata.plans.warehouse import Warehouse
 from strata.sources import extracts
 from strata.sources.raw import read_all_raw, read_raw
@@ -30,6 +30,10 @@ META = "meta"
 ORIGIN = "strata.origin"  # table property: where the rows came from
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 REPORT_TABLES = ("report_customers", "report_product")
+SILVER_NAMES = [f"silver.{t}" for t in RAW_TABLES]
+# What later deliveries brought, and every surrogate key ever given; void once keys are given anew.
+DELIVERED, CUSTOMER_KEYS, PRODUCT_KEYS = "bronze.delivered_lines", f"{META}.customer_keys", f"{META}.product_keys"
+GOLD_NAMES = [f"gold.{t}" for t in (*GOLD_TABLES, *REPORT_TABLES)]
 
 
 def warehouse_root(spark: SparkSession, root: str | None = None) -> str:
@@ -61,9 +65,9 @@ def _ddl(df: DataFrame, partition_by: str | None) -> str:
 
 
 def replace_table(df: DataFrame, name: str, root: str, run_id: str,
-                  partition_by: str | None = None) -> int:
-    """Write ``df`` to a new folder, then point table ``name`` at it; returns the rows written
-    (observed during the write itself, no second pass)."""
+                  partition_by: str | None = None, origin: str = "") -> int:
+    """Write ``df`` to a new folder, then point table ``name`` at it and note the ``origin`` of its rows there;
+    returns the rows written (observed during the write itself, no second pass)."""
     spark = df.sparkSession
     ns, table = name.split(".")
     path = f"{root}/{ns}/{table}/run={run_id}"
@@ -78,7 +82,8 @@ def replace_table(df: DataFrame, name: str, root: str, run_id: str,
     writer.parquet(path)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     parts = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
-    spark.sql(f"CREATE TABLE {name} ({_ddl(df, partition_by)}) USING parquet{parts} LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE {name} ({_ddl(df, partition_by)}) USING parquet{parts} LOCATION '{path}' "
+              f"TBLPROPERTIES ('{ORIGIN}' = '{origin}')")
     if partition_by:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return int(seen.get["rows"])
@@ -172,6 +177,17 @@ def _in_parallel(tasks: dict, fn) -> dict:
         return {name: f.result() for name, f in futures.items()}
 
 
+def newest_rows(rows: DataFrame, table: str) -> DataFrame:
+    """Raw rows of ``table`` out of rows with their ``file_name``: later files replace the rows that earlier ones
+    (by code points) hold of the same ERP id, as silver cleanses it. CRM rows and rows without an id all stay."""
+    if not table.startswith("erp_"):
+        return rows.drop("file_name")
+    keyed = silver.with_clean_id(rows, table)
+    last = keyed.groupBy(F.col("clean_id").alias("last_id")).agg(F.max("file_name").alias("last_file"))
+    newest = F.col("clean_id").isNull() | (F.col("file_name") == F.col("last_file"))
+    return lookup_join(keyed, last, "clean_id", "last_id").where(newest).select(*RAW[table].fieldNames())
+
+
 def raw_or_bronze(spark: SparkSession, data_dir: str | None) -> dict[str, DataFrame]:
     """The raw tables of a folder, or without one the stored bronze tables."""
     if data_dir:
@@ -179,21 +195,17 @@ def raw_or_bronze(spark: SparkSession, data_dir: str | None) -> dict[str, DataFr
     return {t: conform(spark.table(f"bronze.{t}"), RAW[t]) for t in RAW_TABLES}
 
 
-def write_silver(spark: SparkSession, data_dir: str | None, as_of, root: str, run_id: str,
-                 audit: Audit) -> list[tuple[str, int, int]]:
-    """Write the six silver tables, which note where their rows came from; returns (table, rows read,
-    rows written)."""
-    load_time = datetime.now()
-
+def write_silver(spark: SparkSession, raw: dict[str, DataFrame], as_of, root: str, run_id: str,
+                 audit: Audit, origin: str) -> list[tuple[str, int, int]]:
+    """Write the six silver tables, which note the ``origin`` of their rows; returns (table, rows read, rows
+    written)."""
     def write(table, frame):
         with audit.step("silver", table) as rec:
-            rec["rows"] = replace_table(conform(frame, SILVER[table]), f"silver.{table}", root, run_id)
-            spark.sql(f"ALTER TABLE silver.{table} SET TBLPROPERTIES ('{ORIGIN}' = '{_origin(data_dir, as_of)}')")
+            rec["rows"] = replace_table(conform(frame, SILVER[table]), f"silver.{table}", root, run_id, origin=origin)
         return table, raw[table].count(), rec["rows"]
 
     with audit.step("silver", "(layer)"):
-        raw = raw_or_bronze(spark, data_dir)
-        frames = silver.build_silver(raw, as_of, load_time)
+        frames = silver.build_silver(raw, as_of, datetime.now())
         written = _in_parallel({t: frames[t] for t in RAW_TABLES}, write)
     return [written[t] for t in RAW_TABLES]
 
@@ -204,49 +216,48 @@ def load_silver(spark: SparkSession, data_dir: str | None, as_of=DEFAULT_AS_OF,
     root, run_id = warehouse_root(spark, root), new_run_id()
     create_namespaces(spark)
     audit = Audit(spark, root, run_id)
-    counts = write_silver(spark, data_dir, as_of, root, run_id, audit)
+    counts = write_silver(spark, raw_or_bronze(spark, data_dir), as_of, root, run_id, audit, origin_of(data_dir, as_of))
     audit.flush()
     return spark.createDataFrame(counts, "table_name string, rows_read bigint, rows_written bigint")
 
 
-def _stored_silver(spark: SparkSession) -> dict[str, DataFrame]:
+def stored_silver(spark: SparkSession) -> dict[str, DataFrame]:
     return {t: conform(spark.table(f"silver.{t}"), SILVER[t]) for t in RAW_TABLES}
 
 
-def _origin(data_dir: str | None, as_of) -> str:
+def origin_of(data_dir: str | None, as_of=DEFAULT_AS_OF) -> str:
+    """The note that tables of one load share: they belong together only if it is equal."""
     return f"{(data_dir or 'bronze').rstrip('/')} as of {as_of}".replace("'", "")
 
 
-def _silver_present(spark: SparkSession, data_dir: str | None, as_of) -> bool:
-    """Whether all silver tables are stored and hold the rows of ``data_dir``."""
-    def origin(table: str) -> str:
-        return spark.sql(f"SHOW TBLPROPERTIES silver.{table} ('{ORIGIN}')").first().value
-
-    return all(spark.catalog.tableExists(f"silver.{t}") and origin(t) == _origin(data_dir, as_of)
-               for t in RAW_TABLES)
+def stored_from(spark: SparkSession, tables: list[str], origin: str) -> bool:
+    """Whether all ``tables`` are stored and hold rows of ``origin``."""
+    return all(spark.catalog.tableExists(t) and
+               spark.sql(f"SHOW TBLPROPERTIES {t} ('{ORIGIN}')").first().value == origin for t in tables)
 
 
 # ---------------------------------------------------------------- gold
 
-def write_gold(spark: SparkSession, w: Warehouse, root: str, run_id: str, audit: Audit,
+def write_gold(spark: SparkSession, w: Warehouse, root: str, run_id: str, audit: Audit, origin: str,
                with_reports: bool = False) -> list[tuple[str, int]]:
-    """Materialise the star schema (and optionally the reports). Keys are assigned once here and
-    stored; the fact is partitioned by order year so time-bounded queries prune files."""
+    """Materialise the star schema (and optionally the reports) of ``w``, whose keys are stored here for good.
+
+    The fact is written once, partitioned by order year so that time-bounded queries prune files. Its rows are
+    balanced first: a year becomes few large files, and a large year does not fall to one task."""
 
     def write(table, df):
-        part = None
+        df, part = conform(df, GOLD[table]), None
         if table == "fact_sales":
-            df, part = df.withColumn("order_year", F.year("order_date")), "order_year"
+            df, part = df.withColumn("order_year", F.year("order_date")).hint("rebalance", "order_year"), "order_year"
         with audit.step("gold", table) as rec:
-            rec["rows"] = replace_table(conform(df, GOLD[table]) if part is None else df,
-                                        f"gold.{table}", root, run_id, part)
+            rec["rows"] = replace_table(df, f"gold.{table}", root, run_id, part, origin)
         return rec["rows"]
 
     counts = {}
     with audit.step("gold", "(layer)"):
         dims = _in_parallel({"dim_customers": None, "dim_products": None}, lambda t, _: getattr(w, t))
         counts.update(_in_parallel(dims, write))
-        counts["fact_sales"] = write("fact_sales", conform(w.fact_sales, GOLD["fact_sales"]))
+        counts["fact_sales"] = write("fact_sales", w.keyed_sales)
         if with_reports:
             fact = spark.table("gold.fact_sales").drop("order_year")
             built = {"report_customers": reports.report_customers(fact, spark.table("gold.dim_customers"), w.as_of),
@@ -256,20 +267,36 @@ def write_gold(spark: SparkSession, w: Warehouse, root: str, run_id: str, audit:
     return [(t, counts[t]) for t in order]
 
 
+def forget_deliveries(spark: SparkSession) -> None:
+    """Forget applied deliveries and their keys, as a full load is about to give new keys. Their files stay."""
+    for table in (DELIVERED, CUSTOMER_KEYS, PRODUCT_KEYS):
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def load_gold(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
     """Build and store dim_customers, dim_products and fact_sales from the stored silver tables
     (loading silver first when it is missing or holds another folder's rows); returns the row count of each."""
     root, run_id = warehouse_root(spark, root), new_run_id()
     create_namespaces(spark)
-    audit = Audit(spark, root, run_id)
-    if not _silver_present(spark, data_dir, as_of):
-        write_silver(spark, data_dir, as_of, root, run_id, audit)
-    w = Warehouse.from_silver(spark, _stored_silver(spark), as_of)
-    counts = write_gold(spark, w, root, run_id, audit)
+    audit, origin = Audit(spark, root, run_id), origin_of(data_dir, as_of)
+    if not stored_from(spark, SILVER_NAMES, origin):
+        write_silver(spark, read_all_raw(spark, data_dir), as_of, root, run_id, audit, origin)
+    forget_deliveries(spark)
+    counts = write_gold(spark, Warehouse.from_silver(spark, stored_silver(spark), as_of), root, run_id, audit, origin)
     audit.flush()
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def refresh_from(spark: SparkSession, data_dir: str | None, as_of, root: str, run_id: str, audit: Audit) -> list[tuple]:
+    """Silver, gold and reports, strictly in order, from a folder or the stored bronze tables; (layer, table, rows)."""
+    origin = origin_of(data_dir, as_of)
+    silver_counts = write_silver(spark, raw_or_bronze(spark, data_dir), as_of, root, run_id, audit, origin)
+    forget_deliveries(spark)
+    w = Warehouse.from_silver(spark, stored_silver(spark), as_of)
+    gold_counts = write_gold(spark, w, root, run_id, audit, origin, with_reports=True)
+    return [("silver", t, n) for t, _, n in silver_counts] + [("gold", t, n) for t, n in gold_counts]
+
+
 def warehouse_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                       root: str | None = None) -> DataFrame:
     """Full refresh raw -> silver -> gold -> reports, layers strictly in order; returns the row
@@ -278,20 +305,43 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     create_namespaces(spark)
     audit = Audit(spark, root, run_id)
     try:
-        silver_counts = write_silver(spark, data_dir, as_of, root, run_id, audit)
-        w = Warehouse.from_silver(spark, _stored_silver(spark), as_of)
-        gold_counts = write_gold(spark, w, root, run_id, audit, with_reports=True)
+        rows = refresh_from(spark, data_dir, as_of, root, run_id, audit)
     finally:
         audit.flush()
-    rows = [("silver", t, n) for t, _, n in silver_counts] + [("gold", t, n) for t, n in gold_counts]
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 
 
-def store_report(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+def landing_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Carry landed extracts all the way: bronze from their lines, and every later layer from the stored layer below.
+
+    If several files hold rows of one ERP id, only those of the last file are stored. Returns the row count of every
+    table written. A failure is audited and stops the later layers; a second run gives the same tables."""
+    root, run_id = warehouse_root(spark, root), new_run_id()
+    create_namespaces(spark)
+    audit = Audit(spark, root, run_id)
+    try:
+        with audit.step("bronze", "(layer)"):
+            parsed = stage_table(extracts.data_lines(read_raw(spark, data_dir, "extract_lines")), "parsed_lines")
+            rows = {t: newest_rows(extracts.typed_rows(parsed, t, ("file_name",)), t) for t in RAW_TABLES}
+
+            def write(table, df):
+                with audit.step("bronze", table) as rec:
+                    rec["rows"] = replace_table(df, f"bronze.{table}", root, run_id)
+                return rec["rows"]
+
+            counts = _in_parallel({**rows, "quarantine": extracts.rejected_lines(parsed)}, write)
+        later = refresh_from(spark, None, as_of, root, run_id, audit)
+    finally:
+        audit.flush()
+    return spark.createDataFrame([("bronze", t, counts[t]) for t in RAW_TABLES] + later,
+                                 "layer string, table_name string, row_count bigint")
+
+
+def store_report(df: DataFrame, name: str, origin: str, root: str | None = None) -> DataFrame:
     """Store a report as the gold table ``name`` and return the table."""
     spark = df.sparkSession
     create_namespaces(spark)
-    replace_table(conform(df, GOLD[name]), f"gold.{name}", warehouse_root(spark, root), new_run_id())
+    replace_table(conform(df, GOLD[name]), f"gold.{name}", warehouse_root(spark, root), new_run_id(), origin=origin)
     return spark.table(f"gold.{name}")
 
 
@@ -337,10 +387,8 @@ _LOADED: dict[str, str] = {}  # by session: the folder loaded last
 def ensure_loaded(spark: SparkSession, data_dir: str, root: str | None = None) -> None:
     """Run the bronze load and the full refresh unless the stored tables already hold this folder's rows."""
     session = spark.sparkContext.applicationId
-    tables = [f"bronze.{t}" for t in RAW_TABLES] + [f"silver.{t}" for t in RAW_TABLES] + \
-        [f"gold.{t}" for t in (*GOLD_TABLES, *REPORT_TABLES)]
-    if _LOADED.get(session) == data_dir and all(spark.catalog.tableExists(t) for t in tables) \
-            and _silver_present(spark, data_dir, DEFAULT_AS_OF):
+    if _LOADED.get(session) == data_dir and all(spark.catalog.tableExists(f"bronze.{t}") for t in RAW_TABLES) \
+            and stored_from(spark, SILVER_NAMES + GOLD_NAMES, origin_of(data_dir)):
         return
     load_bronze(spark, data_dir, root).collect()
     warehouse_refresh(spark, data_dir, root=root).collect()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata import DEFAULT_AS_OF
 from strata.operators import cleanse
-from strata.sources.schemas import SILVER, conform
+from strata.sources.schemas import RAW, SILVER, conform
 
 # Code -> label maps of the coded columns (codes are matched trimmed and upper-cased).
 MARITAL_STATUS = {"M": "Married", "S": "Single"}
@@ -66,6 +66,14 @@ def clean_locations(raw: DataFrame, load_time=None) -> DataFrame:
     return conform(_stamp(df, load_time), SILVER["erp_loc_a101"])
 
 
+def with_clean_id(raw: DataFrame, table: str) -> DataFrame:
+    """Rows of an ERP table with ``clean_id``, their id (the first column) as the silver table holds it."""
+    df = raw.withColumn("clean_id", F.col(RAW[table].fieldNames()[0]))
+    if table == "erp_cust_az12":
+        return cleanse.strip_prefix(df, "clean_id", "NAS")
+    return cleanse.remove_chars(df, "clean_id", "-") if table == "erp_loc_a101" else df
+
+
 def country_label(col: str):
     """Cleansed country: known codes expanded, blank or NULL -> 'n/a', other text trimmed."""
     v = F.trim(F.col(col))

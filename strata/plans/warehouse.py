@@ -54,10 +54,14 @@ class Warehouse:
     def dim_products(self) -> DataFrame:
         return gold.dim_products(self.silver_products, self.silver["erp_px_cat_g1v2"])
 
+    @property
+    def keyed_sales(self) -> DataFrame:
+        """The rows of the fact, computed wherever they are read."""
+        return gold.fact_sales(self.silver["crm_sales_details"], self.dim_products, self.dim_customers)
+
     @cached_property
     def fact_sales(self) -> DataFrame:
-        fact = gold.fact_sales(self.silver["crm_sales_details"], self.dim_products, self.dim_customers)
-        return stage_table(fact.withColumn("order_year", F.year("order_date")), "fact_sales",
+        return stage_table(self.keyed_sales.withColumn("order_year", F.year("order_date")), "fact_sales",
                            partition_by="order_year").drop("order_year")
 
     @cached_property

@@ -11,6 +11,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.plans.loads import ORIGIN
 from strata.plans.silver import clean_sales
 from strata.sources.schemas import RAW, SILVER
 
@@ -38,9 +39,10 @@ def start_sales_stream(spark: SparkSession, source: str, sink: str, checkpoint:
     return writer.start()
 
 
-def ingest_sales(spark: SparkSession, source: str, root: str) -> DataFrame:
+def ingest_sales(spark: SparkSession, source: str, root: str, origin: str = "") -> DataFrame:
     """Run the stream over everything that has arrived, and return the table ``silver.crm_sales_details``,
-    which then holds every row of the source once."""
+    which then holds every row of the source once. The table notes the ``origin`` of its rows, so that a gold load
+    of the same origin uses them."""
     sink, checkpoint = stream_folders(source, root)
     query = start_sales_stream(spark, source, sink, checkpoint)
     query.awaitTermination()
@@ -49,5 +51,6 @@ def ingest_sales(spark: SparkSession, source: str, root: str) -> DataFrame:
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SILVER["crm_sales_details"])
     spark.sql("CREATE DATABASE IF NOT EXISTS silver")
     spark.sql("DROP TABLE IF EXISTS silver.crm_sales_details")
-    spark.sql(f"CREATE TABLE silver.crm_sales_details ({columns}) USING parquet LOCATION '{sink}'")
+    spark.sql(f"CREATE TABLE silver.crm_sales_details ({columns}) USING parquet LOCATION '{sink}' "
+              f"TBLPROPERTIES ('{ORIGIN}' = '{origin}')")
     return spark.table("silver.crm_sales_details")
