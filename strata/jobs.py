@@ -4,14 +4,15 @@ DataFrame. Queries on the gold layer share one materialised warehouse per folder
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata import DEFAULT_AS_OF
 from strata.plans import analytics, behaviour, deliveries, explore, loads, quality, reports, versions
-from strata.plans.storage import new_run_id
+from strata.plans.storage import lookup_join, new_run_id
 from strata.plans.warehouse import warehouse
 from strata.sources import extracts
 from strata.sources.raw import read_raw
-from strata.streaming.sales_stream import ingest_sales
+from strata.streaming.sales_stream import add_sales_to_gold, ingest_sales
 
 
 # ---------------------------------------------------------------- silver and gold tables
@@ -294,6 +295,12 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.customer_cohort_retention(warehouse(spark, data_dir).fact_sales)
 
 
+def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why sales in the fact differ from sales as delivered, per order year and cause."""
+    w = warehouse(spark, data_dir)
+    return behaviour.sales_reconciliation(w.raw["crm_sales_details"], w.fact_sales)
+
+
 # ---------------------------------------------------------------- data quality
 
 def dq_duplicate_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -523,3 +530,16 @@ def sales_stream_ingest(spark: SparkSession, data_dir: str, root: str | None = N
     # A glob, so the source may be one Parquet file or a folder of them.
     source = f"{data_dir.rstrip('/')}/crm_sales_details.parquet*"
     return ingest_sales(spark, source, loads.warehouse_root(spark, root), loads.origin_of(data_dir))
+
+
+def sales_stream_to_gold(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the raw order lines through silver into the stored fact; its rows with the natural keys they point to."""
+    root = loads.warehouse_root(spark, root)
+    loads.load_dimensions(spark, data_dir, root=root)
+    source = f"{data_dir.rstrip('/')}/crm_sales_details.parquet*"
+    fact = add_sales_to_gold(spark, source, root, loads.origin_of(data_dir))
+    products = spark.table("gold.dim_products").select(F.col("product_key").alias("known_product"), "product_number")
+    customers = spark.table("gold.dim_customers").select(F.col("customer_key").alias("known_customer"), "customer_id")
+    named = lookup_join(lookup_join(fact, products, "product_key", "known_product"), customers, "customer_key", "known_customer")
+    return named.select("order_number", "product_number", "customer_id", "order_date", "ship_date", "due_date",
+                        "sales_amount", "quantity", "price")

@@ -7,7 +7,7 @@ so checks scale with the data and never collect rows to the driver.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.plans.storage import join_on_key
@@ -67,23 +67,38 @@ def invalid_int_dates(df: DataFrame, id_cols: Sequence[str], date_cols: Sequence
     """One row per (row, date column) whose integer date is <= 0, not 8 digits or out of bounds."""
     melted = df.select(*id_cols, F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in date_cols])))
-    v = F.col("value")
-    bad = (v <= 0) | (F.length(v.cast("string")) != 8) | (v < low) | (v > high)
-    return melted.where(v.isNotNull() & bad)
+    return melted.where(invalid_int_date("value", low, high))
 
 
-def out_of_order(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Rows where any (earlier, later) pair is reversed; comparisons with NULL are not violations."""
-    cond = reduce(lambda a, b: a | b, [F.coalesce(F.col(a) > F.col(b), F.lit(False)) for a, b in pairs])
-    return df.where(cond)
+def invalid_int_date(col: str, low: int, high: int) -> Column:
+    v = F.col(col)
+    return v.isNotNull() & ((v <= 0) | (F.length(v.cast("string")) != 8) | (v < low) | (v > high))
 
 
-def unbalanced_measures(df: DataFrame, total: str, qty: str, price: str) -> DataFrame:
-    """Rows where a measure is missing or non-positive, or total != quantity * price."""
+def out_of_order(pairs: Sequence[tuple[str, str]]) -> Column:
+    """True where any (earlier, later) pair is reversed; comparisons with NULL are not violations."""
+    return reduce(lambda a, b: a | b, [F.coalesce(F.col(a) > F.col(b), F.lit(False)) for a, b in pairs])
+
+
+def unbalanced_measures(total: str, qty: str, price: str) -> Column:
+    """True where a measure is missing or non-positive, or total != quantity * price."""
     s, q, p = F.col(total), F.col(qty), F.col(price)
-    cond = (s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0)
+    return (s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0)
             | (s != q.cast("bigint") * p.cast("bigint")))
-    return df.where(cond)
+
+
+def mark_known(df: DataFrame, col: str, ref: DataFrame, ref_col: str, name: str) -> DataFrame:
+    """``df`` with ``name``: true where ``col`` equals a ``ref_col`` of ``ref``, else NULL."""
+    keys = ref.select(F.col(ref_col).alias("_ref")).where(F.col("_ref").isNotNull()).distinct().withColumn(name, F.lit(True))
+    return join_on_key(df, keys, col, "_ref", "left").drop("_ref")
+
+
+def broken_rules(df: DataFrame, rules: Sequence[tuple[str, Column, Sequence]]) -> DataFrame:
+    """Each row once for every (rule, condition, columns) whose condition it meets, in one pass: the rule's name, and
+    the columns as JSON text."""
+    hits = [F.when(broken, F.struct(F.lit(rule).alias("rule"), F.to_json(F.struct(*columns)).alias("row")))
+            for rule, broken, columns in rules]
+    return df.select(F.explode(F.array_compact(F.array(*hits))).alias("hit")).select("hit.*")
 
 
 def orphans(fact: DataFrame, key: str, dim: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
-"""What sells at which profit, who comes back, and what is bought together."""
+"""What sells at which profit, who comes back, what is bought together, and where sales change on their way to gold."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import month_diff
+from strata.operators.cleanse import int_to_date, repaired_sales
 
 # Order dates outside these bounds are invalid.
 FIRST_DATE, LAST_DATE = "1900-01-01", "2051-01-01"
@@ -75,3 +76,30 @@ def customer_cohort_retention(fact: DataFrame) -> DataFrame:
     return cohorts.withColumn("cohort_size", size).select(
         "cohort_month", "months_since", "cohort_size", "active_customers", "total_sales",
         (F.col("active_customers") / F.col("cohort_size")).alias("retention"))
+
+
+def sales_reconciliation(raw: DataFrame, fact: DataFrame) -> DataFrame:
+    """Sales per order year as delivered and as in gold, and what each cause adds on the way; NULL amounts count as 0.
+
+    A line is cleansed in place, so its delivered and its cleansed amount stand in one row, and both sides are summed
+    before they meet."""
+    def total(amount, when=None):
+        return F.sum(F.coalesce(amount if when is None else F.when(when, amount), F.lit(0)).cast("bigint"))
+
+    delivered, cleansed = F.coalesce("delivered", F.lit(0)), F.coalesce("cleansed", F.lit(0))
+    change = cleansed - delivered
+    lines = int_to_date(raw, ["sls_order_dt"]).select(
+        F.year("sls_order_dt").alias("order_year"), F.col("sls_sales").cast("bigint").alias("delivered"),
+        repaired_sales("sls_sales", "sls_quantity", "sls_price").cast("bigint").alias("cleansed"))
+    causes = lines.groupBy("order_year").agg(
+        total(delivered).alias("delivered_sales"),
+        total(change, F.col("delivered").isNull()).alias("filled_missing"),
+        total(change, F.col("delivered") <= 0).alias("replaced_invalid"),
+        total(change, F.col("delivered") > 0).alias("corrected_mismatch"),
+        total(cleansed).alias("cleansed_sales"))
+    amount, no_key = F.col("sales_amount"), F.col("product_key").isNull() | F.col("customer_key").isNull()
+    gold = fact.groupBy(F.year("order_date").alias("gold_year")).agg(
+        total(amount).alias("gold_sales"), total(amount, no_key).alias("unmatched_sales"))
+    return causes.join(gold, F.col("order_year").eqNullSafe(F.col("gold_year"))).select(
+        "order_year", "delivered_sales", "filled_missing", "replaced_invalid", "corrected_mismatch",
+        (F.col("gold_sales") - F.col("cleansed_sales")).alias("added_by_joins"), "gold_sales", "unmatched_sales")

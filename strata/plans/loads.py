@@ -197,7 +197,7 @@ def raw_or_bronze(spark: SparkSession, data_dir: str | None) -> dict[str, DataFr
 
 def write_silver(spark: SparkSession, raw: dict[str, DataFrame], as_of, root: str, run_id: str,
                  audit: Audit, origin: str) -> list[tuple[str, int, int]]:
-    """Write the six silver tables, which note the ``origin`` of their rows; returns (table, rows read, rows
+    """Write the silver tables of all ``raw`` tables given, which note the ``origin`` of their rows; returns (table, rows read, rows
     written)."""
     def write(table, frame):
         with audit.step("silver", table) as rec:
@@ -206,8 +206,8 @@ def write_silver(spark: SparkSession, raw: dict[str, DataFrame], as_of, root: st
 
     with audit.step("silver", "(layer)"):
         frames = silver.build_silver(raw, as_of, datetime.now())
-        written = _in_parallel({t: frames[t] for t in RAW_TABLES}, write)
-    return [written[t] for t in RAW_TABLES]
+        written = _in_parallel(frames, write)
+    return [written[t] for t in frames]
 
 
 def load_silver(spark: SparkSession, data_dir: str | None, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
@@ -287,6 +287,25 @@ def load_gold(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: str
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def load_dimensions(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> None:
+    """Store the two gold dimensions and the silver tables behind them, unless they hold this folder's rows already.
+    Order lines are left to the stream that brings them."""
+    tables = [t for t in RAW_TABLES if t != "crm_sales_details"]
+    dimensions, origin = ["dim_customers", "dim_products"], origin_of(data_dir, as_of)
+    if stored_from(spark, [f"silver.{t}" for t in tables] + [f"gold.{t}" for t in dimensions], origin):
+        return
+    root, run_id = warehouse_root(spark, root), new_run_id()
+    create_namespaces(spark)
+    audit = Audit(spark, root, run_id)
+    write_silver(spark, {t: read_raw(spark, data_dir, t) for t in tables}, as_of, root, run_id, audit, origin)
+    forget_deliveries(spark)
+    w = Warehouse.from_silver(spark, {t: conform(spark.table(f"silver.{t}"), SILVER[t]) for t in tables}, as_of)
+    for table in dimensions:
+        with audit.step("gold", table) as rec:
+            rec["rows"] = replace_table(getattr(w, table), f"gold.{table}", root, run_id, origin=origin)
+    audit.flush()
+
+
 def refresh_from(spark: SparkSession, data_dir: str | None, as_of, root: str, run_id: str, audit: Audit) -> list[tuple]:
     """Silver, gold and reports, strictly in order, from a folder or the stored bronze tables; (layer, table, rows)."""
     origin = origin_of(data_dir, as_of)

@@ -8,7 +8,7 @@ summary row per rule and run.
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators import checks
@@ -20,6 +20,9 @@ from strata.plans.warehouse import Warehouse
 
 # Business bounds of the integer order, ship and due dates.
 DATE_LOW, DATE_HIGH = 19000101, 20510101
+DATES = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
+DATE_PAIRS = [("sls_order_dt", "sls_ship_dt"), ("sls_order_dt", "sls_due_dt"), ("sls_ship_dt", "sls_due_dt")]
+MEASURES = ("sls_sales", "sls_quantity", "sls_price")
 # Declared maximum length of the silver text columns.
 TEXT_LIMIT = 50
 # Order number shown by the order-line lookup when none is given.
@@ -99,23 +102,22 @@ def unknown_sales_customers(w: Warehouse) -> DataFrame:
 
 def invalid_int_dates(w: Warehouse) -> DataFrame:
     return checks.invalid_int_dates(w.raw["crm_sales_details"], ["sls_ord_num", "sls_prd_key"],
-                                    ["sls_order_dt", "sls_ship_dt", "sls_due_dt"], DATE_LOW, DATE_HIGH)
+                                    DATES, DATE_LOW, DATE_HIGH)
 
 
 def date_order(w: Warehouse) -> DataFrame:
     s = w.raw["crm_sales_details"]
-    bad = checks.out_of_order(s, [("sls_order_dt", "sls_ship_dt"), ("sls_order_dt", "sls_due_dt"),
-                                  ("sls_ship_dt", "sls_due_dt")])
-    return bad.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_ship_dt", "sls_due_dt")
+    return s.where(checks.out_of_order(DATE_PAIRS)).select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_ship_dt", "sls_due_dt")
+
+
+def old_and_new_measures() -> list[Column]:
+    return [F.col("sls_sales").alias("old_sls_sales"), F.col("sls_quantity"), F.col("sls_price").alias("old_sls_price"),
+            repaired_sales(*MEASURES).alias("sls_sales"), repaired_price(*MEASURES).alias("sls_price")]
 
 
 def sales_price_balance(w: Warehouse) -> DataFrame:
-    s = w.raw["crm_sales_details"]
-    bad = checks.unbalanced_measures(s, "sls_sales", "sls_quantity", "sls_price")
-    return (bad.select(F.col("sls_sales").alias("old_sls_sales"), "sls_quantity",
-                       F.col("sls_price").alias("old_sls_price"),
-                       repaired_sales("sls_sales", "sls_quantity", "sls_price").alias("sls_sales"),
-                       repaired_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"))
+    bad = w.raw["crm_sales_details"].where(checks.unbalanced_measures(*MEASURES))
+    return (bad.select(*old_and_new_measures())
             .orderBy(*[F.col(c).asc_nulls_first() for c in ("old_sls_sales", "sls_quantity", "old_sls_price")]))
 
 
@@ -210,6 +212,38 @@ RULES: dict[str, Callable[[Warehouse], DataFrame]] = {
 }
 
 
+def broken_line_rules(w: Warehouse) -> DataFrame:
+    """What the rules on single order lines find, raw and cleansed, in one pass over the lines."""
+    lines = checks.mark_known(w.raw["crm_sales_details"], "sls_prd_key", w.silver_products, "prd_key", "known_product")
+    lines = checks.mark_known(lines, "sls_cust_id", w.silver_customers, "cst_id", "known_customer")
+    price = repaired_price(*MEASURES)
+    ids = ["sls_ord_num", "sls_prd_key"]
+    return checks.broken_rules(lines, [
+        ("dq_unknown_sales_products", F.col("known_product").isNull(), ids),
+        ("dq_unknown_sales_customers", F.col("sls_cust_id").isNotNull() & F.col("known_customer").isNull(),
+         ["sls_ord_num", "sls_cust_id"]),
+        *[("dq_invalid_int_dates", checks.invalid_int_date(c, DATE_LOW, DATE_HIGH),
+           [*ids, F.lit(c).alias("column_name"), F.col(c).alias("value")]) for c in DATES],
+        ("dq_date_order", checks.out_of_order(DATE_PAIRS), [*ids, *DATES]),
+        ("dq_sales_price_balance", checks.unbalanced_measures(*MEASURES), old_and_new_measures()),
+        ("dq_remaining_bad_prices", price.isNull() | (price <= 0),
+         [*ids, repaired_sales(*MEASURES).alias("sls_sales"), "sls_quantity", price.alias("sls_price")])])
+
+
+def broken_fact_rules(w: Warehouse) -> DataFrame:
+    """Fact rows without a customer or product, in one pass over the fact."""
+    fact = checks.mark_known(w.fact_sales, "customer_key", w.dim_customers, "customer_key", "known_customer")
+    fact = checks.mark_known(fact, "product_key", w.dim_products, "product_key", "known_product")
+    columns = ["order_number", "order_date", "sales_amount"]
+    return checks.broken_rules(fact, [("dq_orphan_fact_customers", F.col("known_customer").isNull(), columns),
+                                      ("dq_orphan_fact_products", F.col("known_product").isNull(), columns)])
+
+
+# Rules that share a pass over a large table.
+ROW_RULES = ("dq_unknown_sales_products", "dq_unknown_sales_customers", "dq_invalid_int_dates", "dq_date_order",
+             "dq_sales_price_balance", "dq_remaining_bad_prices", "dq_orphan_fact_customers", "dq_orphan_fact_products")
+
+
 def run_quality_checks(w: Warehouse, root: str, run_id: str) -> DataFrame:
     """Evaluate every rule in one write job: the violating rows of all rules (as JSON text, tagged
     with rule and run) are appended to ``meta.dq_violations``; counts are read back from what was
@@ -217,8 +251,8 @@ def run_quality_checks(w: Warehouse, root: str, run_id: str) -> DataFrame:
     spark = w.spark
     create_namespaces(spark)
     tagged = [fn(w).select(F.lit(rule).alias("rule"), F.to_json(F.struct("*")).alias("row"))
-              for rule, fn in RULES.items()]
-    violations = reduce(DataFrame.unionByName, tagged).withColumn("run_id", F.lit(run_id))
+              for rule, fn in RULES.items() if rule not in ROW_RULES]
+    violations = reduce(DataFrame.unionByName, [*tagged, broken_line_rules(w), broken_fact_rules(w)]).withColumn("run_id", F.lit(run_id))
     append_rows(violations, f"{META}.dq_violations", root)
     counts = (spark.table(f"{META}.dq_violations").where(F.col("run_id") == run_id)
               .groupBy("rule").agg(F.count(F.lit(1)).alias("n")))

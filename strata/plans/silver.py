@@ -89,12 +89,13 @@ def clean_categories(raw: DataFrame, load_time=None) -> DataFrame:
 
 
 def build_silver(raw: dict[str, DataFrame], as_of=DEFAULT_AS_OF, load_time=None) -> dict[str, DataFrame]:
-    """All six silver tables keyed by their source table name."""
-    return {
-        "crm_cust_info": clean_customers(raw["crm_cust_info"], load_time),
-        "crm_prd_info": clean_products(raw["crm_prd_info"], load_time),
-        "crm_sales_details": clean_sales(raw["crm_sales_details"], load_time),
-        "erp_cust_az12": clean_erp_customers(raw["erp_cust_az12"], as_of, load_time),
-        "erp_loc_a101": clean_locations(raw["erp_loc_a101"], load_time),
-        "erp_px_cat_g1v2": clean_categories(raw["erp_px_cat_g1v2"], load_time),
+    """The silver tables of all raw tables given, keyed by their source table name."""
+    clean = {
+        "crm_cust_info": lambda df: clean_customers(df, load_time),
+        "crm_prd_info": lambda df: clean_products(df, load_time),
+        "crm_sales_details": lambda df: clean_sales(df, load_time),
+        "erp_cust_az12": lambda df: clean_erp_customers(df, as_of, load_time),
+        "erp_loc_a101": lambda df: clean_locations(df, load_time),
+        "erp_px_cat_g1v2": lambda df: clean_categories(df, load_time),
     }
+    return {table: step(raw[table]) for table, step in clean.items() if table in raw}

@@ -9,8 +9,10 @@ stop (or a lost executor) the query restarts from its checkpoint without losing
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.plans.gold import fact_sales
 from strata.plans.loads import ORIGIN
 from strata.plans.silver import clean_sales
 from strata.sources.schemas import RAW, SILVER
@@ -39,18 +41,45 @@ def start_sales_stream(spark: SparkSession, source: str, sink: str, checkpoint:
     return writer.start()
 
 
+def run_to_end(query: StreamingQuery) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def table_over(spark: SparkSession, name: str, columns: str, sink: str, origin: str) -> DataFrame:
+    """Point the table ``name`` at the output of a stream; readers see the files of finished batches only."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} {columns} LOCATION '{sink}' TBLPROPERTIES ('{ORIGIN}' = '{origin}')")
+    return spark.table(name)
+
+
 def ingest_sales(spark: SparkSession, source: str, root: str, origin: str = "") -> DataFrame:
     """Run the stream over everything that has arrived, and return the table ``silver.crm_sales_details``,
     which then holds every row of the source once. The table notes the ``origin`` of its rows, so that a gold load
     of the same origin uses them."""
     sink, checkpoint = stream_folders(source, root)
-    query = start_sales_stream(spark, source, sink, checkpoint)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    run_to_end(start_sales_stream(spark, source, sink, checkpoint))
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SILVER["crm_sales_details"])
-    spark.sql("CREATE DATABASE IF NOT EXISTS silver")
-    spark.sql("DROP TABLE IF EXISTS silver.crm_sales_details")
-    spark.sql(f"CREATE TABLE silver.crm_sales_details ({columns}) USING parquet LOCATION '{sink}' "
-              f"TBLPROPERTIES ('{ORIGIN}' = '{origin}')")
-    return spark.table("silver.crm_sales_details")
+    return table_over(spark, "silver.crm_sales_details", f"({columns}) USING parquet", sink, origin)
+
+
+def add_sales_to_gold(spark: SparkSession, source: str, root: str, origin: str = "") -> DataFrame:
+    """Carry the order lines that have arrived through silver into the table ``gold.fact_sales``, and return it.
+
+    A second stream follows the first one's output and looks up the surrogate keys of the stored dimensions, so each run
+    reads new lines only. Its progress belongs to the dimensions' files: once a load has given new keys, all silver lines
+    are keyed again, in a new folder."""
+    ingest_sales(spark, source, root, origin)
+    products, customers = spark.table("gold.dim_products"), spark.table("gold.dim_customers")
+    files = sorted(products.inputFiles() + customers.inputFiles())
+    tag = hashlib.sha1("\n".join([source, *files]).encode()).hexdigest()[:12]
+    folder = f"{root}/gold/fact_sales"
+    lines = spark.readStream.schema(SILVER["crm_sales_details"]).parquet(stream_folders(source, root)[0])
+    fact = fact_sales(lines, products, customers).withColumn("order_year", F.year("order_date"))
+    run_to_end(fact.writeStream.format("parquet").partitionBy("order_year").trigger(availableNow=True)
+               .option("checkpointLocation", f"{folder}/_progress/{tag}").option("path", f"{folder}/stream={tag}").start())
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fact.schema)
+    return table_over(spark, "gold.fact_sales", f"({columns}) USING parquet PARTITIONED BY (order_year)",
+                      f"{folder}/stream={tag}", origin)

@@ -11,6 +11,7 @@ from strata.plans.warehouse import Warehouse
 from strata.sources import extracts
 from strata.sources.raw import read_all_raw, read_raw
 from strata.sources.schemas import RAW, RAW_TABLES
+from strata.streaming.sales_stream import add_sales_to_gold
 from tests.conftest import data_root
 
 GOLD = ["dim_customers", "dim_products", "fact_sales"]
@@ -126,3 +127,15 @@ def test_stored_tables_of_one_load_stay_together(spark, small):
     sink = spark.table("silver.crm_sales_details").inputFiles()
     jobs.load_gold(spark, small).collect()
     assert spark.table("silver.crm_sales_details").inputFiles() == sink  # the gold load used the streamed rows
+
+
+def test_streamed_lines_reach_gold_once_over_several_runs(spark, small, scratch):
+    loads.load_dimensions(spark, small)
+    raw, root = read_raw(spark, small, "crm_sales_details"), loads.warehouse_root(spark)
+    landing = f"{scratch}/arriving"
+    for part in range(2):
+        raw.where(F.pmod(F.hash("sls_ord_num"), F.lit(2)) == part).write.mode("append").parquet(landing)
+        fact = add_sales_to_gold(spark.newSession() if part else spark, landing, root)
+    expected = jobs.fact_sales(spark, small)
+    assert fact.count() == expected.count() == add_sales_to_gold(spark, landing, root).count()
+    assert fact.groupBy("order_date").sum("sales_amount").exceptAll(expected.groupBy("order_date").sum("sales_amount")).isEmpty()
