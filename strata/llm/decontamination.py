@@ -168,10 +168,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
     item_id, share, changed), where ``changed`` says that numbers, names or units differ from the item's. Null and
     empty texts match nothing. Rows with equal ids count as one text. Either table may be empty.
     """
-    schema = "id long, window long, at int, slots array<string>, literal int"
-    items = stage_table(benchmark.select(F.col("item_id").alias("id"), "text").mapInPandas(windows, schema),
+    schema = "id string, window long, at int, slots array<string>, literal int"
+    items = stage_table(benchmark.select(F.col("item_id").cast("string").alias("id"), "text").mapInPandas(windows, schema),
                         "benchmark_windows")
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    texts = docs.select(F.col("doc_id").cast("string").alias("id"), "text")
     wanted = None
     if items.select("window").distinct().count() <= MAX_WINDOWS:
         found = items.select("window").distinct().toPandas().window
@@ -191,6 +191,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
             yield batch[["doc_id", "item_id", "n_windows"]].assign(n=[n for n, _ in best], changed=[c for _, c in best])
 
     return pairs.join(sizes, "item_id").where(enough) \
-        .mapInPandas(judge, "doc_id long, item_id long, n_windows long, n long, changed boolean") \
+        .mapInPandas(judge, "doc_id string, item_id string, n_windows long, n long, changed boolean") \
         .where(F.col("n") >= min_share * F.col("n_windows")) \
-        .select("doc_id", "item_id", (F.col("n") / F.col("n_windows")).alias("share"), "changed")
+        .select(F.col("doc_id").cast(docs.schema["doc_id"].dataType), F.col("item_id").cast(benchmark.schema["item_id"].dataType),
+                (F.col("n") / F.col("n_windows")).alias("share"), "changed")

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strata.llm.text import joined_spans
 
@@ -261,5 +262,6 @@ def find_personal_data(docs: DataFrame, labelled: list[str] | None = None) -> Da
             yield out
 
     counts = ", ".join(f"n_{kind} long" for kind in KINDS)
-    return docs.select("doc_id", "text").mapInPandas(
-        search, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {counts}, base_sha256 string, spans string")
+    found = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(  # pandas would round long ids
+        search, f"doc_id string, {counts}, base_sha256 string, spans string")
+    return found.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))

@@ -216,7 +216,7 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, size: int = 5, recall
     Returns one row per row of ``docs`` (``doc_id``, ``text``): doc_id, class_id (least doc_id that links lead to),
     copy_of (least doc_id with the same text), n_links (other documents that are similar, equal ones among them) and
     n_linked_texts (different texts among those). A null text equals an empty one; both have no shingles and link only to
-    their like. ``doc_id`` must be filled; rows that repeat an id count as copies. An empty table gives no rows.
+    their like. Ids may be missing or repeated: texts are told apart by what they say. An empty table gives no rows.
     """
     runs = runs_for(recall)
 
@@ -232,16 +232,20 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, size: int = 5, recall
             yield pd.DataFrame({"text": batch.doc_id, "tokens": [
                 shingles(text, size, codes).view(np.int64) for text in batch.text]})
 
-    filled = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    signed = stage_table(filled.withColumn("same", F.md5("text")).mapInPandas(
-        sign, "doc_id long, same string, paths array<long>"), "signed")
+    filled = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")) \
+        .withColumn("same", F.md5("text"))  # ids are text, as pandas would round long ones
+    signed = stage_table(filled.mapInPandas(sign, "doc_id string, same string, paths array<long>")
+                         .withColumn("doc_id", F.col("doc_id").cast("long")), "signed")
     texts = stage_table(signed.groupBy("same").agg(
-        F.min("doc_id").alias("text"), F.count("*").alias("copies"), F.first("paths").alias("paths")), "texts")
+        F.min("doc_id").alias("copy_of"), F.count("*").alias("copies"), F.first("paths").alias("paths"))
+        .withColumn("text", F.monotonically_increasing_id()), "texts")
 
     members = shared_buckets(texts.select("text", F.explode("paths").alias("path")))
-    wanted = stage_table(members.select(F.col("text").alias("doc_id")).distinct(), "wanted")
-    sets = stage_table(filled.join(wanted.hint("merge"), "doc_id", "left_semi")
-                       .dropDuplicates(["doc_id"]).mapInPandas(tokens, "text long, tokens array<long>"), "sets")
+    row = F.struct(F.col("doc_id").cast("long").alias("id"), "same").alias("row")  # one row of each text brings its words
+    wanted = stage_table(members.select("text").distinct().join(texts, "text").select(
+        F.col("text").alias("doc_id"), F.struct(F.col("copy_of").alias("id"), "same").alias("row")), "wanted")
+    sets = stage_table(filled.select(row, "text").join(wanted.hint("merge"), "row").dropDuplicates(["row"])
+                       .select("doc_id", "text").mapInPandas(tokens, "text long, tokens array<long>"), "sets")
 
     members = split_buckets(members, sets, threshold, runs)
     own = members.groupBy("text").agg(F.sort_array(F.collect_list("path")).alias("paths"))
@@ -256,8 +260,11 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, size: int = 5, recall
 
     links = found.groupBy("text").agg(F.sum("linked_texts").alias("linked_texts"), F.sum("linked_docs").alias("linked_docs"))
     roots = components(found.selectExpr("text a", "root b"))
-    known = texts.drop("paths").join(links, "text", "left").join(roots, texts.text == roots.node, "left").select(
-        "same", F.coalesce("root", "text").alias("class_id"), F.col("text").alias("copy_of"),
+    rooted = texts.drop("paths").join(links, "text", "left").join(roots, texts.text == roots.node, "left") \
+        .withColumn("root", F.coalesce("root", "text"))
+    classes = rooted.groupBy("root").agg(F.min("copy_of").alias("class_id"))
+    known = rooted.join(classes, "root").select(
+        "same", "class_id", "copy_of",
         (F.coalesce("linked_docs", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("linked_texts", F.lit(0)).alias("n_linked_texts"))
     return signed.select("doc_id", "same").join(known, "same").drop("same")

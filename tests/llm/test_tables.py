@@ -1,6 +1,7 @@
 """Operators on small tables with odd rows: nulls, empty texts, repeated rows, clashing column names."""
 
 import random
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -230,3 +231,15 @@ def test_notices_unlike_the_examples_are_found(spark):
 def test_searches_return_every_row(docs):
     for find in (secrets.find_secrets, find_personal_data):
         assert find(docs).count() == docs.count() and find(docs.limit(0)).count() == 0
+
+
+def test_ids_stay_as_they_are_and_different_texts_apart(spark):
+    large = 2 ** 60 + 1
+    rows = [(large, prose(1)), (None, prose(2)), (1, prose(3)), (1, prose(4)), (2, prose(3)), (None, prose(2)), (None, prose(6))]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)  # one batch holds a null id and a large one
+    for found in (secrets.find_secrets(table), find_personal_data(table)):
+        assert sorted(str(r.doc_id) for r in found.collect()) == sorted(str(r[0]) for r in rows)
+    items = spark.createDataFrame([(large, prose(1)), (7, prose(2))], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(table, items).collect()} == {(large, large), (None, 7)}
+    classes = Counter((r.doc_id, r.class_id, r.n_links) for r in similarity.similar_texts(table).collect())
+    assert classes == Counter({(large, large, 0): 1, (None, None, 1): 2, (None, None, 0): 1, (1, 1, 1): 1, (2, 1, 1): 1, (1, 1, 0): 1})
