@@ -1,7 +1,7 @@
 """Find phrases whose words stand together more often than chance would have it, per language.
 
-A phrase can only be frequent if all of its words and pairs of neighbours are. Two passes over the texts therefore count
-words and then pairs by hash, which never counts too few, and the last pass cuts texts at all that cannot be frequent.
+A phrase can only be frequent if all of its words and pairs of neighbours are. Passes over the texts therefore count words,
+then pairs, then longer phrases by hash, which never counts too few. The last pass only deals with what may be frequent.
 
 That pass splits the texts into shards and builds an index of each over word numbers: the Burrows-Wheeler transform of the
 words, sorted by the words that follow. A phrase is an interval of the index. All intervals are extended by one word at a
@@ -13,17 +13,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.bitmaps import broadcast_bitmap, in_bitmap
-from strata.llm.tokens import find_words, hash_words, join_hashes, text_chunks
+from strata.llm.tokens import find_words, hash_runs, hash_words, join_hashes, least_in_runs, text_chunks
 from strata.plans.storage import stage_table
 
 BLANKS, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
 LOWER = np.arange(256, dtype=np.uint8) + np.uint8(32) * np.isin(np.arange(256), np.arange(65, 91)).astype(np.uint8)
-SHARD_WORDS = 4_000_000  # bounds the memory of a task
-CELL_BITS = 32  # words and pairs are counted in as many cells
+SHARD_WORDS = 1_000_000  # bounds the memory of a task
+CELL_BITS = 32  # phrases are counted in 2 ** 32 cells
 BITMAP_BITS = 27  # those that may be frequent make a bitmap of 16 MB
 BUCKET_BITS = 10
 
@@ -46,14 +47,23 @@ def may_be_frequent(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return in_bitmap(bitmap, (hashes >> np.uint64(64 - BITMAP_BITS)).astype(np.int64))
 
 
-def pairs_of(hashes: np.ndarray, follows: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of all words that follow a word without a break, both frequent, and the hashes of these pairs."""
-    places = np.flatnonzero(follows[1:] & frequent[1:] & frequent[:-1]) + 1
-    return places, join_hashes(hashes[places - 1], hashes[places])
+def frequent_links(hashes: np.ndarray, follows: np.ndarray, words: np.ndarray,
+                   pairs: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Which words may be frequent, and which of them may be so together with the word before them."""
+    frequent = may_be_frequent(words, hashes)
+    linked = follows & frequent
+    linked[1:] &= frequent[:-1]
+    if pairs is not None:
+        places = np.flatnonzero(linked)
+        linked[places] = may_be_frequent(pairs, join_hashes(hashes[places - 1], hashes[places]))
+    return frequent, linked
 
 
-def frequent_cells(docs: DataFrame, min_count: int, words: np.ndarray | None = None):
-    """A bitmap of the hashes of words, or with the bitmap of ``words`` of pairs, that may occur ``min_count`` times."""
+def frequent_cells(docs: DataFrame, min_count: int, lengths: range, *known: Broadcast) -> Broadcast:
+    """A bitmap of the hashes of phrases of some ``lengths`` that may occur ``min_count`` times.
+
+    ``known`` holds the bitmaps of words and of pairs, for phrases longer than those.
+    """
     def emit(parts: list[np.ndarray]) -> pa.RecordBatch:
         cells, counts = np.unique(np.concatenate(parts), return_counts=True)
         bucket = cells >> np.uint64(CELL_BITS - BUCKET_BITS)
@@ -65,11 +75,16 @@ def frequent_cells(docs: DataFrame, min_count: int, words: np.ndarray | None = N
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
-        for hashes, follows, _, _ in word_batches(batches):
-            if words is not None:
-                _, hashes = pairs_of(hashes, follows, may_be_frequent(words.value, hashes))
-            parts.append(hashes >> np.uint64(64 - CELL_BITS))
-            size += len(hashes)
+        for hashes, linked, _, _ in word_batches(batches):
+            if known:
+                _, linked = frequent_links(hashes, linked, *(bitmap.value for bitmap in known))
+            for length in lengths:
+                if len(hashes) >= length:
+                    phrases = hash_runs(hashes, length)
+                    if length > 1:
+                        phrases = phrases[least_in_runs(linked[1:], length - 1)]
+                    parts.append(phrases >> np.uint64(64 - CELL_BITS))
+                    size += len(phrases)
             if size > 2 * SHARD_WORDS:
                 yield emit(parts)
                 parts, size = [], 0
@@ -120,8 +135,9 @@ def count_phrases(text: np.ndarray, depth: int) -> Iterator[tuple[list[np.ndarra
 def phrase_counts(docs: DataFrame, min_count: int, max_words: int) -> DataFrame:
     """Every phrase of up to ``max_words`` words that occurs ``min_count`` times in its language; the empty phrase
     counts all words."""
-    frequent_words = frequent_cells(docs, min_count)
-    frequent_pairs = frequent_cells(docs, min_count, frequent_words)
+    known = [frequent_cells(docs, min_count, range(1, 2))]
+    known.append(frequent_cells(docs, min_count, range(2, 3), *known))
+    longer = frequent_cells(docs, min_count, range(3, max_words + 1), *known)
 
     def phrases(hashes: list[np.ndarray], follows: list[np.ndarray], names: dict) -> Iterator[pa.RecordBatch]:
         numbers, text = np.unique(np.concatenate(hashes), return_inverse=True)
@@ -132,6 +148,10 @@ def phrase_counts(docs: DataFrame, min_count: int, max_words: int) -> DataFrame:
         langs, words = zip(*(names[number] for number in numbers.tolist()))
         langs, words = pa.array(langs, pa.string()), pa.array(words, pa.string())
         for columns, counts in count_phrases(cut, max_words):
+            if len(columns) > 2:
+                runs = hash_runs(numbers[np.stack(columns, 1) - 1].ravel(), len(columns))[::len(columns)]
+                often = may_be_frequent(longer.value, runs)
+                columns, counts = [column[often] for column in columns], counts[often]
             parts = [words.take(pa.array(column - 1)) for column in columns]
             yield pa.RecordBatch.from_arrays([langs.take(pa.array(columns[0] - 1)), pc.binary_join_element_wise(*parts, " "),
                                               pa.array(counts)], ["lang", "phrase", "n"])
@@ -141,10 +161,7 @@ def phrase_counts(docs: DataFrame, min_count: int, max_words: int) -> DataFrame:
         for hashes, follows, words, langs in word_batches(batches):
             for lang, n in zip(langs.to_pylist(), np.bincount(words.text, minlength=len(langs)).tolist()):
                 totals[lang] = totals.get(lang, 0) + n
-            frequent = may_be_frequent(frequent_words.value, hashes)
-            places, pairs = pairs_of(hashes, follows, frequent)
-            linked = np.zeros(len(hashes), bool)
-            linked[places[may_be_frequent(frequent_pairs.value, pairs)]] = True
+            frequent, linked = frequent_links(hashes, follows, *(bitmap.value for bitmap in known))
             places = np.flatnonzero(frequent)
             for number, at in zip(*(x.tolist() for x in np.unique(hashes[places], return_index=True))):
                 if number not in names:
