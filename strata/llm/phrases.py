@@ -156,7 +156,23 @@ def phrase_counts(docs: DataFrame, min_count: int, max_words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([langs.take(pa.array(columns[0] - 1)), pc.binary_join_element_wise(*parts, " "),
                                               pa.array(counts)], ["lang", "phrase", "n"])
 
+    def summed(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(parts).group_by(["lang", "phrase"]).aggregate([("n", "sum")])
+        return table.rename_columns({"n_sum": "n"}).select(["lang", "phrase", "n"]).combine_chunks().to_batches()
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = []
+        for part in shard_counts(batches):  # the shards of a task are summed before they leave it
+            counts.append(part)
+            if sum(map(len, counts)) > SHARD_WORDS:
+                counts = summed(counts)
+                if sum(map(len, counts)) > SHARD_WORDS // 2:
+                    yield from counts
+                    counts = []
+        if counts:
+            yield from summed(counts)
+
+    def shard_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, joined, names, size, totals = [], [], {}, 0, {}
         for hashes, follows, words, langs in word_batches(batches):
             for lang, n in zip(langs.to_pylist(), np.bincount(words.text, minlength=len(langs)).tolist()):
