@@ -1,6 +1,6 @@
 """Bring later deliveries of extracts into a standing warehouse.
 
-The landed lines of all new files are stored first, in one partition of ``bronze.delivered_lines`` that the catalog takes
+The landed lines of all new files are stored first, in one partition of ``meta.delivered_lines`` that the catalog takes
 on at once. That table is both the delivered data and the ledger of applied files. Everything after it follows from stored
 tables, so a run that fails can simply be repeated: its files are known by then and never count twice, and the tables that
 lag behind are built again.
@@ -109,7 +109,8 @@ def apply_delivery(spark: SparkSession, data_dir: str | None, lines: DataFrame,
             with audit.step("bronze", "quarantine") as rec:
                 rec["rows"] = replace_table(extracts.rejected_lines(parsed), "bronze.quarantine", root, run_id)
             if not stored_from(spark, SILVER_NAMES, origin):
-                write_silver(spark, joined_rows(raw_or_bronze(spark, data_dir), parsed), as_of, root, run_id, audit, origin)
+                write_silver(spark, lambda: joined_rows(raw_or_bronze(spark, data_dir), parsed), as_of, root, run_id,
+                             audit, origin)
             w = Warehouse.from_silver(spark, stored_silver(spark), as_of)
             customers = gold.enriched_customers(w.silver_customers, w.silver["erp_cust_az12"], w.silver["erp_loc_a101"])
             products = gold.current_products(w.silver_products, w.silver["erp_px_cat_g1v2"])

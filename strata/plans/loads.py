@@ -32,7 +32,7 @@ GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 REPORT_TABLES = ("report_customers", "report_product")
 SILVER_NAMES = [f"silver.{t}" for t in RAW_TABLES]
 # What later deliveries brought, and every surrogate key ever given; void once keys are given anew.
-DELIVERED, CUSTOMER_KEYS, PRODUCT_KEYS = "bronze.delivered_lines", f"{META}.customer_keys", f"{META}.product_keys"
+DELIVERED, CUSTOMER_KEYS, PRODUCT_KEYS = f"{META}.delivered_lines", f"{META}.customer_keys", f"{META}.product_keys"
 GOLD_NAMES = [f"gold.{t}" for t in (*GOLD_TABLES, *REPORT_TABLES)]
 
 
@@ -195,16 +195,17 @@ def raw_or_bronze(spark: SparkSession, data_dir: str | None) -> dict[str, DataFr
     return {t: conform(spark.table(f"bronze.{t}"), RAW[t]) for t in RAW_TABLES}
 
 
-def write_silver(spark: SparkSession, raw: dict[str, DataFrame], as_of, root: str, run_id: str,
+def write_silver(spark: SparkSession, read: Callable[[], dict[str, DataFrame]], as_of, root: str, run_id: str,
                  audit: Audit, origin: str) -> list[tuple[str, int, int]]:
-    """Write the silver tables of all ``raw`` tables given, which note the ``origin`` of their rows; returns (table, rows read, rows
-    written)."""
+    """Write the silver tables of all raw tables that ``read`` returns (a failure to read them is audited too). They
+    note the ``origin`` of their rows. Returns (table, rows read, rows written)."""
     def write(table, frame):
         with audit.step("silver", table) as rec:
             rec["rows"] = replace_table(conform(frame, SILVER[table]), f"silver.{table}", root, run_id, origin=origin)
         return table, raw[table].count(), rec["rows"]
 
     with audit.step("silver", "(layer)"):
+        raw = read()
         frames = silver.build_silver(raw, as_of, datetime.now())
         written = _in_parallel(frames, write)
     return [written[t] for t in frames]
@@ -216,7 +217,7 @@ def load_silver(spark: SparkSession, data_dir: str | None, as_of=DEFAULT_AS_OF,
     root, run_id = warehouse_root(spark, root), new_run_id()
     create_namespaces(spark)
     audit = Audit(spark, root, run_id)
-    counts = write_silver(spark, raw_or_bronze(spark, data_dir), as_of, root, run_id, audit, origin_of(data_dir, as_of))
+    counts = write_silver(spark, lambda: raw_or_bronze(spark, data_dir), as_of, root, run_id, audit, origin_of(data_dir, as_of))
     audit.flush()
     return spark.createDataFrame(counts, "table_name string, rows_read bigint, rows_written bigint")
 
@@ -280,7 +281,7 @@ def load_gold(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: str
     create_namespaces(spark)
     audit, origin = Audit(spark, root, run_id), origin_of(data_dir, as_of)
     if not stored_from(spark, SILVER_NAMES, origin):
-        write_silver(spark, read_all_raw(spark, data_dir), as_of, root, run_id, audit, origin)
+        write_silver(spark, lambda: read_all_raw(spark, data_dir), as_of, root, run_id, audit, origin)
     forget_deliveries(spark)
     counts = write_gold(spark, Warehouse.from_silver(spark, stored_silver(spark), as_of), root, run_id, audit, origin)
     audit.flush()
@@ -297,7 +298,7 @@ def load_dimensions(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, roo
     root, run_id = warehouse_root(spark, root), new_run_id()
     create_namespaces(spark)
     audit = Audit(spark, root, run_id)
-    write_silver(spark, {t: read_raw(spark, data_dir, t) for t in tables}, as_of, root, run_id, audit, origin)
+    write_silver(spark, lambda: {t: read_raw(spark, data_dir, t) for t in tables}, as_of, root, run_id, audit, origin)
     forget_deliveries(spark)
     w = Warehouse.from_silver(spark, {t: conform(spark.table(f"silver.{t}"), SILVER[t]) for t in tables}, as_of)
     for table in dimensions:
@@ -309,7 +310,7 @@ def load_dimensions(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, roo
 def refresh_from(spark: SparkSession, data_dir: str | None, as_of, root: str, run_id: str, audit: Audit) -> list[tuple]:
     """Silver, gold and reports, strictly in order, from a folder or the stored bronze tables; (layer, table, rows)."""
     origin = origin_of(data_dir, as_of)
-    silver_counts = write_silver(spark, raw_or_bronze(spark, data_dir), as_of, root, run_id, audit, origin)
+    silver_counts = write_silver(spark, lambda: raw_or_bronze(spark, data_dir), as_of, root, run_id, audit, origin)
     forget_deliveries(spark)
     w = Warehouse.from_silver(spark, stored_silver(spark), as_of)
     gold_counts = write_gold(spark, w, root, run_id, audit, origin, with_reports=True)
