@@ -7,7 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import DEFAULT_AS_OF
-from strata.plans import analytics, behaviour, deliveries, explore, loads, quality, reports, versions
+from strata.plans import (
+    analytics,
+    behaviour,
+    deliveries,
+    duplicates,
+    explore,
+    forecast,
+    loads,
+    quality,
+    reports,
+    versions,
+)
 from strata.plans.storage import lookup_join, new_run_id
 from strata.plans.warehouse import warehouse
 from strata.sources import extracts
@@ -295,6 +306,16 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.customer_cohort_retention(warehouse(spark, data_dir).fact_sales)
 
 
+def likely_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids that probably stand for one person, in groups."""
+    return duplicates.likely_duplicate_customers(warehouse(spark, data_dir).dim_customers)
+
+
+def sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected monthly sales of each product for twelve months, from the order lines before them."""
+    return forecast.sales_forecast(warehouse(spark, data_dir).silver["crm_sales_details"])
+
+
 def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why sales in the fact differ from sales as delivered, per order year and cause."""
     w = warehouse(spark, data_dir)

@@ -24,5 +24,7 @@ def reference_sql(name: str) -> str:
     ctes = _read("warehouse").strip().rstrip(",")
     body = _read(name).strip().rstrip(";")
     if body[:4].upper() == "WITH":
-        return f"WITH {ctes},\n{body[4:].lstrip()}"
+        own = body[4:].lstrip()
+        recursive = "RECURSIVE " if own[:10].upper() == "RECURSIVE " else ""
+        return f"WITH {recursive}{ctes},\n{own[len(recursive):]}"
     return f"WITH {ctes}\n{body}"
