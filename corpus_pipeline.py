@@ -9,11 +9,24 @@ from strata.plans.storage import stage_table
 SHARDS = 24
 
 
+def aside(docs: DataFrame, *used: str) -> DataFrame:
+    """Rename the columns that a stage does not use, so that none clashes with those that its operator adds."""
+    return docs.toDF(*[c if c in used else f"extra_{i}" for i, c in enumerate(docs.columns)])
+
+
+def restored(result: DataFrame, docs: DataFrame, *used: str, more: tuple[str, ...] = ()) -> DataFrame:
+    """The columns of ``docs`` under their own names again, and ``more`` behind them."""
+    own = [c for c in docs.columns if c not in more]
+    return result.select(*[c if c in used else f"extra_{docs.columns.index(c)}" for c in own], *more).toDF(*own, *more)
+
+
 def keep_clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules, without the lines that failed one."""
-    checked = quality.clean_lines(docs).where("kept")
-    size = F.length("clean_text").cast(docs.schema["n_chars"].dataType)
-    return checked.withColumns({"text": F.col("clean_text"), "n_chars": size}).select(docs.columns)
+    """Documents that pass the quality rules, without the lines that failed one; ``n_chars``, if given, follows the text."""
+    used = ("text", "n_chars")
+    clean = quality.clean_lines(aside(docs, *used)).where("kept").withColumn("text", F.col("clean_text"))
+    if "n_chars" in docs.columns:
+        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return restored(clean, docs, *used)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -21,13 +34,14 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Rows are numbered and stored first, because ids may be missing or stand for several texts.
     """
-    rows = stage_table(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    used = ("doc_id", "text")
+    rows = stage_table(aside(docs, *used).withColumn("row", F.monotonically_increasing_id()), "numbered")
     classes = similarity.similar_texts(rows.select(F.col("row").alias("doc_id"), "text")) \
         .select(F.col("doc_id").alias("row"), "class_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "row")
     first = rows.select("row", order.alias("order")).join(classes, "row").groupBy("class_id") \
         .agg(F.min("order").alias("order")).select("order.row")
-    return rows.join(first, "row", "left_semi").select(docs.columns)
+    return restored(rows.join(first, "row", "left_semi"), docs, *used)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,18 +49,20 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     same = F.xxhash64("text")
     leaks = decontamination.find_leaks(docs.select(same.alias("doc_id"), "text"),
                                        spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.withColumn("same", same).join(leaks.select(F.col("doc_id").alias("same")).distinct(), "same", "left_anti") \
-        .select(docs.columns)
+    kept = aside(docs, "text").withColumn("same", same).join(
+        leaks.select(F.col("doc_id").alias("same")).distinct(), "same", "left_anti")
+    return restored(kept, docs, "text")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    return mixing.mixed(mixing.plan_mix(docs)).select(docs.columns)
+    used = ("doc_id", "text", "source")
+    return restored(mixing.mixed(mixing.plan_mix(aside(docs, *used))), docs, *used)
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document with its shard and its place in the shard."""
-    return sharding.shuffle_into_shards(docs, SHARDS)
+    """Every document with its ``shard`` and its ``slot`` there, which replace input columns of these names."""
+    return restored(sharding.shuffle_into_shards(aside(docs), SHARDS), docs, more=("shard", "slot"))
 
 
 STAGES = [
