@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
+from strata.llm.columns import free_name
 from strata.llm.hypergeometric import running_ends
 
 START, MIDDLE, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
@@ -74,12 +74,13 @@ def canonical_turns(records: DataFrame) -> DataFrame:
     reading several JSON sources at once gives. Columns that no layout knows are ignored and kept.
     A record whose fields fit no layout, an empty one for instance, keeps null in both columns, for
     the caller to inspect. Null roles and texts inside a list become empty strings. Repeated records
-    stay repeated.
+    stay repeated. Input columns named ``layout`` or ``turns`` are replaced.
     """
     paths = _field_paths(records.schema)
     filled = F.array_compact(F.array(*[F.when(test, path) for path, test in paths.items()])) \
         if paths else F.array().cast("array<string>")
-    marked = records.withColumn("_fingerprint", fingerprint(filled))
+    own = free_name(records, "fingerprint")
+    marked = records.withColumn(own, fingerprint(filled))
     layout, turns = F.lit(None).cast("string"), F.lit(None).cast("array<struct<role:string,text:string>>")
     for known in LAYOUTS:
         for n in range(len(known.optional) + 1):
@@ -87,12 +88,12 @@ def canonical_turns(records: DataFrame) -> DataFrame:
                 fields = (*known.fields, *more)
                 tops = {f.split(".")[0] for f in (*known.fields, *known.optional)}
                 if fields and set(fields) <= set(paths):
-                    here = F.col("_fingerprint") == fingerprint(F.array(*map(F.lit, fields)))
+                    here = F.col(own) == fingerprint(F.array(*map(F.lit, fields)))
                     layout = F.when(here, known.name).otherwise(layout)
                     turns = F.when(here, known.turns(
                         lambda c, tops=tops: F.col(f"`{c}`") if c in records.columns else F.lit(None))
                     ).otherwise(turns)
-    return marked.withColumns({"layout": layout, "turns": turns}).drop("_fingerprint")
+    return marked.withColumns({"layout": layout, "turns": turns}).drop(own)
 
 
 def escape(text: Column) -> Column:
@@ -111,17 +112,19 @@ def format_chats(records: DataFrame) -> DataFrame:
     inside a role or text are escaped, so :func:`parse_chat` gives back every turn exactly.
     ``loss_spans`` holds start and end (code points, end exclusive) of each assistant text, where a
     model is trained to continue. A record without known layout has null in both columns; one with
-    an empty list of turns cannot be told from one without fields, and has null as well.
+    an empty list of turns cannot be told from one without fields, and has null as well. Other
+    columns stay as they are; ``layout``, ``turns``, ``formatted`` and ``loss_spans`` are replaced.
     """
     chats = canonical_turns(records)
     marked = F.transform("turns", lambda t: F.concat(
         F.lit(START), escape(t.role), F.lit(MIDDLE), escape(t.text), F.lit(END)))
-    ends = running_ends(F.transform("marked", lambda m: F.length(m).cast("long")))
+    texts, ends = free_name(chats, "marked"), free_name(chats, "ends")
     spans = F.transform("turns", lambda t, i: F.when(t.role == "assistant", F.struct(
-        (F.get("ends", i) - len(END) - F.length(escape(t.text))).alias("start"),
-        (F.get("ends", i) - len(END)).alias("end"))))
-    return chats.withColumn("marked", marked).withColumn("ends", ends).withColumns(
-        {"formatted": F.array_join("marked", ""), "loss_spans": F.array_compact(spans)}).drop("marked", "ends")
+        (F.get(ends, i) - len(END) - F.length(escape(t.text))).alias("start"),
+        (F.get(ends, i) - len(END)).alias("end"))))
+    return chats.withColumn(texts, marked) \
+        .withColumn(ends, running_ends(F.transform(texts, lambda m: F.length(m).cast("long")))) \
+        .withColumns({"formatted": F.array_join(texts, ""), "loss_spans": F.array_compact(spans)}).drop(texts, ends)
 
 
 def parse_chat(formatted: Column) -> Column:

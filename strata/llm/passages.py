@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.columns import WORD
+from strata.llm.columns import WORD, free_name
 from strata.plans.storage import stage_table
 
 BASES = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9)  # odd, so that they have an inverse
@@ -78,7 +78,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     removed = runs.join(first, ["run", "check"]).where("first != id").groupBy("id").agg(
         F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")) \
         .select("id", places("starts", "ends").alias("places"))
-    kept = docs.drop("removed_lines", "clean_text").withColumn("id", key).join(removed, "id", "left")
-    return kept.withColumn("removed_lines", F.coalesce("places", F.array().cast("array<int>"))).withColumn(
-        "clean_text", F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(
-            F.filter(lines, lambda _, i: ~F.array_contains("places", i)), "\n"))).drop("id", "places")
+    kept = docs.drop("removed_lines", "clean_text")
+    own, gone = free_name(kept, "id"), free_name(kept, "places")
+    return kept.withColumn(own, key).join(removed.toDF(own, gone), own, "left").withColumns({
+        "removed_lines": F.coalesce(gone, F.array().cast("array<int>")),
+        "clean_text": F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(
+            F.filter(lines, lambda _, i: ~F.array_contains(gone, i)), "\n"))}).drop(own, gone)

@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.columns import WORD, bind, words_of
+from strata.llm.columns import WORD, bind, free_name, words_of
 
 SYMBOLS = r"[#*$%&|<>]"
 # Phrases of page furniture and legal notices that carry no text of their own, in lower case.
@@ -81,22 +81,23 @@ def clean_lines(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5,
     columns of these names are replaced.
     """
     text = F.coalesce("text", F.lit(""))
+    judged, measured = free_name(docs, "judged"), free_name(docs, "measured")
     lines = F.transform(F.split(text, "\n"), lambda x: F.struct(x.alias("line"), failed_rule(x).alias("rule")))
     full = F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))
-    left = F.array_join(F.transform(F.filter("lines", lambda x: x.rule.isNull()), lambda x: x.line), "\n")
+    left = F.array_join(F.transform(F.filter(judged, lambda x: x.rule.isNull()), lambda x: x.line), "\n")
     in_words = bind(words_of(F.col("text")), lambda words: F.struct(
         F.size(words).alias("n"), F.length(F.array_join(words, "")).alias("chars"),
         repeated_words(words).alias("repeated")))
-    checked = docs.withColumns({"lines": lines, "in_words": in_words}).withColumns({
-        "n_words": F.col("in_words.n").cast("long"),
-        "word_chars": F.col("in_words.chars").cast("long"),
+    checked = docs.withColumns({judged: lines, measured: in_words}).withColumns({
+        "n_words": F.col(measured).n.cast("long"),
+        "word_chars": F.col(measured).chars.cast("long"),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
         "n_dup_lines": bind(full, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-        "n_repeat_words": F.col("in_words.repeated").cast("long"),
-        "rules": F.array_compact(F.transform("lines", lambda x: x.rule)),
-        "clean_text": F.when(F.exists("lines", lambda x: x.rule.isNotNull()), left).otherwise(F.col("text")),
+        "n_repeat_words": F.col(measured).repeated.cast("long"),
+        "rules": F.array_compact(F.transform(judged, lambda x: x.rule)),
+        "clean_text": F.when(F.exists(judged, lambda x: x.rule.isNotNull()), left).otherwise(F.col("text")),
     })
     base_failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     return checked.withColumn("base_failed", base_failed).withColumn(
         "kept", ~F.col("base_failed") & (F.length("clean_text") >= min_left * F.length("text"))) \
-        .drop("lines", "in_words")
+        .drop(judged, measured)

@@ -243,3 +243,11 @@ def test_ids_stay_as_they_are_and_different_texts_apart(spark):
     assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(table, items).collect()} == {(large, large), (None, 7)}
     classes = Counter((r.doc_id, r.class_id, r.n_links) for r in similarity.similar_texts(table).collect())
     assert classes == Counter({(large, large, 0): 1, (None, None, 1): 2, (None, None, 0): 1, (1, 1, 1): 1, (2, 1, 1): 1, (1, 1, 0): 1})
+
+
+def test_added_columns_leave_others_alone(spark):
+    names = ("marked", "ends", "fingerprint", "judged", "measured", "lines", "in_words", "id", "places", "Marked_", "runs", "same")
+    rows = spark.createDataFrame([(1, "hi", "ho", prose(1), *names)],
+                                 f"doc_id long, prompt string, completion string, text string, {', '.join(f'{c} string' for c in names)}")
+    for added in (chat.format_chats(rows), quality.clean_lines(rows), passages.remove_repeated_passages(rows)):
+        assert tuple(added.select(*names).first()) == names
