@@ -1,5 +1,7 @@
 """Find licence notices in texts and name their families."""
 
+import json
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -8,27 +10,29 @@ from pyspark.sql import functions as F
 
 from strata.llm.columns import bind
 
-# Labelled paragraphs: notices of each family, and other texts. The first of a family is its shortest common notice.
+# Labelled paragraphs: notices of each family, and other texts.
 NOTICES = {
-    "mit": """Released under the MIT License.
+    "mit": """You can use it under the MIT License.
 Licensed under the MIT License.
 This project is licensed under the terms of the MIT license.
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.
 Distributed under the MIT licence, see the LICENSE file.
-MIT License""",
-    "apache": """Licensed under the Apache License, Version 2.0.
+MIT License
+Permission is granted to deal in the Software without restriction, with the rights to merge, publish, sublicense and sell copies of it.
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.""",
+    "apache": """This library uses the Apache License, Version 2.0.
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.
 This software is released under the Apache 2.0 license.
 Released under the Apache License, Version 2.0.
 Apache License Version 2.0, January 2004
 Available under the Apache licence 2.0.""",
-    "gpl": """This work is licensed under the GNU General Public License, version 3.
+    "gpl": """This package is distributed under the GNU General Public License, version 2.
 This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License.
 Licensed under the GNU GPL version 3 or later.
 Released under the GNU General Public License v2.
 GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007
 Distributed under the terms of the GNU Lesser General Public License.""",
-    "creative_commons": """Licensed under CC BY-NC 4.0.
+    "creative_commons": """All photos are licensed under CC BY-NC-SA 3.0.
 This work is licensed under a Creative Commons Attribution 4.0 International License.
 Text is available under the Creative Commons Attribution-ShareAlike License.
 Released under CC BY-SA 3.0.
@@ -82,7 +86,7 @@ This work is licensed under a custom license.
 You may copy and distribute this document freely, provided that this notice is preserved.
 This data set is released under an open data licence.
 Permission is granted to reproduce this text for non-commercial purposes.""",
-    "reserved": """All rights reserved.
+    "reserved": """All rights reserved worldwide.
 Copyright 2020 Example Corp. All rights reserved.
 No part of this publication may be reproduced without prior written permission of the publisher.
 All rights are reserved by the author.
@@ -116,6 +120,12 @@ The following people have written to us: all of them.""",
 TERMS = r"licen[cs]|lizenz|copyright|©|public domain|permission|redistribut|rights? reserved"
 
 
+CANDIDATES = 3  # families that are compared with their examples
+
+# A line of usual width that ends inside a sentence, and its line end, if text follows on the next line.
+WRAPPED = r"(?m)^([^\n]{39,119}[\p{IsLatin}\p{IsGreek}\p{IsCyrillic}0-9,;)\"”-])[ \t]*\r?\n(?=[^\n]*[\p{L}\p{N}])"
+
+
 def grams(text: Column) -> Column:
     """Lower-case words and word pairs of a text, each once."""
     words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
@@ -124,11 +134,11 @@ def grams(text: Column) -> Column:
 
 
 def notices(labelled: DataFrame, paragraphs: DataFrame) -> DataFrame:
-    """Add ``family`` and ``probability`` to ``paragraphs`` (with ``grams``), from rows (text, family).
+    """Add ``families`` (the likeliest first) and ``probability`` to ``paragraphs`` (with ``grams``), from rows (text, family).
 
     A logistic regression over sparse words and word pairs is trained on two thirds of the labelled rows. On the last
     third, which it has not seen, a second one learns how far its best licence score can be trusted. Below a
-    probability of one half the family is ``none``.
+    probability of one half there are no families.
     """
     families = sorted(r.family for r in labelled.select("family").distinct().collect())
     rows = labelled.select(
@@ -140,12 +150,12 @@ def notices(labelled: DataFrame, paragraphs: DataFrame) -> DataFrame:
     model = LogisticRegression(regParam=0.01, maxIter=60).fit(seen.where("nth % 3 != 0"))
 
     def scored(table: DataFrame) -> DataFrame:
-        """The best licence family and its score above that of no licence."""
+        """The best licence families, and the score of the first above that of no licence."""
         scores = vector_to_array("rawPrediction")
         none = families.index("none")
-        best = F.array_max(F.zip_with(scores, F.lit(families), lambda s, f: F.when(
-            f != "none", F.struct(s.alias("score"), f.alias("family")))))
-        plain = model.transform(table).withColumn("best", best).withColumn("score", F.col("best.score") - scores[none])
+        best = F.slice(F.sort_array(F.filter(F.zip_with(scores, F.lit(families), lambda s, f: F.struct(
+            s.alias("score"), f.alias("family"))), lambda x: x.family != "none"), asc=False), 1, CANDIDATES)
+        plain = model.transform(table).withColumn("best", best).withColumn("score", F.col("best")[0].score - scores[none])
         return VectorAssembler(inputCols=["score"], outputCol="margin").transform(
             plain.drop("features", "rawPrediction", "probability", "prediction"))
 
@@ -154,35 +164,43 @@ def notices(labelled: DataFrame, paragraphs: DataFrame) -> DataFrame:
     weight, start = float(trust.coefficients[0]), float(trust.intercept)
     sure = 1 / (1 + F.exp(-(F.col("score") * weight + start)))
     return scored(vocabulary.transform(paragraphs)).withColumn("probability", sure).withColumn(
-        "family", F.when(F.col("probability") >= 0.5, F.col("best.family")).otherwise("none")) \
+        "families", F.when(F.col("probability") >= 0.5, F.transform("best", lambda x: x.family)).otherwise(F.array())) \
         .drop("best", "score", "margin")
 
 
 def find_licences(docs: DataFrame, examples: dict[str, str] | None = None, min_common: float = 0.6) -> DataFrame:
-    """Paragraphs (lines) of all documents that are licence notices.
+    """Paragraphs of all documents that are licence notices. A paragraph is a line, or several that one text is wrapped to.
 
-    A trained classifier names the family of each paragraph or says that there is none. A named family is confirmed by
-    comparison with its examples: one of them must share ``min_common`` of its words and word pairs with the paragraph, and
-    one that no other family has. Other paragraphs that the classifier takes for notices, and that hold one of the
+    A trained classifier names the likeliest families of each paragraph or says that there is none. The first one that a
+    comparison with its examples confirms counts: one of them must share ``min_common`` of its words and word pairs with the
+    paragraph, and one that no other family has. Other paragraphs that the classifier takes for notices, and that hold one of the
     :data:`TERMS`, are of the family ``unknown``.
 
-    Returns (doc_id, paragraph, family, probability, common), one row per notice; ``paragraph`` counts lines from 0. Null and empty texts have none. Repeated rows give repeated results.
+    Returns (doc_id, paragraph, family, probability, common), one row per notice; ``paragraph`` counts from 0, empty
+    lines included. Null and empty texts have none. Repeated rows give repeated results.
     """
     examples = examples or NOTICES
     spark = docs.sparkSession
     labelled = spark.createDataFrame([(text, family, i) for family, texts in examples.items()
                                       for i, text in enumerate(texts.split("\n"))], "text string, family string, nth int")
-    paragraphs = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line")) \
+    joined = F.regexp_replace("text", WRAPPED, "$1 ")
+    paragraphs = docs.select("doc_id", F.posexplode(F.split(joined, "\n")).alias("paragraph", "line")) \
         .where(F.trim("line") != "").select("doc_id", "paragraph", grams(F.col("line")).alias("grams"),
                                             F.lower("line").rlike(TERMS).alias("has_term"))
     known = labelled.where("family not in ('none', 'unknown')").select("family", grams(F.col("text")).alias("grams")).collect()
     held = {family: {x for r in known if r.family == family for x in r.grams} for family in {r.family for r in known}}
-    rows = [(family, [(r.grams, [x for x in r.grams if not any(x in held[f] for f in held if f != family)])
-                      for r in known if r.family == family]) for family in held]
-    templates = spark.createDataFrame(rows, "family string, templates array<struct<grams:array<string>, own:array<string>>>")
-    named = notices(labelled, paragraphs).where("family != 'none'").join(F.broadcast(templates), "family", "left")
-    common = F.coalesce(F.array_max(F.transform("templates", lambda t: F.when(
-        F.arrays_overlap(t.own, "grams"), F.size(F.array_intersect(t.grams, F.col("grams"))) / F.size(t.grams)))), F.lit(0.0))
-    return named.withColumn("common", common).where((F.col("common") >= min_common) | F.col("has_term")).select(
-        "doc_id", "paragraph", F.when(F.col("common") >= min_common, F.col("family")).otherwise("unknown").alias("family"),
-        "probability", "common")
+    by_family = {family: [{"grams": r.grams, "own": [x for x in r.grams if not any(x in held[f] for f in held if f != family)]}
+                          for r in known if r.family == family] for family in held}
+    templates = F.from_json(F.lit(json.dumps(by_family)), "map<string, array<struct<grams:array<string>, own:array<string>>>>")
+
+    def common(family: Column) -> Column:
+        """The largest share that an example of the family has in common with the paragraph."""
+        return F.coalesce(F.array_max(F.transform(templates[family], lambda t: F.when(
+            F.arrays_overlap(t.own, "grams"), F.size(F.array_intersect(t.grams, F.col("grams"))) / F.size(t.grams)))), F.lit(0.0))
+
+    compared = F.transform("families", lambda f: F.struct(f.alias("family"), common(f).alias("common")))
+    return notices(labelled, paragraphs).where(F.size("families") > 0).withColumn("compared", compared).withColumn(
+        "confirmed", F.get(F.filter("compared", lambda x: x.common >= min_common), F.lit(0))) \
+        .where(F.col("confirmed").isNotNull() | F.col("has_term")).select(
+        "doc_id", "paragraph", F.coalesce("confirmed.family", F.lit("unknown")).alias("family"), "probability",
+        F.coalesce("confirmed.common", F.col("compared")[0].common).alias("common"))

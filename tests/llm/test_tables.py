@@ -251,3 +251,19 @@ def test_added_columns_leave_others_alone(spark):
                                  f"doc_id long, prompt string, completion string, text string, {', '.join(f'{c} string' for c in names)}")
     for added in (chat.format_chats(rows), quality.clean_lines(rows), passages.remove_repeated_passages(rows)):
         assert tuple(added.select(*names).first()) == names
+
+
+def test_wrapped_licence_texts_get_their_family(spark):
+    texts = {"mit": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software.""", "apache": """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.""", "bsd": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:""", "gpl": """This program is free software; you can redistribute it and/or modify it
+under the terms of the GNU General Public License as published by the Free
+Software Foundation; either version 2 of the License, or (at your option) any
+later version."""}
+    rows = [(i, f"{prose(i)}\n\n{text}\n\n{prose(i + 9)}") for i, text in enumerate(texts.values())]
+    got = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in got) == [(i, 2, family) for i, family in enumerate(texts)]
