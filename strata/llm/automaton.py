@@ -70,21 +70,23 @@ def byte_set(op, value) -> frozenset[int]:
 
 class Automaton(NamedTuple):
     """``kinds`` translates bytes to columns. ``table[state + column]`` is the next state, and a scan
-    starts at 0. A state from ``first`` on ends a match; ``found[state // width]`` has a bit for each
-    pattern that it ends."""
+    starts at ``begin``. A state from ``first`` on ends a match; ``found[state // width]`` has a bit for each
+    pattern that it ends, ``live`` one for each that it may still end later on."""
     kinds: bytes
     width: int
     table: np.ndarray
     found: np.ndarray
+    live: np.ndarray
+    begin: int
     first: int
 
     def as_lists(self) -> "Automaton":
         """The same with lists, which a loop reads faster; arrays travel to the workers better."""
-        return self._replace(table=self.table.tolist(), found=self.found.tolist())
+        return self._replace(table=self.table.tolist(), found=self.found.tolist(), live=self.live.tolist())
 
 
-def compile_rules(patterns: list[str]) -> Automaton:
-    """An automaton that looks for all ``patterns`` at once.
+def compile_rules(patterns: list[str], anywhere: bool = True) -> Automaton:
+    """An automaton that looks for all ``patterns`` at once: ``anywhere``, or only from where a scan starts.
 
     Patterns use ASCII literals, sets, groups, alternatives and repeats. Subset construction makes the
     automaton deterministic, and merging states that no input tells apart makes it minimal.
@@ -98,12 +100,12 @@ def compile_rules(patterns: list[str]) -> Automaton:
     column = [kinds.setdefault(tuple(b in chars for chars in sets), len(kinds)) for b in range(256)]
     sample = [column.index(k) for k in range(len(kinds))]
 
-    root = nfa.closure([begin])
+    root, again = nfa.closure([begin]), {begin} if anywhere else set()
     numbers, todo, rows = {root: 0}, [root], []
     for states in todo:
         row = []
         for byte in sample:
-            after = nfa.closure({begin, *(end for s in states for chars, end in nfa.moves[s] if byte in chars)})
+            after = nfa.closure({*again, *(end for s in states for chars, end in nfa.moves[s] if byte in chars)})
             if after not in numbers:
                 numbers[after] = len(numbers)
                 todo.append(after)
@@ -120,17 +122,52 @@ def compile_rules(patterns: list[str]) -> Automaton:
     order = sorted(range(n), key=lambda g: (found[one[g]] > 0, g != group[0]))
     place = np.argsort(order)
     marks = found[one[order]]
-    table = place[group[rows[one[order]]]] * len(sample)
-    return Automaton(bytes(column), len(sample), table.ravel().astype(np.int32), marks,
-                     int((marks == 0).sum()) * len(sample))
+    after = place[group[rows[one[order]]]]
+    live, before = marks, None
+    while not np.array_equal(live, before):
+        live, before = live | np.bitwise_or.reduce(live[after], axis=1), live
+    width = len(sample)
+    return Automaton(bytes(column), width, (after * width).ravel().astype(np.int32), marks, live,
+                     int(place[group[0]]) * width, int((marks == 0).sum()) * width)
 
 
 def rules_in(data: bytes, scan: Automaton) -> int:
     """A bit for each pattern that occurs in ``data``, found in one pass over its bytes."""
     table, first = scan.table, scan.first
-    state = rules = 0
+    state, rules = scan.begin, 0
     for column in data.translate(scan.kinds):
         state = table[state + column]
         if state >= first:
             rules |= scan.found[state // scan.width]
     return rules
+
+
+def spans_in(data: bytes, scan: Automaton, rules: int) -> list[tuple[int, int, int]]:
+    """(start, rule, end) of every match, for an automaton that matches from where a scan starts.
+
+    Each rule takes its leftmost match, as long as it can be, and goes on behind it. The automaton holds the patterns of
+    all ``rules`` and then, in the same order, those of matches that are long enough; other matches are dropped, but
+    the search goes on behind them all the same. A scan ends once no rule that is free at its start can match.
+    """
+    table, found, live, width = scan.table, scan.found, scan.live, scan.width
+    columns = data.translate(scan.kinds)
+    spans, taken, free = [], [0] * rules, (1 << rules) - 1
+    for start in range(len(columns)):
+        if start in taken:
+            free = sum(1 << i for i in range(rules) if taken[i] <= start)
+        state, ends = scan.begin, {}
+        for at in range(start, len(columns)):
+            state = table[state + columns[at]]
+            here = state // width
+            if not live[here] & free:
+                break
+            if found[here] & free:
+                ends[found[here]] = at + 1
+        for i in range(rules) if ends else ():
+            end, kept = max(((end, bits >> rules + i & 1) for bits, end in ends.items() if bits >> i & 1), default=(0, 0))
+            if end and free >> i & 1:
+                taken[i] = end
+                free &= ~(1 << i)
+                if kept:
+                    spans.append((start, i, end))
+    return spans

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.automaton import Automaton, compile_rules, rules_in
+from strata.llm.automaton import Automaton, compile_rules, rules_in, spans_in
 from strata.llm.text import joined_spans
 
 
@@ -20,13 +20,15 @@ class Rule(NamedTuple):
     part: int = 0
     least: int = 0
 
-    def shortest(self) -> str:
-        """The pattern with its last repeat bounded below, so that it matches long candidates only."""
+    def long_enough(self, more: str = ",") -> str:
+        """The pattern with its last repeat bounded below, so that it matches long candidates only.
+
+        Without ``more``, it ends as soon as a candidate is long enough."""
         if not self.least:
             return self.pattern
         head, last = re.fullmatch(r"(.*?)(\[[^\]]+\])\+(\)?)", self.pattern).group(1, 2)
         fixed = len(head) if not self.part else 0
-        return f"{head.rpartition('(')[0] if self.part else head}{last}{{{self.least - fixed}}}"
+        return f"{head.rpartition('(')[0] if self.part else head}{last}{{{self.least - fixed}{more}}}"
 
 
 def either_case(word: str) -> str:
@@ -45,21 +47,31 @@ RULES = (
 BASE = 3  # the first rules, which have counts of their own
 
 
-def find_spans(text: str, rules: tuple[Rule, ...], patterns: list[re.Pattern], scan: Automaton) -> list[tuple]:
-    """(kind, start, end) in code points, by start and then in the order of the rules.
+class Scanner(NamedTuple):
+    """``search`` sees in one pass over the bytes of a text which lines hold a secret; ``match`` says where."""
+    search: Automaton
+    match: Automaton
 
-    No rule matches across lines. The automaton says which rules occur in a line; their expressions then
-    give the exact spans, leftmost first and without overlaps.
-    """
+    @classmethod
+    def of(cls, rules: tuple[Rule, ...]) -> "Scanner":
+        return cls(compile_rules([rule.long_enough("") for rule in rules]),
+                   compile_rules([*(rule.pattern for rule in rules), *(rule.long_enough() for rule in rules)], anywhere=False))
+
+    def as_lists(self) -> "Scanner":
+        return Scanner(self.search.as_lists(), self.match.as_lists())
+
+
+def find_spans(text: str, rules: tuple[Rule, ...], scanner: Scanner) -> list[tuple]:
+    """(kind, start, end) in code points, by start and then in the order of the rules; no rule matches across lines."""
     spans, offset = [], 0
     for line in text.split("\n"):
-        found = rules_in(line.encode("utf-8", "surrogatepass"), scan)
-        for i, rule in enumerate(rules):
-            if found >> i & 1:
-                spans += [(offset + m.start(), i, offset + m.end()) for m in patterns[i].finditer(line)
-                          if len(m[rule.part]) >= rule.least]
+        data = line.encode("utf-8", "surrogatepass")
+        if rules_in(data, scanner.search):
+            for start, i, end in spans_in(data, scanner.match, len(rules)):
+                before = start if line.isascii() else len(data[:start].decode("utf-8", "surrogatepass"))
+                spans.append((rules[i].kind, offset + before, offset + before + end - start))  # a secret is ASCII
         offset += len(line) + 1
-    return [(rules[i].kind, start, end) for start, i, end in sorted(spans)]
+    return spans
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -70,15 +82,15 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     Every input row gives one row, also repeated ones. Matches that are too short are dropped, and the
     search goes on behind them. Each task reads one batch of rows at a time.
     """
-    scan = compile_rules([rule.shortest() for rule in rules])
+    scanner = Scanner.of(rules)
     base = [rule.kind for rule in rules[:BASE]]
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        patterns, lists = [re.compile(rule.pattern) for rule in rules], scan.as_lists()
+        lists = scanner.as_lists()
         for batch in batches:
             rows = []
             for text in batch.text:
-                spans = find_spans(text or "", rules, patterns, lists)
+                spans = find_spans(text or "", rules, lists)
                 own = [s for s in spans if s[0] in base]
                 rows.append([*(sum(s[0] == kind for s in own) for kind in base),
                              hashlib.sha256(joined_spans(own).encode()).hexdigest(), joined_spans(spans)])

@@ -4,7 +4,6 @@ import random
 import re
 
 from strata.llm import pii, secrets
-from strata.llm.automaton import compile_rules
 
 
 def strings(parts: list[str], n: int):
@@ -13,17 +12,24 @@ def strings(parts: list[str], n: int):
 
 
 def test_automaton_finds_what_the_rules_match():
-    scan = compile_rules([rule.shortest() for rule in secrets.RULES]).as_lists()
+    scanner = secrets.Scanner.of(secrets.RULES).as_lists()
     patterns = [re.compile(rule.pattern) for rule in secrets.RULES]
     parts = ["password", "Secret", "api_key", "APIKEY", "=", ":", " ", '"', "AKIA", "ABCD1234EFGH", "deadbeef" * 2,
-             "0123456789abcdef", "é", "\n", "xoxb-1", "eyJab", ".", "short", "longenough1"]
+             "0123456789abcdef", "é", "\n", "xoxb-1", "eyJab", ".", "short", "longenough1",
+             "-----BEGIN ", "PRIVATE KEY-----", "eyJa.eyJ"]
     for text in strings(parts, 5000):
         want = sorted((m.start(), i, m.end()) for i, rule in enumerate(secrets.RULES)
                       for m in patterns[i].finditer(text) if len(m[rule.part]) >= rule.least)
-        assert secrets.find_spans(text, secrets.RULES, patterns, scan) == [
+        assert secrets.find_spans(text, secrets.RULES, scanner) == [
             (secrets.RULES[i].kind, a, b) for a, i, b in want]
 
 
+def test_long_runs_take_linear_time():
+    scanner = secrets.Scanner.of(secrets.RULES).as_lists()
+    text = "é " + "deadbeef" * 50_000 + " token=short token=" + "A1" * 50_000  # made up
+    assert secrets.find_spans(text, secrets.RULES, scanner) == [("hex", 2, 400_002), ("assign", 400_015, 500_021)]
+
+
 def test_exact_personal_data():
     rules = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+){3}",
              "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
