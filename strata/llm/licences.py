@@ -123,7 +123,8 @@ TERMS = r"licen[cs]|lizenz|copyright|©|public domain|permission|redistribut|rig
 CANDIDATES = 3  # families that are compared with their examples
 
 # A line of usual width that ends inside a sentence, and its line end, if text follows on the next line.
-WRAPPED = r"(?m)^([^\n]{39,119}[\p{IsLatin}\p{IsGreek}\p{IsCyrillic}0-9,;)\"”-])[ \t]*\r?\n(?=[^\n]*[\p{L}\p{N}])"
+WRAPPED = (r"(?m)^([^\n]{40,120}+)(?<=[\p{IsLatin}\p{IsGreek}\p{IsCyrillic}0-9,;)\"”-][ \t\r]{0,3})\n"
+           r"(?=[^\n\p{L}\p{N}]*+[\p{L}\p{N}])")
 
 
 def grams(text: Column) -> Column:
@@ -134,11 +135,12 @@ def grams(text: Column) -> Column:
 
 
 def notices(labelled: DataFrame, paragraphs: DataFrame) -> DataFrame:
-    """Add ``families`` (the likeliest first) and ``probability`` to ``paragraphs`` (with ``grams``), from rows (text, family).
+    """Those of ``paragraphs`` (with ``grams``) that are licence notices, by the examples in ``labelled`` (text, family), with
+    their likeliest ``families``, the best first, and ``probability``.
 
     A logistic regression over sparse words and word pairs is trained on two thirds of the labelled rows. On the last
-    third, which it has not seen, a second one learns how far its best licence score can be trusted. Below a
-    probability of one half there are no families.
+    third, which it has not seen, a second one learns how far its best licence score can be trusted. Notices
+    have a probability of one half or more.
     """
     families = sorted(r.family for r in labelled.select("family").distinct().collect())
     rows = labelled.select(
@@ -149,13 +151,12 @@ def notices(labelled: DataFrame, paragraphs: DataFrame) -> DataFrame:
     seen = vocabulary.transform(rows)
     model = LogisticRegression(regParam=0.01, maxIter=60).fit(seen.where("nth % 3 != 0"))
 
+    scores, none = vector_to_array("rawPrediction"), families.index("none")
+
     def scored(table: DataFrame) -> DataFrame:
-        """The best licence families, and the score of the first above that of no licence."""
-        scores = vector_to_array("rawPrediction")
-        none = families.index("none")
-        best = F.slice(F.sort_array(F.filter(F.zip_with(scores, F.lit(families), lambda s, f: F.struct(
-            s.alias("score"), f.alias("family"))), lambda x: x.family != "none"), asc=False), 1, CANDIDATES)
-        plain = model.transform(table).withColumn("best", best).withColumn("score", F.col("best")[0].score - scores[none])
+        """The score of the best licence family above that of no licence."""
+        best = F.greatest(*[F.col("scores")[i] for i in range(len(families)) if i != none])
+        plain = model.transform(table).withColumn("scores", scores).withColumn("score", best - F.col("scores")[none])
         return VectorAssembler(inputCols=["score"], outputCol="margin").transform(
             plain.drop("features", "rawPrediction", "probability", "prediction"))
 
@@ -163,9 +164,10 @@ def notices(labelled: DataFrame, paragraphs: DataFrame) -> DataFrame:
     rows.unpersist()
     weight, start = float(trust.coefficients[0]), float(trust.intercept)
     sure = 1 / (1 + F.exp(-(F.col("score") * weight + start)))
-    return scored(vocabulary.transform(paragraphs)).withColumn("probability", sure).withColumn(
-        "families", F.when(F.col("probability") >= 0.5, F.transform("best", lambda x: x.family)).otherwise(F.array())) \
-        .drop("best", "score", "margin")
+    ranked = F.sort_array(F.filter(F.zip_with("scores", F.lit(families), lambda s, f: F.struct(
+        s.alias("score"), f.alias("family"))), lambda x: x.family != "none"), asc=False)
+    return scored(vocabulary.transform(paragraphs)).withColumn("probability", sure).where("probability >= 0.5").withColumn(
+        "families", F.transform(F.slice(ranked, 1, CANDIDATES), lambda x: x.family)).drop("scores", "score", "margin")
 
 
 def find_licences(docs: DataFrame, examples: dict[str, str] | None = None, min_common: float = 0.6) -> DataFrame:
@@ -199,7 +201,7 @@ def find_licences(docs: DataFrame, examples: dict[str, str] | None = None, min_c
             F.arrays_overlap(t.own, "grams"), F.size(F.array_intersect(t.grams, F.col("grams"))) / F.size(t.grams)))), F.lit(0.0))
 
     compared = F.transform("families", lambda f: F.struct(f.alias("family"), common(f).alias("common")))
-    return notices(labelled, paragraphs).where(F.size("families") > 0).withColumn("compared", compared).withColumn(
+    return notices(labelled, paragraphs).withColumn("compared", compared).withColumn(
         "confirmed", F.get(F.filter("compared", lambda x: x.common >= min_common), F.lit(0))) \
         .where(F.col("confirmed").isNotNull() | F.col("has_term")).select(
         "doc_id", "paragraph", F.coalesce("confirmed.family", F.lit("unknown")).alias("family"), "probability",
