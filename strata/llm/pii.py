@@ -30,11 +30,11 @@ See chapter 3.2.1 on page 117.
 Pay with {card:4111 1111 1111 1111} today.
 Card {card:5500-0000-0000-0004} expires 09/27.
 His card number {card:4012888888881881} was refused.
-Cards {card:7536784127813050} {card:4845168114407329} are blocked.
+Cards {card:7453331478932888} {card:4040723862551182} are blocked.
 They stored {card:3782 822463 10005} in plain text.
 The number {card:6011000990139424} is on the slip.
 Charge {card:4929123412341234}, please.
-Old card {card:9807915762804490} was replaced in 2019.
+Old card {card:9487333113879819} was replaced in 2019.
 Call {phone:+1 (415) 555-0132} after 6 pm.
 Call {phone:(212) 555-0187} or {phone:(212) 555-0188} for help.
 Ring {phone:555-0143} and ask for Ann.
@@ -52,9 +52,9 @@ It is 384400 km away, or 1.28 light seconds.
 Add 250 g flour, 2 eggs and 1/2 l milk.
 Samples 1 2 3 4 5 6 7 8 9 10 were lost.
 Table 12: 0.13 0.27 0.55 0.91 0.99
-The id 04dbebab91ab85687d33 has 20 signs.
-Commit ab8ca1b325bc4f85aa6a79e73fc4cbfc2098878e broke 2 tests.
-Key 9233a8ecf7c5b09fe5949719b6b82bc439e9329b is 40 signs long.
+The id cd28d6e89c6a198f69a0 has 20 signs.
+Commit be3e00fc36480de2bd5ce366b517da60fb69e070 broke 2 tests.
+Key 93af0473184cf29a1677cffcd988d7c654313a3b is 40 signs long.
 Results improved by 10-15 percent in 2018-2019.
 Flight LH400 lands at 13.40 at gate B22.
 """.strip().split("\n")
