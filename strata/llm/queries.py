@@ -25,13 +25,11 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shard and slot of every document, with the size and checksum of its text."""
+    """Shard and slot of every document, with the size and checksum of its text as it lies in its shard."""
     text = F.coalesce("text", F.lit(""))
-    rows = documents(spark, data_dir).select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return sharding.shuffle_into_shards(rows, SHARDS).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+    return sharding.shuffle_into_shards(documents(spark, data_dir), SHARDS).select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:

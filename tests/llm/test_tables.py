@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm import chat, decontamination, licences, mixing, passages, quality, secrets, sharding, similarity
+from strata.llm import chat, decontamination, licences, mixing, passages, quality, queries, secrets, sharding, similarity
 from strata.llm.columns import uniform
 from strata.llm.hypergeometric import hypergeometric
 from strata.llm.pii import find_personal_data
@@ -45,6 +45,14 @@ def test_shards_have_exact_sizes_and_gapless_slots(docs):
     assert sharding.shuffle_into_shards(docs.limit(0), 5).count() == 0
 
 
+def test_whole_documents_go_into_the_shards(docs, tmp_path, monkeypatch):
+    docs.drop("shard").write.parquet(f"{tmp_path}/documents.parquet")
+    dealt, shuffle = [], sharding.shuffle_into_shards
+    monkeypatch.setattr(sharding, "shuffle_into_shards", lambda rows, *more: dealt.append(rows) or shuffle(rows, *more))
+    assert queries.shard_documents(docs.sparkSession, str(tmp_path)).count() == docs.count()
+    assert dealt[0].columns == ["doc_id", "text", "source"]
+
+
 def test_mix_meets_targets_and_repeats(docs):
     plan = mixing.plan_mix(docs).select("doc_id", "source", "words", "source_words", "target", "draws").collect()
     assert len(plan) == docs.count()
