@@ -1,5 +1,8 @@
 """Batch loads: tables written, re-runs give the same tables, audit rows, quarantine, catalog."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +71,21 @@ def test_failed_step_is_audited_and_raised(spark, scratch):
     assert row["status"] == "failed" and "ZeroDivisionError" in row["error"]
 
 
+def test_appends_at_the_same_time_lose_nothing(spark, scratch):
+    def slowly(batches):
+        time.sleep(4)
+        yield from batches
+
+    loads.create_namespaces(spark)
+    slow, fast = spark.range(3).mapInArrow(slowly, "id long"), spark.range(3, 5)
+    with ThreadPoolExecutor() as pool:
+        first = pool.submit(loads.append_rows, slow, "meta.appended", f"{scratch}/warehouse")
+        time.sleep(1)
+        loads.append_rows(fast, "meta.appended", f"{scratch}/warehouse")
+        first.result()
+    assert sorted(r.id for r in spark.table("meta.appended").collect()) == [0, 1, 2, 3, 4]
+
+
 def test_bronze_load_and_quarantine_agree(spark, small):
     counts = jobs.load_bronze(spark, small).collect()
     rejected = jobs.bronze_quarantine(spark, small)
