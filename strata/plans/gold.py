@@ -81,9 +81,12 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Cleansed order lines with product and customer surrogate keys looked up by natural key."""
+    """Cleansed order lines with product and customer surrogate keys looked up by natural key.
+
+    The lines are shuffled by customer at every size, so the lines of a customer are stored together. Later sums and
+    distinct counts per customer then combine most rows before they are shuffled."""
     prod = products.select(F.col("product_number").alias("_pn"), "product_key")
-    cust = customers.select(F.col("customer_id").alias("_cid"), "customer_key")
+    cust = customers.select(F.col("customer_id").alias("_cid"), "customer_key").hint("merge")
     df = lookup_join(sales, prod, "sls_prd_key", "_pn")
     df = lookup_join(df, cust, "sls_cust_id", "_cid")
     return df.select(

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from strata import jobs
 from strata.operators import checks
 from strata.operators.keys import dense_key
+from strata.plans.duplicates import similar_names
 from strata.plans.storage import lookup_join
+from strata.plans.warehouse import warehouse
 from tests.conftest import data_root
 
 
@@ -77,3 +79,7 @@ def test_missing_reference_shuffle_path_keeps_null_keys(spark):
 
 def sorted_rows_kv(df):
     return sorted((tuple(r) for r in df.select("k", "v").collect()), key=repr)
+
+
+def test_order_lines_are_shuffled_by_customer_at_every_size(spark):
+    assert "SortMergeJoin" in plan_text(warehouse(spark, f"{data_root()}/sf0.001").keyed_sales)
