@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.plans.storage import join_on_key
+from strata.plans.storage import join_on_key, stage_table
 
 
 def duplicate_keys(df: DataFrame, key: str, out: str = "row_count", null_group: bool = True) -> DataFrame:
@@ -54,12 +54,19 @@ def domain_profile(layer: str, table: str, df: DataFrame, cols: Sequence[str]) -
                     "column_name", "value", "row_count"))
 
 
-def missing_reference(df: DataFrame, col: str, ref: DataFrame, ref_col: str) -> DataFrame:
-    """Rows of ``df`` whose ``col`` equals no ``ref_col`` of ``ref`` (NULL matches nothing).
+def unknown_keys(df: DataFrame, col: str, ref: DataFrame, ref_col: str) -> DataFrame:
+    """The distinct values of ``col`` that equal no ``ref_col`` of ``ref``, as ``_unknown`` (NULL is left out).
+
+    They are few in most tables and stored, so that Spark knows their size: the rows of ``df`` are then shuffled only
+    if there are too many unknown keys for a broadcast."""
+    keys = df.select(F.col(col).alias("_unknown")).where(F.col("_unknown").isNotNull()).distinct()
+    known = ref.select(F.col(ref_col).cast(df.schema[col].dataType).alias("_unknown"))
+    return stage_table(keys.join(known, "_unknown", "left_anti"), "unknown_keys")
 
-    The reference keys are de-duplicated first; see :func:`strata.plans.storage.join_on_key`."""
-    keys = ref.select(F.col(ref_col).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
-    return join_on_key(df, keys, col, "_ref", "left_anti")
+
+def missing_reference(df: DataFrame, col: str, ref: DataFrame, ref_col: str) -> DataFrame:
+    """Rows of ``df`` whose ``col`` equals no ``ref_col`` of ``ref`` (NULL matches nothing)."""
+    return mark_unknown(df, col, ref, ref_col, "_missing").where("_missing").drop("_missing")
 
 
 def invalid_int_dates(df: DataFrame, id_cols: Sequence[str], date_cols: Sequence[str],
@@ -87,10 +94,10 @@ def unbalanced_measures(total: str, qty: str, price: str) -> Column:
             | (s != q.cast("bigint") * p.cast("bigint")))
 
 
-def mark_known(df: DataFrame, col: str, ref: DataFrame, ref_col: str, name: str) -> DataFrame:
-    """``df`` with ``name``: true where ``col`` equals a ``ref_col`` of ``ref``, else NULL."""
-    keys = ref.select(F.col(ref_col).alias("_ref")).where(F.col("_ref").isNotNull()).distinct().withColumn(name, F.lit(True))
-    return join_on_key(df, keys, col, "_ref", "left").drop("_ref")
+def mark_unknown(df: DataFrame, col: str, ref: DataFrame, ref_col: str, name: str) -> DataFrame:
+    """``df`` with ``name``: whether ``col`` equals no ``ref_col`` of ``ref`` (true where it is NULL)."""
+    marked = join_on_key(df, unknown_keys(df, col, ref, ref_col), col, "_unknown", "left")
+    return marked.withColumn(name, F.col(col).isNull() | F.col("_unknown").isNotNull()).drop("_unknown")
 
 
 def broken_rules(df: DataFrame, rules: Sequence[tuple[str, Column, Sequence]]) -> DataFrame:

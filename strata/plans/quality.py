@@ -214,13 +214,13 @@ RULES: dict[str, Callable[[Warehouse], DataFrame]] = {
 
 def broken_line_rules(w: Warehouse) -> DataFrame:
     """What the rules on single order lines find, raw and cleansed, in one pass over the lines."""
-    lines = checks.mark_known(w.raw["crm_sales_details"], "sls_prd_key", w.silver_products, "prd_key", "known_product")
-    lines = checks.mark_known(lines, "sls_cust_id", w.silver_customers, "cst_id", "known_customer")
+    lines = checks.mark_unknown(w.raw["crm_sales_details"], "sls_prd_key", w.silver_products, "prd_key", "unknown_product")
+    lines = checks.mark_unknown(lines, "sls_cust_id", w.silver_customers, "cst_id", "unknown_customer")
     price = repaired_price(*MEASURES)
     ids = ["sls_ord_num", "sls_prd_key"]
     return checks.broken_rules(lines, [
-        ("dq_unknown_sales_products", F.col("known_product").isNull(), ids),
-        ("dq_unknown_sales_customers", F.col("sls_cust_id").isNotNull() & F.col("known_customer").isNull(),
+        ("dq_unknown_sales_products", F.col("unknown_product"), ids),
+        ("dq_unknown_sales_customers", F.col("sls_cust_id").isNotNull() & F.col("unknown_customer"),
          ["sls_ord_num", "sls_cust_id"]),
         *[("dq_invalid_int_dates", checks.invalid_int_date(c, DATE_LOW, DATE_HIGH),
            [*ids, F.lit(c).alias("column_name"), F.col(c).alias("value")]) for c in DATES],
@@ -232,11 +232,11 @@ def broken_line_rules(w: Warehouse) -> DataFrame:
 
 def broken_fact_rules(w: Warehouse) -> DataFrame:
     """Fact rows without a customer or product, in one pass over the fact."""
-    fact = checks.mark_known(w.fact_sales, "customer_key", w.dim_customers, "customer_key", "known_customer")
-    fact = checks.mark_known(fact, "product_key", w.dim_products, "product_key", "known_product")
+    fact = checks.mark_unknown(w.fact_sales, "customer_key", w.dim_customers, "customer_key", "unknown_customer")
+    fact = checks.mark_unknown(fact, "product_key", w.dim_products, "product_key", "unknown_product")
     columns = ["order_number", "order_date", "sales_amount"]
-    return checks.broken_rules(fact, [("dq_orphan_fact_customers", F.col("known_customer").isNull(), columns),
-                                      ("dq_orphan_fact_products", F.col("known_product").isNull(), columns)])
+    return checks.broken_rules(fact, [("dq_orphan_fact_customers", F.col("unknown_customer"), columns),
+                                      ("dq_orphan_fact_products", F.col("unknown_product"), columns)])
 
 
 # Rules that share a pass over a large table.

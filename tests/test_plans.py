@@ -83,3 +83,10 @@ def sorted_rows_kv(df):
 
 def test_order_lines_are_shuffled_by_customer_at_every_size(spark):
     assert "SortMergeJoin" in plan_text(warehouse(spark, f"{data_root()}/sf0.001").keyed_sales)
+
+
+def test_few_unknown_keys_leave_the_rows_where_they_are(spark):
+    many = spark.range(3_000_000).withColumnRenamed("id", "k")  # too many for a broadcast
+    found = checks.missing_reference(spark.range(2_999_990, 3_000_002).withColumnRenamed("id", "k"), "k", many, "k")
+    assert sorted(r.k for r in found.collect()) == [3_000_000, 3_000_001]
+    assert "hashpartitioning" not in plan_text(found)
