@@ -1,6 +1,6 @@
 """People who are probably in the customer dimension more than once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.groups import linked_groups
@@ -28,9 +28,9 @@ def similar_names(names: DataFrame) -> DataFrame:
         .select("customer_id", "birth_date", "as.*")
     key = ["birth_date", "place", "form"]
     # At place 0 stand whole names, and shortened ones that link to a whole name but not to each other.
-    least = forms.groupBy(key).agg(F.min(F.when(F.col("meets"), F.col("customer_id"))).alias("least"), F.count("*").alias("n")) \
-        .where("least is not null and n > 1").drop("n")
-    return forms.join(least, key).where("customer_id != least").select(F.col("customer_id").alias("a"), F.col("least").alias("b"))
+    # Names differ, so few share a form: each group fits its task, and the forms are shuffled only once.
+    least = F.min(F.when(F.col("meets"), F.col("customer_id"))).over(Window.partitionBy(*key))
+    return forms.withColumn("least", least).where("customer_id != least").select(F.col("customer_id").alias("a"), F.col("least").alias("b"))
 
 
 def likely_duplicate_customers(customers: DataFrame) -> DataFrame:

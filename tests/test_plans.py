@@ -90,3 +90,12 @@ def test_few_unknown_keys_leave_the_rows_where_they_are(spark):
     found = checks.missing_reference(spark.range(2_999_990, 3_000_002).withColumnRenamed("id", "k"), "k", many, "k")
     assert sorted(r.k for r in found.collect()) == [3_000_000, 3_000_001]
     assert "hashpartitioning" not in plan_text(found)
+
+
+def test_forms_of_names_are_shuffled_once(spark):
+    names = spark.createDataFrame([(1, "1990-01-01", "ann lee"), (2, "1990-01-01", "anne lee")],
+                                  "customer_id long, birth_date string, name string")
+    links = similar_names(names)
+    with no_broadcast(spark):
+        assert links._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {(r.a, r.b) for r in links.collect()} == {(2, 1)}
