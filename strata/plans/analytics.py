@@ -128,10 +128,12 @@ def category_share_of_sales(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 def sales_by_category_year(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Per category and order year: sales, distinct customers, quantity and the category's share
-    of that year's sales. Order lines are first reduced to one row per product, year and customer
-    (combined map-side), so the join to the products carries far fewer rows than the fact."""
-    year = F.year("order_date").alias("order_year")
-    per_key = (_dated(fact).groupBy("product_key", year, "customer_key")
+    of that year's sales. Order lines are first reduced to one row per product, year and customer. Most
+    of these groups have one line, so the lines are shuffled first: a task then holds the groups of one
+    partition, however large the files are."""
+    keys = ["product_key", "order_year", "customer_key"]
+    lines = _dated(fact).select(*keys[::2], F.year("order_date").alias("order_year"), "sales_amount", "quantity")
+    per_key = (lines.repartition(*keys).groupBy(*keys)
                .agg(F.sum("sales_amount").alias("_s"), F.sum("quantity").alias("_q")))
     cats = (per_key.join(products.select("product_key", "category"), "product_key", "left")
             .groupBy("category", "order_year")

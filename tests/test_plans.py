@@ -99,3 +99,8 @@ def test_forms_of_names_are_shuffled_once(spark):
     with no_broadcast(spark):
         assert links._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert {(r.a, r.b) for r in links.collect()} == {(2, 1)}
+
+
+def test_lines_are_shuffled_before_they_are_grouped_by_customer(spark):
+    yearly = jobs.sales_by_category_year(spark, f"{data_root()}/sf0.001")
+    assert "REPARTITION_BY_COL" in yearly._jdf.queryExecution().executedPlan().toString()
