@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +45,15 @@ def test_load_silver_counts_and_rerun_gives_same_tables(spark, small):
     assert table_rows(spark, "silver.crm_sales_details") == before
 
 
+def test_order_lines_are_stored_by_date_and_compressed_well(spark, small, tmp_path):
+    loads.load_silver(spark, small, root=str(tmp_path))
+    files = list(tmp_path.glob("silver/crm_sales_details/run=*/*.parquet"))
+    assert files and all(f.name.endswith(".zstd.parquet") for f in files)
+    for f in files:
+        dates = [d for d in pq.read_table(f)["sls_order_dt"].to_pylist() if d]
+        assert dates == sorted(dates)
+
+
 def test_load_gold_matches_queries_and_partitions_fact(spark, small):
     counts = {r["table_name"]: r["row_count"] for r in jobs.load_gold(spark, small).collect()}
     assert counts["dim_customers"] == jobs.dim_customers(spark, small).count()

@@ -48,6 +48,12 @@ def test_lookup_join_shuffle_path_equals_broadcast_path(spark):
     assert large.where(F.col("k").isNull() & F.col("sk").isNotNull()).count() == 0
 
 
+def test_lookup_join_shuffles_no_helper_columns(spark):
+    fact, lookup = spark.range(100).select(F.col("id").alias("k")), spark.range(9).select(F.col("id").alias("key"))
+    plan = lookup_join(fact, lookup.withColumn("sk", F.lit(1)), "k", "key")._jdf.queryExecution().optimizedPlan().toString()
+    assert "xxhash64" in plan and not [line for line in plan.splitlines() if "Project" in line and "xxhash64" in line]
+
+
 def test_dense_key_never_uses_a_single_partition(spark):
     df = spark.range(5000).select((F.col("id") % 97).alias("a"), F.col("id").alias("b"))
     keyed = dense_key(df, ["a", "b"], "k", buckets=8)
