@@ -77,7 +77,7 @@ def keyed_dimension(rows: DataFrame, name: str, keys: str, ids: Sequence[str], o
     spark, key = rows.sparkSession, GOLD[name].fieldNames()[0]
     columns = [*ids, "place", key]
     given = spark.table(keys) if spark.catalog.tableExists(keys) else \
-        position_within(spark.table(f"gold.{name}"), ids, [key], "place").select(columns)
+        position_within(spark.table(f"gold.{name}").select(*ids, key), ids, [key], "place").select(columns)
     keyed = stage_table(with_lasting_keys(rows, given, ids, key, order), name)
     replace_table(given.unionByName(keyed.select(columns)).distinct(), keys, root, run_id)
     return conform(keyed, GOLD[name])

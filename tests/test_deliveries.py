@@ -101,6 +101,19 @@ def test_deliveries_equal_a_full_load_and_keep_keys(spark, small, scratch, monke
     assert keys_of(spark) == (customers, products)
 
 
+def test_keys_given_before_are_sorted_without_other_columns(spark, small, monkeypatch):
+    sorted_columns, position_within = [], deliveries.position_within
+
+    def noted(df, *args):
+        sorted_columns.append(df.columns)
+        return position_within(df, *args)
+
+    monkeypatch.setattr(deliveries, "position_within", noted)
+    jobs.append_delivery(spark, small)
+    assert ["customer_id", "customer_key"] in sorted_columns
+    assert ["category_id", "product_number", "product_key"] in sorted_columns
+
+
 def test_landing_refresh_stores_every_layer_from_the_one_below(spark, small, scratch):
     lines = read_raw(spark, small, "extract_lines")
     last = lines.agg(F.max("line_id")).first()[0]
