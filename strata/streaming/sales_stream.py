@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.plans.gold import fact_sales
 from strata.plans.loads import ORIGIN
 from strata.plans.silver import clean_sales
+from strata.plans.storage import COMPRESSION
 from strata.sources.schemas import RAW, SILVER
 
 
@@ -35,7 +36,7 @@ def start_sales_stream(spark: SparkSession, source: str, sink: str, checkpoint:
     incremental job); otherwise the query keeps running and picks up new files as they land."""
     raw = (spark.readStream.schema(RAW["crm_sales_details"])
            .option("maxBytesPerTrigger", bytes_per_batch).parquet(source))
-    writer = (clean_sales(raw).writeStream.format("parquet").outputMode("append")
+    writer = (clean_sales(raw).writeStream.format("parquet").option("compression", COMPRESSION).outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", sink))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -79,6 +80,7 @@ def add_sales_to_gold(spark: SparkSession, source: str, root: str, origin: str =
     lines = spark.readStream.schema(SILVER["crm_sales_details"]).parquet(stream_folders(source, root)[0])
     fact = fact_sales(lines, products, customers).withColumn("order_year", F.year("order_date"))
     run_to_end(fact.writeStream.format("parquet").partitionBy("order_year").trigger(availableNow=True)
+               .option("compression", COMPRESSION)
                .option("checkpointLocation", f"{folder}/_progress/{tag}").option("path", f"{folder}/stream={tag}").start())
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fact.schema)
     return table_over(spark, "gold.fact_sales", f"({columns}) USING parquet PARTITIONED BY (order_year)",
