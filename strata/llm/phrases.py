@@ -27,6 +27,7 @@ SHARD_WORDS = 1_000_000  # bounds the memory of a task
 CELL_BITS = 32  # phrases are counted in 2 ** 32 cells
 BITMAP_BITS = 27  # those that may be frequent make a bitmap of 16 MB
 BUCKET_BITS = 10
+TASKS_PER_CORE = 2  # of the last pass
 
 
 def word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -193,7 +194,10 @@ def phrase_counts(docs: DataFrame, min_count: int, max_words: int) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.string()), pa.array([""] * len(totals), pa.string()),
                                           pa.array(list(totals.values()), pa.int64())], ["lang", "phrase", "n"])
 
-    return docs.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase") \
+    # Each task sends a count of every frequent phrase it meets. A few tasks a core therefore read all the texts, so that the
+    # counts sent grow with the phrases and not with phrases times files.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return docs.coalesce(TASKS_PER_CORE * cores).mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase") \
         .agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("phrase") == ""))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import tokens
 from strata.llm.negatives import hard_negatives
-from strata.llm.phrases import find_collocations
+from strata.llm.phrases import find_collocations, phrase_counts
 from strata.llm.repeats import remove_repeated_windows
 
 SCHEMA = "doc_id long, text string, lang string, places string, n string"
@@ -90,6 +90,13 @@ def test_collocations_match_brute_force(docs):
     assert find_collocations(docs.limit(0)).count() == 0
 
 
+def test_phrases_are_counted_in_few_tasks_however_many_files(spark):
+    texts = spark.range(0, 400, 1, 100).select(F.lit("en").alias("lang"), F.lit("a b c").alias("text"))
+    counts = phrase_counts(texts, 12, 3)
+    assert f"Coalesce {2 * spark.sparkContext.defaultParallelism}\n" in counts._jdf.queryExecution().executedPlan().toString()
+    assert {(r.phrase, r.n) for r in counts.collect()} == {(p, 400) for p in ("a", "b", "c", "a b", "b c", "a b c")} | {("", 1200)}
+
+
 def test_hard_negatives_match_brute_force(spark):
     pick = np.random.default_rng(2)
     centres = pick.normal(size=(6, 10)) / 2
