@@ -1,6 +1,6 @@
 """Customer and product reports: one row per customer / product with totals, KPIs and segments."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata import DEFAULT_AS_OF
@@ -14,6 +14,20 @@ def age_group(age):
             .otherwise("50 and Above"))
 
 
+def totals_by_key(fact: DataFrame, key: str, distinct: dict[str, str], *totals: Column) -> DataFrame:
+    """The ``totals`` of the dated fact rows per surrogate ``key``, and for each name in ``distinct`` the number of distinct
+    values of its column. Keys begin with 1; rows without a key are summed under 0.
+
+    Each column is counted by itself, so that only the key and that column are shuffled. Counting them together would copy
+    every row once per column, with room for all the totals.
+    """
+    dated = fact.where(F.col("order_date").isNotNull()).withColumn(key, F.coalesce(key, F.lit(0)))
+    per_key = dated.groupBy(key).agg(*totals)
+    for name, col in distinct.items():
+        per_key = per_key.join(dated.groupBy(key).agg(F.countDistinct(col).alias(name)), key)
+    return per_key
+
+
 def report_customers(fact: DataFrame, customers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per customer_key of the dated fact rows (unmatched rows form one NULL-key group).
 
@@ -66,20 +80,18 @@ def product_segment(total_sales):
 def report_product(fact: DataFrame, products: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per product_key of the dated fact rows, aggregated before the dimension join."""
     as_of = F.lit(as_of).cast("date")
-    dated = fact.where(F.col("order_date").isNotNull())
     unit_price = F.when(F.col("quantity") != 0,
                         F.col("sales_amount").cast("double") / F.col("quantity"))
-    per_key = (dated.groupBy("product_key")
-               .agg(F.min("order_date").alias("first_sale_date"),
-                    F.max("order_date").alias("last_sale_date"),
-                    F.countDistinct("order_number").alias("total_orders"),
-                    F.countDistinct("customer_key").alias("total_customers"),
-                    F.sum("sales_amount").alias("total_sales"),
-                    F.sum("quantity").alias("total_quantity"),
-                    F.avg(unit_price).alias("_avg_price")))
+    per_key = totals_by_key(fact, "product_key", {"total_orders": "order_number", "total_customers": "customer_key"},
+                            F.min("order_date").alias("first_sale_date"),
+                            F.max("order_date").alias("last_sale_date"),
+                            F.sum("sales_amount").alias("total_sales"),
+                            F.sum("quantity").alias("total_quantity"),
+                            F.avg(unit_price).alias("_avg_price"))
     dim = products.select("product_key", "product_name", "category", "subcategory", "cost")
     df = per_key.join(dim, "product_key", "left")
     df = df.withColumns({
+        "product_key": F.nullif("product_key", F.lit(0)),
         "lifespan": month_diff("first_sale_date", "last_sale_date"),
         "recency_in_months": month_diff(F.col("last_sale_date"), as_of),
         "avg_selling_price": F.round(F.col("_avg_price"), 1),

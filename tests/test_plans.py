@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from strata import jobs
 from strata.operators import checks
 from strata.operators.keys import dense_key
+from strata.plans import reports
 from strata.plans.duplicates import similar_names
 from strata.plans.storage import lookup_join
 from strata.plans.warehouse import warehouse
@@ -91,6 +92,23 @@ def test_order_lines_are_shuffled_by_customer_at_every_size(spark):
     assert "SortMergeJoin" in plan_text(warehouse(spark, f"{data_root()}/sf0.001").keyed_sales)
 
 
+def few_order_lines(spark):
+    """Order lines, some without a customer or product, and the attributes of both dimensions."""
+    fact = spark.sql("""SELECT * FROM VALUES (1L, 1L, 'A', 3), (1L, 2L, 'A', 4), (1L, NULL, 'B', 5), (NULL, 1L, 'C', 6), (NULL, 1L, 'C', 7)
+        AS t(customer_key, product_key, order_number, sales_amount)""").withColumns(
+        {"quantity": F.lit(1), "order_date": F.lit("2024-05-01").cast("date")})
+    return fact, spark.range(1, 3).selectExpr(
+        "id AS customer_key", "id AS product_key", "'n' AS customer_number", "'f' AS first_name", "'l' AS last_name",
+        "DATE'1990-01-01' AS birth_date", "'p' AS product_name", "'c' AS category", "'s' AS subcategory", "1 AS cost")
+
+
+def test_product_report_shuffles_each_distinct_count_by_itself(spark):
+    report = reports.report_product(*few_order_lines(spark))
+    assert "Expand" not in plan_text(report)
+    assert {tuple(r) for r in report.select("product_key", "product_name", "total_orders", "total_customers", "total_sales")
+            .collect()} == {(1, "p", 2, 1, 16), (2, "p", 1, 1, 4), (None, None, 1, 1, 5)}
+
+
 def test_few_unknown_keys_leave_the_rows_where_they_are(spark):
     many = spark.range(3_000_000).withColumnRenamed("id", "k")  # too many for a broadcast
     found = checks.missing_reference(spark.range(2_999_990, 3_000_002).withColumnRenamed("id", "k"), "k", many, "k")
