@@ -35,19 +35,17 @@ def report_customers(fact: DataFrame, customers: DataFrame, as_of=DEFAULT_AS_OF)
     joined to the dimension, so the join sees one row per customer instead of one per order line.
     """
     as_of = F.lit(as_of).cast("date")
-    per_key = (fact.where(F.col("order_date").isNotNull())
-               .groupBy("customer_key")
-               .agg(F.countDistinct("order_number").alias("total_orders"),
-                    F.sum("sales_amount").alias("total_sales"),
-                    F.sum("quantity").alias("total_quantity"),
-                    F.countDistinct("product_key").alias("total_products"),
-                    F.min("order_date").alias("first_order_date"),
-                    F.max("order_date").alias("last_order_date")))
+    per_key = totals_by_key(fact, "customer_key", {"total_orders": "order_number", "total_products": "product_key"},
+                            F.sum("sales_amount").alias("total_sales"),
+                            F.sum("quantity").alias("total_quantity"),
+                            F.min("order_date").alias("first_order_date"),
+                            F.max("order_date").alias("last_order_date"))
     dim = customers.select("customer_key", "customer_number", "first_name", "last_name", "birth_date")
     df = per_key.join(dim, "customer_key", "left")
     age = year_diff(F.col("birth_date"), as_of)
     lifespan = month_diff("first_order_date", "last_order_date")
     df = df.withColumns({
+        "customer_key": F.nullif("customer_key", F.lit(0)),
         "customer_name": full_name_blanks("first_name", "last_name"),
         "age": age,
         "age_group": age_group(age),

@@ -109,6 +109,13 @@ def test_product_report_shuffles_each_distinct_count_by_itself(spark):
             .collect()} == {(1, "p", 2, 1, 16), (2, "p", 1, 1, 4), (None, None, 1, 1, 5)}
 
 
+def test_customer_report_shuffles_each_distinct_count_by_itself(spark):
+    report = reports.report_customers(*few_order_lines(spark))
+    assert "Expand" not in plan_text(report)
+    assert {tuple(r) for r in report.select("customer_key", "customer_number", "total_orders", "total_products", "total_sales")
+            .collect()} == {(1, "n", 2, 2, 12), (None, None, 1, 1, 13)}
+
+
 def test_few_unknown_keys_leave_the_rows_where_they_are(spark):
     many = spark.range(3_000_000).withColumnRenamed("id", "k")  # too many for a broadcast
     found = checks.missing_reference(spark.range(2_999_990, 3_000_002).withColumnRenamed("id", "k"), "k", many, "k")
